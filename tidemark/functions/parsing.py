@@ -53,4 +53,4 @@ def first_non_empty(primary: Column | str, fallback: Column | str) -> Column:
 def parse_feed_date(c: Column | str) -> Column:
     """Parse a feed date in either known layout; anything else is NULL."""
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, F.lit(fmt)) for fmt in FEED_DATE_FORMATS])
+    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in FEED_DATE_FORMATS])

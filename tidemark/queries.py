@@ -175,3 +175,138 @@ def fact_restate_refresh(spark: SparkSession, root: str) -> DataFrame:
 def schema_change_guard(spark: SparkSession, root: str) -> DataFrame:
     incoming = M.fct_daily_prices(_raw(spark, root))
     return inc.schema_changes(spark, inc.fact_schema(spark), incoming.schema)
+
+
+# -- ingest -----------------------------------------------------------------
+
+from tidemark.operators import ingest as I  # noqa: E402
+from tidemark.sources import payloads as P  # noqa: E402
+from tidemark.sources.ledger import ledger_state  # noqa: E402
+
+# Lineage stamps of the replayed ingest runs.
+INGEST_RUN_ID = "ingest-replay"
+INGESTED_AT = _dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=UTC)
+
+
+def _sources(spark: SparkSession, root: str) -> I.IngestSources:
+    return I.IngestSources(
+        index_payloads=read_table(spark, root, "index_payloads"),
+        history_payloads=read_table(spark, root, "history_payloads"),
+        fetch_ledger=read_table(spark, root, "fetch_ledger"),
+    )
+
+
+def _mapped(spark: SparkSession, root: str) -> DataFrame:
+    hp = read_table(spark, root, "history_payloads").select("payload_id", "body")
+    return I.map_raw_records(P.history_records(hp), F.lit(INGEST_RUN_ID), F.lit(INGESTED_AT))
+
+
+def latest_landed_run(spark: SparkSession, root: str) -> tuple[_dt.date, str]:
+    """The run to replay: the newest run date among landed history documents
+    and, on that date, the first index in name order."""
+    hp = read_table(spark, root, "history_payloads")
+    row = hp.groupBy("run_date").agg(F.min("index_name").alias("index_name")).orderBy(F.desc("run_date")).first()
+    return row["run_date"], row["index_name"]
+
+
+def _one_run(spark: SparkSession, run_date: _dt.date, index_name: str) -> DataFrame:
+    return spark.createDataFrame(
+        [(run_date, index_name, 1, INGEST_RUN_ID, INGESTED_AT)],
+        "run_date date, index_name string, run_order int, run_id string, ingested_at timestamp",
+    )
+
+
+def index_constituents(spark: SparkSession, root: str) -> DataFrame:
+    return P.index_constituents(read_table(spark, root, "index_payloads"))
+
+
+def price_history_records(spark: SparkSession, root: str) -> DataFrame:
+    hp = read_table(spark, root, "history_payloads").select("payload_id", "request_symbol", "body")
+    return P.history_records(hp)
+
+
+def map_raw_records(spark: SparkSession, root: str) -> DataFrame:
+    return _mapped(spark, root)
+
+
+def enforce_raw_schema(spark: SparkSession, root: str) -> DataFrame:
+    return I.enforce_raw_schema(_mapped(spark, root), keep=["payload_id", "position"]).select(
+        "payload_id", "position", "missing_required"
+    )
+
+
+def quarantine_failed_symbols(spark: SparkSession, root: str) -> DataFrame:
+    hp = read_table(spark, root, "history_payloads").select("payload_id", "run_date", "request_symbol", "body")
+    ev = I.evaluate_payloads(hp, F.lit(INGEST_RUN_ID), F.lit(INGESTED_AT))
+    return ev.verdicts.where(F.col("outcome") == "failed").select(
+        "payload_id", "run_date", "request_symbol", "reason", "bad_records"
+    )
+
+
+def lookback_window(spark: SparkSession, root: str) -> DataFrame:
+    hp = read_table(spark, root, "history_payloads")
+    dates = hp.select("run_date").distinct()
+    recs = I.map_raw_records(
+        P.history_records(hp.select("payload_id", "run_date", "body")), F.lit(INGEST_RUN_ID), F.lit(INGESTED_AT)
+    )
+    counts = recs.groupBy("run_date").agg(
+        F.count_if(I.in_lookback("date", "run_date")).alias("records_in"),
+        F.count_if(F.col("date").isNotNull() & ~I.in_lookback("date", "run_date")).alias("records_out"),
+    )
+    return dates.join(counts, "run_date", "left").select(
+        "run_date",
+        *[v.alias(k) for k, v in I.lookback_bounds("run_date").items()],
+        F.coalesce("records_in", F.lit(0)).cast("bigint").alias("records_in"),
+        F.coalesce("records_out", F.lit(0)).cast("bigint").alias("records_out"),
+    )
+
+
+def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
+    return I.dedup_keep_first(_mapped(spark, root))
+
+
+def pending_symbols(spark: SparkSession, root: str) -> DataFrame:
+    ip = read_table(spark, root, "index_payloads")
+    state = ledger_state(read_table(spark, root, "fetch_ledger"))
+    cons = P.current_constituents(ip).select("index_name", "run_date", "symbol").distinct()
+    return cons.join(state.select("run_date", "symbol", "status"), ["run_date", "symbol"], "left").select(
+        "index_name", "run_date", "symbol",
+        F.when(F.col("status") == "done", F.lit("done")).otherwise(F.lit("pending")).alias("state"),
+    )
+
+
+def ledger_mark_done(spark: SparkSession, root: str) -> DataFrame:
+    return ledger_state(read_table(spark, root, "fetch_ledger"))
+
+
+def ingest_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    src = _sources(spark, root)
+    runs = src.index_payloads.select("run_date", "index_name").distinct().select(
+        "run_date", "index_name", F.lit(1).alias("run_order"),
+        F.lit(INGEST_RUN_ID).alias("run_id"), F.lit(INGESTED_AT).cast("timestamp").alias("ingested_at"),
+    )
+    return I.plan_ingest(src, runs, across_indexes=False).summary
+
+
+def ingest_run(spark: SparkSession, root: str) -> DataFrame:
+    run_date, index_name = latest_landed_run(spark, root)
+    return I.plan_ingest(_sources(spark, root), _one_run(spark, run_date, index_name)).accepted
+
+
+def ingest_dry_run(spark: SparkSession, root: str) -> DataFrame:
+    run_date, index_name = latest_landed_run(spark, root)
+    return I.plan_ingest(_sources(spark, root), _one_run(spark, run_date, index_name), evaluate=False).summary
+
+
+def ingest_resume(spark: SparkSession, root: str) -> DataFrame:
+    run_date, index_name = latest_landed_run(spark, root)
+    plan = I.plan_ingest(_sources(spark, root), _one_run(spark, run_date, index_name))
+    return I.outcome_per_symbol(plan.entries)
+
+
+def index_membership_changes(spark: SparkSession, root: str) -> DataFrame:
+    return P.index_membership_changes(read_table(spark, root, "index_payloads"))
+
+
+def feed_key_drift(spark: SparkSession, root: str) -> DataFrame:
+    return I.feed_key_drift(read_table(spark, root, "history_payloads"))
