@@ -154,7 +154,7 @@ class EvaluatedPayloads:
     verdicts: DataFrame
 
 
-def evaluate_payloads(payloads: DataFrame, run_id: Column, ingested_at: Column) -> EvaluatedPayloads:
+def evaluate_payloads(payloads: DataFrame, run_id: Column, ingested_at: Column, materialize=None) -> EvaluatedPayloads:
     """Parse, map, window, deduplicate and judge history documents.
 
     `payloads` has payload_id, run_date, request_symbol and body, plus any
@@ -212,6 +212,8 @@ def evaluate_payloads(payloads: DataFrame, run_id: Column, ingested_at: Column)
             .otherwise(F.lit("written")),
         )
     )
+    if materialize is not None:
+        judged = materialize(judged)
     verdict_cols = ["invalid", "rows_read", "rows_kept", "reason", "bad_records", "outcome"]
     verdicts = judged.groupBy(*carried).agg(
         *[F.first(c).alias(c) for c in verdict_cols]
@@ -246,6 +248,7 @@ def plan_ingest(
     across_indexes: bool = True,
     force: bool = False,
     evaluate: bool = True,
+    materialize=None,
 ) -> IngestPlan:
     """Plan the ingest of every run in `runs` (run_date, index_name, run_id, ingested_at, run_order).
 
@@ -253,7 +256,11 @@ def plan_ingest(
     (run_order, position) order, so an earlier index's write skips the symbol
     in later ones; otherwise each run is judged alone.  `force` ignores the
     ledger.  Without `evaluate` (a dry run) documents are only counted.
+    `materialize` (for instance DataFrame.checkpoint) is applied to the
+    evaluated records and the resolved entries when several outputs of the
+    plan are written, so documents are parsed once.
     """
+    keep = materialize or (lambda df: df)
     cons = P.current_constituents(sources.index_payloads).join(
         runs.select("run_date", "index_name", "run_order"), ["run_date", "index_name"]
     )
@@ -278,7 +285,7 @@ def plan_ingest(
         .select("payload_id", "run_date", "index_name", "request_symbol", "run_id", "ingested_at", "body")
     )
     if evaluate:
-        ev = evaluate_payloads(docs, F.col("run_id"), F.col("ingested_at"))
+        ev = evaluate_payloads(docs, F.col("run_id"), F.col("ingested_at"), materialize)
         verdicts = ev.verdicts.select("payload_id", "rows_read", "rows_kept", "outcome", "reason")
     else:
         ev = None
@@ -289,7 +296,7 @@ def plan_ingest(
             F.when(P.parsed_body().isNull(), F.lit("failed")).otherwise(F.lit("read")).alias("outcome"),
             F.when(P.parsed_body().isNull(), F.lit(REASON_INVALID_JSON)).alias("reason"),
         )
-    resolved = _resolve_entries(entries.join(verdicts, "payload_id", "left"), across_indexes)
+    resolved = keep(_resolve_entries(entries.join(verdicts, "payload_id", "left"), across_indexes))
     summary = summarize_runs(runs, resolved)
     if ev is None:
         empty = docs.sparkSession.createDataFrame([], RAW_SCHEMA)

@@ -59,9 +59,9 @@ def drop_missing_required(raw: DataFrame) -> DataFrame:
     return raw.where(has_required_fields()).select(*RAW_NAMES)
 
 
-def stg_prices(raw: DataFrame) -> DataFrame:
+def stg_prices(raw: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Stage the raw table: required fields present, symbol and series normalised,
-    15 typed and renamed columns, repeats kept."""
+    15 typed and renamed columns, repeats kept.  `carry` columns go in front."""
     cols = {
         "symbol": normalize_symbol("symbol"),
         "series": normalize_series("series"),
@@ -73,7 +73,7 @@ def stg_prices(raw: DataFrame) -> DataFrame:
             continue
         src = next((k for k, v in _STAGING_RENAMES.items() if v == name), name)
         out.append(F.col(src).alias(name))
-    return drop_missing_required(raw).select(*out)
+    return raw.where(has_required_fields()).select(*carry, *out)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:

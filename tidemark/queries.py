@@ -310,3 +310,129 @@ def index_membership_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_key_drift(spark: SparkSession, root: str) -> DataFrame:
     return I.feed_key_drift(read_table(spark, root, "history_payloads"))
+
+
+# -- attribute history -----------------------------------------------------
+
+from tidemark.operators import history as H  # noqa: E402
+
+
+def stock_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return H.replay_history(read_table(spark, root, "stock_attributes"), hard_deletes=True)
+
+
+def scd2_check_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return H.replay_history(read_table(spark, root, "stock_attributes"), hard_deletes=False)
+
+
+def scd2_hard_deletes(spark: SparkSession, root: str) -> DataFrame:
+    return H.deleted_versions(read_table(spark, root, "stock_attributes"))
+
+
+def point_in_time_attributes(spark: SparkSession, root: str) -> DataFrame:
+    facts = M.fct_daily_prices(_raw(spark, root))
+    history = H.replay_history(read_table(spark, root, "stock_attributes"), hard_deletes=True)
+    return H.attributes_as_of(facts, history)
+
+
+# -- lake and loads ---------------------------------------------------------
+
+from tidemark.plans import jobs as J  # noqa: E402
+from tidemark.session import new_workspace  # noqa: E402
+from tidemark.sources import lake as L  # noqa: E402
+
+
+def _listing(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, root, "lake_files"), read_table(spark, root, "load_history")
+
+
+def load_new_files_once(spark: SparkSession, root: str) -> DataFrame:
+    return L.new_files(*_listing(spark, root))
+
+
+def load_summary(spark: SparkSession, root: str) -> DataFrame:
+    return L.load_summary(*_listing(spark, root))
+
+
+def lake_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return L.reconcile(*_listing(spark, root))
+
+
+def raw_load_run(spark: SparkSession, root: str) -> DataFrame:
+    """The files a load of the lake's newest run date takes, by path, size and time."""
+    files, history = _listing(spark, root)
+    newest = files.agg(F.max("run_date")).scalar()
+    return L.new_files(files.where(F.col("run_date") == newest), history)
+
+
+# -- jobs -------------------------------------------------------------------
+
+REFRESH_PREFIX = "refresh"
+
+
+def _landed_dates(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "history_payloads").select("run_date").distinct()
+
+
+def landed_accepted(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows of every landed run date, each date's indexes in name order."""
+    src = _sources(spark, root)
+    base_time = _raw(spark, root).agg(F.max("ingested_at")).scalar()
+    runs = J.ingest_runs(src.index_payloads, _landed_dates(spark, root), base_time, REFRESH_PREFIX)
+    return I.plan_ingest(src, runs.drop("step"), across_indexes=True).accepted
+
+
+def raw_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
+    ws = new_workspace(spark, "raw_partitioned_write")
+    accepted = landed_accepted(spark, root).checkpoint()
+    L.write_raw_partitions(accepted, f"{ws}/lake")
+    newest = accepted.agg(F.max("run_date")).scalar()
+    L.write_raw_partitions(accepted.where(F.col("run_date") == newest), f"{ws}/lake")
+    return L.lake_partition_counts(spark, f"{ws}/lake")
+
+
+def raw_partition_load(spark: SparkSession, root: str) -> DataFrame:
+    ws = new_workspace(spark, "raw_partition_load")
+    accepted = landed_accepted(spark, root).checkpoint()
+    L.write_raw_partitions(accepted, f"{ws}/lake")
+    (newest,) = accepted.agg(F.max("run_date")).first()
+    L.load_run(spark, f"{ws}/lake", f"{ws}/raw", f"{ws}/load_history", newest, f"load:{newest}", BUILD_TIME)
+    return spark.read.schema(L.RAW_SCHEMA).parquet(f"{ws}/raw")
+
+
+def clustered_fact_write(spark: SparkSession, root: str) -> DataFrame:
+    ws = new_workspace(spark, "clustered_fact_write")
+    table = J.PartitionedTable(spark, f"{ws}/fct_daily_prices", J.FACT_PARTITIONS, J.FACT_CLUSTER, inc.fact_schema(spark))
+    table.replace(M.fct_daily_prices(_raw(spark, root)))
+    return table.layout()
+
+
+def materialize_model(spark: SparkSession, root: str) -> DataFrame:
+    ws = J.Workspace(new_workspace(spark, "materialize_model"))
+    return J.materialize_models(spark, _raw(spark, root), ws, BUILD_TIME)
+
+
+def _refresh(spark: SparkSession, root: str, run_dates: DataFrame, label: str) -> J.RefreshResult:
+    ws = J.Workspace(new_workspace(spark, label))
+    return J.refresh_range(
+        spark, _sources(spark, root), _raw(spark, root), run_dates, ws,
+        built_at=BUILD_TIME, snapshot_at=BUILD_TIME, freshness_as_of=FRESHNESS_AS_OF, prefix=REFRESH_PREFIX,
+    )
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after refreshing the newest landed run date."""
+    run_date, _ = latest_landed_run(spark, root)
+    dates = spark.createDataFrame([(run_date,)], "run_date date")
+    return _refresh(spark, root, dates, "daily_refresh").fact
+
+
+def backfill_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every weekday from the first to the last landed run date."""
+    hp = read_table(spark, root, "history_payloads")
+    bounds = hp.agg(F.min("run_date").alias("a"), F.max("run_date").alias("b"))
+    return bounds.select(F.explode(J.weekdays(F.col("a"), F.col("b"))).alias("run_date"))
+
+
+def backfill(spark: SparkSession, root: str) -> DataFrame:
+    return _refresh(spark, root, backfill_dates(spark, root), "backfill").fact

@@ -9,6 +9,7 @@ modification time) once, and records what it took in the load history.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -156,16 +157,18 @@ def load_run(
     """
     history = _read_history(spark, history_table, seed_history)
     listing = lake_files_of(spark, lake_root, run_date)
-    # The taken files of one run date are a listing (one row per file), small
-    # enough to fix on the driver so the append and the history agree.
-    taken_rows = new_files(listing, history).collect()
-    if not taken_rows:
-        return spark.createDataFrame([], listing.schema)
-    taken_df = spark.createDataFrame(taken_rows, listing.schema)
+    # Fix the taken listing in a written table first, so that the append and
+    # the history entries describe the same files.
+    pending = f"{history_table}_pending/{uuid.uuid4().hex}"
+    new_files(listing, history).write.mode("overwrite").parquet(pending)
+    taken_df = spark.read.parquet(pending)
+    if taken_df.isEmpty():
+        return taken_df
     rows = (
         read_lake(spark, lake_root)
         .where(F.col("run_date") == F.lit(run_date))
-        .join(taken_df.select(F.col("file_path").alias("_fp")), F.col("_metadata.file_path") == F.col("_fp"), "left_semi")
+        .select(*RAW_NAMES, F.col("_metadata.file_path").alias("_file"))
+        .join(taken_df.select(F.col("file_path").alias("_file")), "_file", "left_semi")
         .select(*RAW_NAMES)
     )
     rows.write.mode("append").parquet(raw_table)

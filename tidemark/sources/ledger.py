@@ -30,12 +30,13 @@ def done_symbols(ledger: DataFrame) -> DataFrame:
 def mark_entries(existing: DataFrame | None, written: DataFrame, status: str = "done") -> DataFrame:
     """New ledger entries for written symbols, numbered after the existing entries.
 
-    `written` holds run_date, symbol, location and an order column
-    (`write_order`).  The new rows are one per written symbol of an ingest,
-    so numbering them with one ordered window is cheap.
+    `written` holds run_date, symbol, location and the write order columns
+    run_order and position.  The new rows are one per written symbol of an
+    ingest (metadata, not data), so numbering them in one ordered window is
+    cheap.
     """
     start = existing.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar() if existing is not None else F.lit(0)
-    order = F.row_number().over(Window.orderBy("write_order", "run_date", "symbol"))
+    order = F.row_number().over(Window.orderBy("run_date", "run_order", "position", "symbol"))
     return written.select(
         (start + order).cast("bigint").alias("seq"),
         "run_date", "symbol", F.lit(status).alias("status"), "location",
