@@ -46,21 +46,27 @@ def weekdays(first: Column, last: Column) -> Column:
 def ingest_runs(index_payloads: DataFrame, run_dates: DataFrame, base_time: Column, prefix: str) -> DataFrame:
     """Runs for the given run dates: every index with a document, in name order.
 
-    step numbers the run dates in ascending order; run_order numbers the
-    indexes of a date.  Ingestion times increase by one minute per run from
-    `base_time`, across dates, so later runs always win the latest-row dedup.
+    run_order numbers the indexes of a date; step numbers the run dates in
+    scope.  A run's id and ingestion time depend only on its date and index:
+    the time is `base_time` plus the date's rank among all landed index dates
+    (in days) plus run_order (in seconds), so later runs always win the
+    latest-row dedup, and a stream that sees dates one at a time stamps the
+    same values as one batch over all of them.
     """
+    # One row per run date of the landing table; ranking it orders a calendar.
+    day_no = index_payloads.select("run_date").distinct().withColumn(
+        "_day", F.dense_rank().over(Window.orderBy("run_date"))
+    )
     pairs = index_payloads.join(run_dates, "run_date", "left_semi").select("run_date", "index_name").distinct()
     by_date = Window.partitionBy("run_date").orderBy("index_name")
-    runs = pairs.withColumn("run_order", F.dense_rank().over(by_date))
-    # One row per run: the global numbering below orders run metadata only.
-    overall = F.row_number().over(Window.orderBy("run_date", "index_name"))
+    runs = pairs.join(day_no, "run_date").withColumn("run_order", F.dense_rank().over(by_date))
     step = F.dense_rank().over(Window.orderBy("run_date"))
+    offset = F.make_dt_interval(F.col("_day"), F.lit(0), F.lit(0), F.col("run_order").cast("decimal(18,6)"))
     return runs.select(
         "run_date", "index_name", "run_order",
         step.alias("step"),
         F.concat_ws(":", F.lit(prefix), F.col("run_date").cast("string"), F.col("index_name")).alias("run_id"),
-        (base_time + F.make_dt_interval(F.lit(0), F.lit(0), overall)).alias("ingested_at"),
+        (base_time + offset).alias("ingested_at"),
     )
 
 

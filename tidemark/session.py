@@ -7,6 +7,8 @@ must be shared storage visible to every executor.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,14 +37,23 @@ def build_session(master: str | None = None, app_name: str = "tidemark", **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for checkpoints and written tables.
+
+    Read from `spark.checkpoint.dir`.  Only a local-mode session (a single
+    machine, as in tests) without the setting gets a fresh folder of its own;
+    on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write"
+            )
+        path = os.path.join(tempfile.mkdtemp(prefix="tidemark-"), "shared")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
