@@ -205,15 +205,11 @@ def refresh_range(
     )
     Ledger(spark, ws.ledger, seed=sources.fetch_ledger).append(written)
 
-    # 2. load each run date's new lake files into the raw table, once.
-    loaded = []
-    for (d,) in run_dates.orderBy("run_date").collect():
-        loaded.append(
-            L.load_run(spark, ws.lake, ws.raw, ws.load_history, d, f"load:{d}", built_at)
-        )
-    loaded_files = loaded[0] if loaded else spark.createDataFrame([], "file_path string")
-    for part in loaded[1:]:
-        loaded_files = loaded_files.unionByName(part)
+    # 2. load the run dates' new lake files into the raw table, once each.
+    # The dates are the job's parameter (a date range), not data.
+    dates = [r[0] for r in run_dates.orderBy("run_date").collect()]
+    load_id = f"load:{dates[0]}..{dates[-1]}" if dates else "load:none"
+    loaded_files = L.load_run(spark, ws.lake, ws.raw, ws.load_history, dates, load_id, built_at)
     appended = _read_raw(spark, ws.raw)
     raw_all = raw_base.select(*RAW_NAMES).unionByName(appended)
 

@@ -61,11 +61,16 @@ def lake_partition_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     )
 
 
-def lake_files_of(spark: SparkSession, lake_root: str, run_date: _dt.date | None = None) -> DataFrame:
-    """Listing of lake files: path, run date, symbol, size, modification time and rows."""
+def lake_files_of(
+    spark: SparkSession, lake_root: str, run_dates: list[_dt.date] | None = None
+) -> DataFrame:
+    """Listing of lake files: path, run date, symbol, size, modification time and rows.
+
+    Only the folders of `run_dates` are listed and read (partition pruning).
+    """
     lake = read_lake(spark, lake_root)
-    if run_date is not None:
-        lake = lake.where(F.col("run_date") == F.lit(run_date))
+    if run_dates is not None:
+        lake = lake.where(F.col("run_date").isin(list(run_dates)))
     return lake.groupBy(
         F.col("_metadata.file_path").alias("file_path"),
         "run_date",
@@ -142,12 +147,12 @@ def load_run(
     lake_root: str,
     raw_table: str,
     history_table: str,
-    run_date: _dt.date,
+    run_dates: _dt.date | list[_dt.date],
     load_id: str,
     loaded_at: _dt.datetime,
     seed_history: DataFrame | None = None,
 ) -> DataFrame:
-    """Append one run date's new lake files to the raw table and record them.
+    """Append the new lake files of one or more run dates to the raw table and record them.
 
     Columns match by name ignoring case; a missing optional column is NULL.
     An unreadable file fails the append job, which then commits nothing;
@@ -155,8 +160,9 @@ def load_run(
     the data, so a crash in between only reloads the same files.  Returns the
     files taken (empty when there are none).
     """
+    dates = [run_dates] if isinstance(run_dates, _dt.date) else list(run_dates)
     history = _read_history(spark, history_table, seed_history)
-    listing = lake_files_of(spark, lake_root, run_date)
+    listing = lake_files_of(spark, lake_root, dates)
     # Fix the taken listing in a written table first, so that the append and
     # the history entries describe the same files.
     pending = f"{history_table}_pending/{uuid.uuid4().hex}"
@@ -166,7 +172,7 @@ def load_run(
         return taken_df
     rows = (
         read_lake(spark, lake_root)
-        .where(F.col("run_date") == F.lit(run_date))
+        .where(F.col("run_date").isin(dates))
         .select(*RAW_NAMES, F.col("_metadata.file_path").alias("_file"))
         .join(taken_df.select(F.col("file_path").alias("_file")), "_file", "left_semi")
         .select(*RAW_NAMES)
