@@ -39,13 +39,18 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def root():
-    return data_root("sf0.01")
+SCALES = ["sf0.01", "odd"]
 
 
-@pytest.fixture(scope="session")
-def duck(root):
+@pytest.fixture(scope="session", params=SCALES)
+def root(request):
+    path = data_root(request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no test tables at {path}")
+    return path
+
+
+def duck_for(root: str):
     import duckdb
 
     con = duckdb.connect()
@@ -55,6 +60,11 @@ def duck(root):
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(root):
+    return duck_for(root)
+
+
 def _canon(v):
     if v is None:
         return None

@@ -188,10 +188,12 @@ def refresh_range(
     `raw_base` is the raw table before the run (read-only); rows the run
     loads are appended under the workspace and read together with it.
     """
-    keep = lambda df: df.checkpoint()  # noqa: E731  (cut lineage: documents are parsed once)
     base_time = raw_base.agg(F.max("ingested_at")).scalar()
     runs = ingest_runs(sources.index_payloads, run_dates, base_time, prefix).checkpoint()
-    plan = I.plan_ingest(sources, runs.drop("step"), across_indexes=True, materialize=keep)
+    # The job's ledger: the given entries plus every mark this workspace wrote.
+    ledger = Ledger(spark, ws.ledger, seed=sources.fetch_ledger)
+    current = I.IngestSources(sources.index_payloads, sources.history_payloads, ledger.read().checkpoint())
+    plan = I.plan_ingest(current, runs.drop("step"), across_indexes=True, materialize=_materialize)
 
     # 1. data first: lake partitions, quarantine; then the ledger marks.
     L.write_raw_partitions(plan.accepted, ws.lake)
@@ -203,7 +205,7 @@ def refresh_range(
         F.concat(F.lit(ws.lake + "/run_date="), F.col("run_date").cast("string"),
                  F.lit("/request_symbol="), F.col("symbol")).alias("location"),
     )
-    Ledger(spark, ws.ledger, seed=sources.fetch_ledger).append(written)
+    ledger.append(written)
 
     # 2. load the run dates' new lake files into the raw table, once each.
     # The dates are the job's parameter (a date range), not data.
@@ -239,6 +241,11 @@ def refresh_range(
     return RefreshResult(fact, plan.summary, quarantined, gate, freshness, passed, loaded_files)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage so that landed documents are parsed once for all outputs."""
+    return df.checkpoint()
+
+
 def _read_raw(spark: SparkSession, path: str) -> DataFrame:
     try:
         df = spark.read.schema(RAW_SCHEMA).parquet(path)
