@@ -170,11 +170,16 @@ def evaluate_payloads(payloads: DataFrame, run_id: Column, ingested_at: Column,
     docs = payloads.repartition("payload_id").select(
         *carried, run_id.alias("_run_id"), ingested_at.alias("_ingested_at"), P.parsed_body().alias("_v")
     )
-    exploded = docs.select(
-        *carried, "_run_id", "_ingested_at",
+    # Document-level facts are taken once per document, before the explode.
+    docs = docs.select(
+        "*",
         F.col("_v").isNull().alias("invalid"),
         P.data_length(F.col("_v")).alias("rows_read"),
-        F.posexplode_outer(P.data_array(F.col("_v"), P.HISTORY_RECORD_TYPE)).alias("position", "_r"),
+        P.data_array(F.col("_v"), P.HISTORY_RECORD_TYPE).alias("_records"),
+    )
+    exploded = docs.select(
+        *carried, "_run_id", "_ingested_at", "invalid", "rows_read",
+        F.posexplode_outer("_records").alias("position", "_r"),
     ).select(
         *carried, "_run_id", "_ingested_at", "invalid", "rows_read",
         F.col("position").cast("int").alias("position"),
