@@ -1,4 +1,7 @@
-"""The one-plan backfill recurrence equals applying its steps one at a time."""
+"""The one-plan backfill recurrence equals applying its steps one at a time.
+
+The price rows are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Type-2 history: the three-batch case by hand, and replay equals batch-by-batch."""
+"""Type-2 history: the three-batch case by hand, and replay equals batch-by-batch.
+
+The attribute batches of the hand-built case are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The raw lake: partition-scoped rewrites, text symbols, loads that take each file once."""
+"""The raw lake: partition-scoped rewrites, text symbols, loads that take each file once.
+
+The rows written here are made up for the test.
+"""
 
 from __future__ import annotations
 

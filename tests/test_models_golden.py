@@ -1,4 +1,7 @@
-"""The models on a small hand-built raw table, including its odd rows."""
+"""The models on a small hand-built raw table, including its odd rows.
+
+The prices and symbols are made up for the test.
+"""
 
 from __future__ import annotations
 
