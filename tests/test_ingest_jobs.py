@@ -120,3 +120,37 @@ def test_refresh_writes_lake_ledger_fact_and_is_repeatable(spark, sources, tmp_p
     assert sorted(map(tuple, second.fact.collect())) == sorted(map(tuple, first.fact.collect()))
     assert second.loaded_files.count() == 0
     assert spark.read.parquet(ws.raw).count() == 2
+
+
+def test_daily_runs_equal_one_backfill(spark, sources):
+    d2 = dt.date(2024, 3, 4)
+    landed2 = dt.datetime(2024, 3, 4, 16, 0, tzinfo=UTC)
+    idx2 = spark.createDataFrame(
+        [(3, "IDX", d2, landed2, json.dumps({"name": "IDX", "data": [{"priority": 0, "symbol": "B"}, {"priority": 0, "symbol": "C"}]}))],
+        "doc_id bigint, index_name string, run_date date, landed_at timestamp, body string",
+    )
+    def rec2(day, close):
+        return {**rec("B", 1, close), "CH_TIMESTAMP": f"2024-03-{day:02d}"}
+
+    hp2 = spark.createDataFrame(
+        [(30, d2, "IDX", "B", landed2, json.dumps({"data": [rec2(4, "13"), rec2(1, "12"), rec("B", 28, "11.5")]})),
+         (31, d2, "IDX", "C", landed2, json.dumps({"data": [rec("C", 27, "7"), {**rec("C", 1, "8"), "CH_TIMESTAMP": "2024-03-01"}]}))],
+        "payload_id bigint, run_date date, index_name string, request_symbol string, landed_at timestamp, body string",
+    )
+    both = I.IngestSources(
+        sources.index_payloads.unionByName(idx2), sources.history_payloads.unionByName(hp2), sources.fetch_ledger
+    )
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    t = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    daily = J.Workspace(new_workspace(spark, "daily"))
+    for d in (D, d2):
+        J.refresh_range(spark, both, raw, spark.createDataFrame([(d,)], "run_date date"), daily,
+                        built_at=t, snapshot_at=t, freshness_as_of=t)
+    ranged = J.Workspace(new_workspace(spark, "ranged"))
+    dates = spark.createDataFrame([(D,), (d2,)], "run_date date")
+    J.refresh_range(spark, both, raw, dates, ranged, built_at=t, snapshot_at=t, freshness_as_of=t)
+    cols = ["symbol", "price_date", "close_price", "prev_close_price", "daily_return_pct"]
+    a = sorted(map(tuple, spark.read.parquet(daily.fact).select(*cols).collect()))
+    b = sorted(map(tuple, spark.read.parquet(ranged.fact).select(*cols).collect()))
+    assert a == b
+    assert {(r[0], r[1].day) for r in a} >= {("B", 27), ("B", 28), ("B", 1), ("B", 4), ("C", 1)}

@@ -221,7 +221,9 @@ def refresh_range(
         fact_table.replace(M.fct_daily_prices(raw_base))
     target = fact_table.read()
     steps = appended.join(runs.select("run_id", "step"), "run_id")
-    extended = extend_fact(target, raw_base, steps)
+    # Everything loaded before this run: the given table and earlier refreshes.
+    loaded_before = raw_all.join(runs.select("run_id"), "run_id", "left_anti")
+    extended = extend_fact(target, loaded_before, steps)
     guard_schema(spark, fact_schema(spark), extended.schema)
     new_part = extended.join(target.select("symbol", "price_date"), ["symbol", "price_date"], "left_anti")
     fact_table.append(new_part)
