@@ -29,10 +29,14 @@ TRACKED = ["sector", "industry", "isin"]
 
 
 def scd_id(symbol: Column | str, valid_from: Column | str) -> Column:
-    """Version id: MD5 of the key and the version's start time, joined by '|'."""
+    """Version id: MD5 of the key and the version's start time, joined by '|'.
+
+    The time enters as epoch microseconds, so the id does not depend on the
+    session time zone.
+    """
     s = F.col(symbol) if isinstance(symbol, str) else symbol
     v = F.col(valid_from) if isinstance(valid_from, str) else valid_from
-    return F.md5(F.concat_ws("|", s, v.cast("string")))
+    return F.md5(F.concat_ws("|", s, F.unix_micros(v).cast("string")))
 
 
 def _attrs(prefix: str = "") -> Column:

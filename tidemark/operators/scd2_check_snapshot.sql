@@ -27,6 +27,6 @@ versions AS (
   FROM g JOIN cal c2 ON c2.observed_at = g.last_t
 )
 SELECT symbol, sector, industry, isin, valid_from AS record_loaded_at,
-       md5(symbol || '|' || strftime(valid_from, '%Y-%m-%d %H:%M:%S')) AS dbt_scd_id,
+       md5(symbol || '|' || CAST(epoch_us(valid_from) AS VARCHAR)) AS dbt_scd_id,
        valid_from AS dbt_updated_at, valid_from AS dbt_valid_from, valid_to AS dbt_valid_to
 FROM versions
