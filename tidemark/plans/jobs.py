@@ -164,12 +164,40 @@ class Workspace:
 
     root: str
 
-    def __getattr__(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _at(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
 
+    @property
+    def lake(self) -> str:
+        return self._at("lake")
 
-def _steps_with_lineage(accepted: DataFrame, runs: DataFrame) -> DataFrame:
-    return accepted.join(runs.select("run_id", "step"), "run_id")
+    @property
+    def quarantine(self) -> str:
+        return self._at("quarantine")
+
+    @property
+    def ledger(self) -> str:
+        return self._at("ledger")
+
+    @property
+    def raw(self) -> str:
+        return self._at("raw")
+
+    @property
+    def load_history(self) -> str:
+        return self._at("load_history")
+
+    @property
+    def fact(self) -> str:
+        return self._at("fct_daily_prices")
+
+    @property
+    def dim_stock(self) -> str:
+        return self._at("dim_stock")
+
+    @property
+    def snapshot(self) -> str:
+        return self._at("scd_stock_history")
 
 
 def refresh_range(
@@ -239,7 +267,7 @@ def refresh_range(
     if passed:
         _snapshot(spark, ws, dim_t, snapshot_at)
     freshness = Q.source_freshness(raw_all, freshness_as_of)
-    quarantined = spark.read.parquet(ws.quarantine) if plan.quarantined is not None else None
+    quarantined = spark.read.parquet(ws.quarantine)
     return RefreshResult(fact, plan.summary, quarantined, gate, freshness, passed, loaded_files)
 
 
@@ -279,12 +307,12 @@ def materialize_models(spark: SparkSession, raw: DataFrame, ws: Workspace, built
     stg = M.stg_prices(raw)
     stg.createOrReplaceTempView("stg_prices")
     M.enriched_prices(raw).createOrReplaceTempView("enriched_prices")
-    PartitionedTable(spark, ws.fct_daily_prices, FACT_PARTITIONS, FACT_CLUSTER).replace(M.fct_daily_prices(raw))
+    PartitionedTable(spark, ws.fact, FACT_PARTITIONS, FACT_CLUSTER).replace(M.fct_daily_prices(raw))
     M.dim_stock(stg, built_at).write.mode("overwrite").parquet(ws.dim_stock)
     parts = [
         ("stg_prices", "view", spark.table("stg_prices")),
         ("enriched_prices", "view", spark.table("enriched_prices")),
-        ("fct_daily_prices", "table", spark.read.parquet(ws.fct_daily_prices)),
+        ("fct_daily_prices", "table", spark.read.parquet(ws.fact)),
         ("dim_stock", "table", spark.read.parquet(ws.dim_stock)),
     ]
     out = None
