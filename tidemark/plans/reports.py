@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import normalize_series, normalize_symbol
@@ -78,3 +78,31 @@ def fact_dimension_coverage(fact: DataFrame, dim: DataFrame) -> DataFrame:
         F.col("dim_rows").isNotNull().alias("in_dimension"),
         F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
     )
+
+
+def _weekdays_between(start: F.Column, end: F.Column) -> F.Column:
+    """Monday-to-Friday dates strictly between two dates (0 when adjacent)."""
+    inner = F.sequence(F.date_add(start, 1), F.date_sub(end, 1))
+    weekdays = F.size(F.filter(inner, lambda d: F.dayofweek(d).between(2, 6)))
+    return F.when(F.datediff(end, start) > 1, weekdays).otherwise(F.lit(0))
+
+
+def symbol_trading_gaps(fact: DataFrame) -> DataFrame:
+    """Per equity symbol: its span in the fact and the weekdays it did not trade.
+
+    The previous-close lag bridges any gap, so a return after a suspension
+    spans the whole gap; this report shows where that happens.  Gaps are
+    counted between consecutive fact rows of a symbol (a window per symbol,
+    one row per trading day), without a holiday calendar.
+    """
+    w = Window.partitionBy("symbol").orderBy("price_date")
+    gaps = fact.select("symbol", "price_date").withColumn("_prev", F.lag("price_date").over(w)).withColumn(
+        "_gap", F.when(F.col("_prev").isNull(), F.lit(0)).otherwise(_weekdays_between(F.col("_prev"), F.col("price_date")))
+    )
+    return gaps.groupBy("symbol").agg(
+        F.min("price_date").alias("first_date"),
+        F.max("price_date").alias("last_date"),
+        F.count(F.lit(1)).alias("trading_days"),
+        F.sum("_gap").cast("bigint").alias("missing_weekdays"),
+        F.max("_gap").cast("bigint").alias("longest_gap_weekdays"),
+    )

@@ -114,6 +114,10 @@ def run_lineage_audit(spark: SparkSession, root: str) -> DataFrame:
     return R.run_lineage_audit(raw, M.fct_daily_prices(raw))
 
 
+def symbol_trading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return R.symbol_trading_gaps(M.fct_daily_prices(_raw(spark, root)))
+
+
 def fact_dimension_coverage(spark: SparkSession, root: str) -> DataFrame:
     m = models(spark, root)
     return R.fact_dimension_coverage(m.fact, m.dimension)
