@@ -154,3 +154,39 @@ def test_daily_runs_equal_one_backfill(spark, sources):
     b = sorted(map(tuple, spark.read.parquet(ranged.fact).select(*cols).collect()))
     assert a == b
     assert {(r[0], r[1].day) for r in a} >= {("B", 27), ("B", 28), ("B", 1), ("B", 4), ("C", 1)}
+
+
+def test_restating_refreshes_equal_a_full_rebuild(spark, sources):
+    from tidemark.plans import models as M
+
+    d2 = dt.date(2024, 3, 4)
+    landed2 = dt.datetime(2024, 3, 4, 16, 0, tzinfo=UTC)
+    idx2 = spark.createDataFrame(
+        [(3, "IDX", d2, landed2, json.dumps({"name": "IDX", "data": [{"priority": 0, "symbol": "B"}]}))],
+        "doc_id bigint, index_name string, run_date date, landed_at timestamp, body string",
+    )
+    # Day 28 is restated to 11.5 and a new day 1 March arrives.
+    march = {**rec("B", 1, "12"), "CH_TIMESTAMP": "2024-03-01"}
+    hp2 = spark.createDataFrame(
+        [(30, d2, "IDX", "B", landed2, json.dumps({"data": [march, rec("B", 28, "11.5"), rec("B", 27, "10.5")]}))],
+        "payload_id bigint, run_date date, index_name string, request_symbol string, landed_at timestamp, body string",
+    )
+    both = I.IngestSources(
+        sources.index_payloads.unionByName(idx2), sources.history_payloads.unionByName(hp2), sources.fetch_ledger
+    )
+    raw = spark.createDataFrame(
+        [("B", "EQ", dt.date(2024, 2, 26), None, None, None, None, None, 10.0, None, None, None, None, None, None, None, None,
+          dt.datetime(2024, 2, 26, 18, tzinfo=UTC), "old")],
+        RAW_SCHEMA,
+    )
+    t = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    ws = J.Workspace(new_workspace(spark, "restate"))
+    for d in (D, d2):
+        J.refresh_range(spark, both, raw, spark.createDataFrame([(d,)], "run_date date"), ws,
+                        built_at=t, snapshot_at=t, freshness_as_of=t, restate=True)
+    fact = spark.read.parquet(ws.fact)
+    rebuilt = M.fct_daily_prices(raw.unionByName(spark.read.schema(RAW_SCHEMA).parquet(ws.raw)))
+    cols = ["symbol", "price_date", "close_price", "prev_close_price", "daily_return_pct", "run_id"]
+    assert sorted(map(tuple, fact.select(*cols).collect())) == sorted(map(tuple, rebuilt.select(*cols).collect()))
+    got = {(r.price_date.month, r.price_date.day): r for r in fact.collect()}
+    assert got[(2, 28)].close_price == 11.5 and got[(3, 1)].prev_close_price == 11.5

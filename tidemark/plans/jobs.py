@@ -19,6 +19,7 @@ one plan (`extend_fact`) rather than in a loop of fact rebuilds.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import history as H
 from tidemark.operators import ingest as I
 from tidemark.operators import quality as Q
-from tidemark.operators.incremental import fact_schema, guard_schema
+from tidemark.operators.incremental import fact_schema, guard_schema, restated_rows, validate_merge_source
 from tidemark.plans import models as M
 from tidemark.schemas import FACT_COLUMNS, RAW_NAMES, RAW_SCHEMA, STAGING_COLUMNS
 from tidemark.sources import lake as L
@@ -210,11 +211,17 @@ def refresh_range(
     snapshot_at: _dt.datetime,
     freshness_as_of: _dt.datetime,
     prefix: str = "refresh",
+    restate: bool = False,
 ) -> RefreshResult:
     """Run the daily refresh for every run date in `run_dates`, in date order.
 
     `raw_base` is the raw table before the run (read-only); rows the run
     loads are appended under the workspace and read together with it.
+
+    By default the fact only gains dates after its newest date.  With
+    `restate`, the run's rows are merged instead: corrected closes, late
+    symbols and new members' history land, dependent returns are recomputed,
+    and only the year-month partitions holding a changed key are rewritten.
     """
     base_time = raw_base.agg(F.max("ingested_at")).scalar()
     runs = ingest_runs(sources.index_payloads, run_dates, base_time, prefix).checkpoint()
@@ -249,12 +256,18 @@ def refresh_range(
         fact_table.replace(M.fct_daily_prices(raw_base))
     target = fact_table.read()
     steps = appended.join(runs.select("run_id", "step"), "run_id")
-    # Everything loaded before this run: the given table and earlier refreshes.
-    loaded_before = raw_all.join(runs.select("run_id"), "run_id", "left_anti")
-    extended = extend_fact(target, loaded_before, steps)
-    guard_schema(spark, fact_schema(spark), extended.schema)
-    new_part = extended.join(target.select("symbol", "price_date"), ["symbol", "price_date"], "left_anti")
-    fact_table.append(new_part)
+    if restate:
+        changes = restated_rows(target, steps.drop("step")).checkpoint()
+        guard_schema(spark, fact_schema(spark), changes.schema)
+        validate_merge_source(changes)
+        fact_table.merge(changes, staging_path=f"{ws.root}/fact_staging/{uuid.uuid4().hex}")
+    else:
+        # Everything loaded before this run: the given table and earlier refreshes.
+        loaded_before = raw_all.join(runs.select("run_id"), "run_id", "left_anti")
+        extended = extend_fact(target, loaded_before, steps)
+        guard_schema(spark, fact_schema(spark), extended.schema)
+        new_part = extended.join(target.select("symbol", "price_date"), ["symbol", "price_date"], "left_anti")
+        fact_table.append(new_part)
     stg = M.stg_prices(raw_all)
     dim = M.dim_stock(stg, built_at)
     dim.write.mode("overwrite").parquet(ws.dim_stock)
