@@ -20,7 +20,7 @@ from tidemark.operators import quality as q
 from tidemark.plans import jobs as J
 from tidemark.plans import models as M
 from tidemark.plans import reports as R
-from tidemark.session import new_workspace
+from tidemark.session import new_workspace, shared_dir
 from tidemark.sources import lake as L
 from tidemark.sources import payloads as P
 from tidemark.sources.ledger import ledger_state
@@ -171,7 +171,10 @@ def model_build_run(spark: SparkSession, root: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     raw, before, _ = _split(spark, root)
     target = M.fct_daily_prices(before)
-    source = inc.changed_rows(M.fct_daily_prices(raw), target)
+    # The source is checked for NULL or repeated keys before merging; the
+    # checkpoint (in the shared folder) keeps it from being computed twice.
+    shared_dir(spark)
+    source = inc.changed_rows(M.fct_daily_prices(raw), target).checkpoint()
     inc.validate_merge_source(source)
     return inc.merge_upsert(target, source)
 
