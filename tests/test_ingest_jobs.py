@@ -190,3 +190,17 @@ def test_restating_refreshes_equal_a_full_rebuild(spark, sources):
     assert sorted(map(tuple, fact.select(*cols).collect())) == sorted(map(tuple, rebuilt.select(*cols).collect()))
     got = {(r.price_date.month, r.price_date.day): r for r in fact.collect()}
     assert got[(2, 28)].close_price == 11.5 and got[(3, 1)].prev_close_price == 11.5
+
+
+def test_strict_schema_refuses_a_batch_with_missing_required_fields(spark, sources):
+    from pyspark.errors import PySparkException
+
+    from tidemark.sources import payloads as P
+
+    mapped = I.map_raw_records(P.history_records(sources.history_payloads.where("payload_id = 12")), F.lit("r"), F.lit(LANDED))
+    lenient = I.enforce_raw_schema(mapped, keep=["payload_id", "position"])
+    assert [r.missing_required for r in lenient.orderBy("position").collect()] == [["close"], []]
+    with pytest.raises(PySparkException):
+        I.enforce_raw_schema(mapped, strict=True).collect()
+    clean = mapped.where(F.col("close").isNotNull())
+    assert I.enforce_raw_schema(clean, strict=True).count() == 1
