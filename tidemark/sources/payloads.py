@@ -111,14 +111,23 @@ def record_keys(history_payloads: DataFrame) -> DataFrame:
     ).select("payload_id", "position", "key")
 
 
-def membership_by_date(index_payloads: DataFrame) -> DataFrame:
-    """Distinct member symbols of each index's newest document with a data array, per run date."""
+def membership_documents(index_payloads: DataFrame) -> DataFrame:
+    """The newest document with a data array per (index_name, run_date), by id.
+
+    A date whose chosen document has an empty array still counts: its
+    member list is empty.
+    """
     docs = index_payloads.select(
         "doc_id", "index_name", "run_date", "landed_at", parsed_body().alias("_v")
     ).where(data_array(F.col("_v"), "variant").isNotNull())
-    ids = newest_per(docs, ["index_name", "run_date"], "doc_id")
+    return newest_per(docs, ["index_name", "run_date"], "doc_id")
+
+
+def membership_by_date(index_payloads: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Distinct member symbols of each index's chosen document, per run date."""
+    chosen = chosen if chosen is not None else membership_documents(index_payloads)
     return (
-        index_constituents(index_payloads.join(ids.select("doc_id"), "doc_id", "left_semi"))
+        index_constituents(index_payloads.join(chosen.select("doc_id"), "doc_id", "left_semi"))
         .select("index_name", "run_date", "symbol")
         .distinct()
     )
@@ -131,8 +140,9 @@ def index_membership_changes(index_payloads: DataFrame) -> DataFrame:
     run date), then each date's members are compared with the previous
     date's by a full outer join on (index, date, symbol).
     """
-    members = membership_by_date(index_payloads)
-    dates = members.select("index_name", "run_date").distinct()
+    chosen = membership_documents(index_payloads)
+    members = membership_by_date(index_payloads, chosen)
+    dates = chosen.select("index_name", "run_date")
     w = Window.partitionBy("index_name").orderBy("run_date")
     steps = dates.withColumn("prev_date", F.lag("run_date").over(w)).where(F.col("prev_date").isNotNull())
     now = members.join(steps, ["index_name", "run_date"])
