@@ -39,7 +39,7 @@ def spark():
     yield session
 
 
-SCALES = ["sf0.01", "odd"]
+SCALES = ["sf0.01", "sf0.1", "odd"]
 
 
 @pytest.fixture(scope="session", params=SCALES)
