@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, token_counts
+from tidemark.llm import mixing, packing, shingle_join, token_counts
 from tidemark.llm.tables import read_table
 
 WINDOW = 2048
@@ -35,3 +36,8 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes of each document, with its source's size and target."""
     mixed = mixing.mix_sources(read_table(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents connected by a Jaccard similarity of at least 0.85 between their runs of four words."""
+    return shingle_join.link_documents(read_table(spark, root, "documents"), words=4, similarity=Fraction(85, 100))
