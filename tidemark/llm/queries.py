@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, shingle_join, token_counts
+from tidemark.llm import mixing, packing, shingle_join, token_counts, vector_search
 from tidemark.llm.tables import read_table
 
 WINDOW = 2048
@@ -41,3 +41,8 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of at least 0.85 between their runs of four words."""
     return shingle_join.link_documents(read_table(spark, root, "documents"), words=4, similarity=Fraction(85, 100))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 rows with the highest scores for every twentieth vector."""
+    return vector_search.search_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
