@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, shingle_join, token_counts, vector_search
+from tidemark.llm import mixing, near_vectors, packing, shingle_join, token_counts, vector_search
 from tidemark.llm.tables import read_table
 
 WINDOW = 2048
@@ -46,3 +46,8 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 rows with the highest scores for every twentieth vector."""
     return vector_search.search_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors with one label that cosines of at least 0.98 connect; the first of each is kept."""
+    return near_vectors.link_vectors(read_table(spark, root, "embeddings"), similarity=0.98)
