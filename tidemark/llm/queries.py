@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, near_vectors, packing, shingle_join, token_counts, vector_search
+from tidemark.llm import mixing, near_vectors, packing, shingle_join, token_counts, toxicity, vector_search
 from tidemark.llm.tables import read_table
 
 WINDOW = 2048
@@ -51,3 +51,22 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors with one label that cosines of at least 0.98 connect; the first of each is kept."""
     return near_vectors.link_vectors(read_table(spark, root, "embeddings"), similarity=0.98)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A quarter of all documents, of which nothing is learned."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned from confirmed cases outside the held-out quarter."""
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").where(~held_out())
+    model = toxicity.learn(docs, labels.where("toxic = 1"), toxicity.toxic_share(labels), ~held_out())
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+    )
