@@ -8,7 +8,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, near_vectors, packing, shingle_join, token_counts, toxicity, vector_search
+from tidemark.llm import (
+    language_id,
+    mixing,
+    near_vectors,
+    packing,
+    pseudonyms,
+    shingle_join,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from tidemark.llm.tables import read_table
 
 WINDOW = 2048
@@ -70,3 +80,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from labelled ones outside the held-out quarter."""
+    docs = read_table(spark, root, "documents")
+    models = language_id.learn_languages(docs.where(~held_out()))
+    found = language_id.identify_languages(docs, models)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal data exchanged; `spark.tidemark.pseudonymKey` sets the secret key."""
+    docs = read_table(spark, root, "documents")
+    key = spark.conf.get("spark.tidemark.pseudonymKey", "tidemark")
+    return pseudonyms.pseudonymize(docs.select("doc_id", "text"), key)
