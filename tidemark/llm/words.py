@@ -17,8 +17,24 @@ import numpy as np
 REMEMBERED_PIECES, REMEMBERED_CHARS = 400_000, 48
 
 
+def is_latin(text: str) -> bool:
+    """Whether all characters are below U+0100: those are lower-cased one by one and are in normal form."""
+    if text.isascii():
+        return True
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def pieces(text: str) -> list[str]:
-    """The text cut at every space, line feed and tab; empty strings stand for repeated ones."""
+    """The text cut at every space, line feed and tab; empty strings stand for repeated ones.
+
+    Latin letters are lower-cased at once, as the tokenizers do later, so that fewer pieces differ.
+    """
+    if is_latin(text) and "<|" not in text:
+        text = text.lower()
     return text.replace("\n", " ").replace("\t", " ").split(" ")
 
 
@@ -47,8 +63,6 @@ def byte_alphabet() -> list[str]:
 
 
 BYTES = byte_alphabet()
-#: Letters up to here are lower-cased one by one and are in normal form.
-LATIN = "\u0250"
 
 
 #: Marks of which a run stands behind a word; an apostrophe may begin a contraction instead.
@@ -58,7 +72,7 @@ MARKS = "".join(c for c in string.punctuation if c != "'")
 def latin_word(word: str) -> tuple[str, str] | None:
     """The word's lower-case letters and the run of marks behind them, or None if it is of another kind."""
     lower = word.lower()
-    if max(lower) < LATIN:
+    if is_latin(lower):
         body = lower.rstrip(MARKS)
         if body.isalpha():
             return body, lower[len(body) :]
