@@ -12,7 +12,7 @@ link when their sets' Jaccard similarity reaches the threshold.
   the end of the order and bring nothing together.
 * Sets that meet under a key are compared with one of them, the hub, first.
   Those that link to it need no comparison with each other; only the loose
-  rest is compared with all, after a filter by size and by 512 parity bits,
+  rest is compared with all, after a filter by size and by parity bits,
   which bounds the difference of two sets from below.
 """
 
@@ -32,41 +32,65 @@ from tidemark.llm.tables import slices, stored
 
 #: Counters of the sketch that tells common shingles from others; its size doesn't depend on the corpus.
 COUNTERS = 1 << 16
-#: Words whose hashes one task remembers.
-REMEMBERED_WORDS = 500_000
 #: What one comparison within an inverted list costs, against one more key for a set.
 COMPARISON_COST = 0.02
-BITS = 512
-MIX = np.uint64(0x9E3779B97F4A7C15)
+BITS = 2048
+MIX = np.uint64(0xFF51AFD7ED558CCD)
+#: Text that is hashed at once.
+SLICE_BYTES = 1_000_000
+#: Rows of two numbers up to which a table is sent to every task instead of shuffling the other side of its join.
+SMALL_ROWS = 1_000_000
+
+
+SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: An odd factor for polynomial hashes, and its inverse modulo 2^64.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
 class Shingler:
-    """Sorted distinct 64-bit hashes of the shingles of texts."""
+    """Sorted distinct 64-bit hashes of the shingles of texts, all texts of a list at once."""
 
     def __init__(self, words: int):
-        self.words, self.known = words, {}
-
-    def __call__(self, text: bytes) -> np.ndarray:
-        # On bytes, lower() changes A-Z only and split() cuts at \x20 and \x09-\x0D only.
-        words = text.lower().split()
-        if not words:
-            return np.empty(0, np.uint64)
-        known = self.known
-        hashes = list(map(known.get, words))
-        if None in hashes:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            for w in words:
-                if w not in known:
-                    known[w] = xxhash.xxh3_64_intdigest(w)
-            hashes = list(map(known.__getitem__, words))
-        h = np.array(hashes, np.uint64)
-        n = max(1, len(h) - self.words + 1)
+        self.words = words
+        self.powers = self.inverses = np.ones(1, np.uint64)
+
+    def word_hashes(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word starts, and its hash: the difference of two running sums, moved to the power 0."""
+        if len(raw) > len(self.powers):
+            n = len(raw) + len(raw) // 4
+            self.powers = np.cumprod(np.append(np.uint64(1), np.full(n, FACTOR, np.uint64)))
+            self.inverses = np.cumprod(np.append(np.uint64(1), np.full(n, INVERSE, np.uint64)))
+        edge = np.diff(~SPACE[raw], prepend=False, append=False)
+        at = np.flatnonzero(edge)
+        starts, ends = at[::2], at[1::2]
+        running = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * self.powers[: len(raw)], out=running[1:])
+        h = (running[ends] - running[starts]) * self.inverses[starts]
+        h ^= h >> np.uint64(32)
+        h *= np.uint64(0xD6E8FEB86659FD93)
+        return starts, h ^ (h >> np.uint64(32))
+
+    def joined(self, h: np.ndarray, words: int) -> np.ndarray:
+        """The hash of each run of `words` words."""
+        n = max(0, len(h) - words + 1)
         out = np.zeros(n, np.uint64)
-        for i in range(min(self.words, len(h))):
+        for i in range(words):
             out = (out ^ h[i : i + n]) * MIX
             out ^= out >> np.uint64(29)
-        return np.unique(out)
+        return out
+
+    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
+        # On bytes, lower() changes A-Z only.
+        whole = b"\n".join(texts).lower()
+        starts, h = self.word_hashes(np.frombuffer(whole, np.uint8))
+        bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)])).tolist()
+        runs = self.joined(h, self.words)
+        out = []
+        for a, b in zip(bounds, bounds[1:]):
+            n = b - a
+            out.append(np.unique(runs[a : b - self.words + 1]) if n >= self.words else self.joined(h[a:b], n) if n else h[:0])
+        return out
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
@@ -83,8 +107,8 @@ def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
     def count(batches):
         shingle, counts = Shingler(words), np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
-                found = np.concatenate([shingle(t) for t in texts(part)]) & np.uint64(COUNTERS - 1)
+            for part in slices(batch, "text", SLICE_BYTES):
+                found = np.concatenate(shingle(texts(part))) & np.uint64(COUNTERS - 1)
                 counts += np.bincount(found.astype(np.int64), minlength=COUNTERS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS)), pa.array(counts)], ["counter", "n"])
 
@@ -142,8 +166,8 @@ def described(docs: DataFrame, words: int, keys: Keys) -> DataFrame:
     def run(batches):
         shingle = Shingler(words)
         for batch in batches:
-            for part in slices(batch, "text"):
-                sets = [shingle(t) for t in texts(part)]
+            for part in slices(batch, "text", SLICE_BYTES):
+                sets = shingle(texts(part))
                 parity = [np.bincount((s >> np.uint64(16)).astype(np.int64) & (BITS - 1), minlength=BITS) & 1 for s in sets]
                 bits = np.packbits(np.array(parity, np.uint8), axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -170,14 +194,19 @@ def may_link(a: str, b: str, similarity: Fraction) -> Column:
     return (F.least(n, m) * q >= F.greatest(n, m) * p) & (differ * (q + p) <= (n + m) * (q - p))
 
 
+def if_small(df: DataFrame) -> DataFrame:
+    """Mark a written table of a few numbers a row for broadcast if its row count allows it."""
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
+
 def similar_pairs(docs: DataFrame, sets: DataFrame, words: int, similarity: Fraction) -> DataFrame:
     """Links (a, b) between different sets; enough of them to connect all that are connected.
 
     `sets` has one row (set_id, n_shingles, bits, keys, doc_id) for each distinct set.
     """
     listed = sets.select("set_id", F.explode("keys").alias("key"))
-    shared = listed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    met = stored(listed.join(shared, "key"), "met")
+    shared = stored(listed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "shared-keys")
+    met = stored(listed.join(if_small(shared), "key"), "met")
     # The hub of a key is the member that meets most others: of edited copies, the original.
     weight = met.groupBy("set_id").agg(F.sum("members").alias("weight"))
     hubs = met.join(weight, "set_id").groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("hub"))
@@ -185,12 +214,9 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, words: int, similarity: Frac
     slim = sets.select("set_id", "n_shingles", "bits")
     groups = stored(groups.join(slim, "set_id"), "groups")
 
-    wanted = groups.select("set_id").union(groups.select("hub")).distinct().join(sets.select("set_id", "doc_id"), "set_id")
-    whole = stored(whole_sets(docs, wanted, words), "sets")
-
     to_hub = groups.alias("a").join(slim.alias("b"), F.col("a.hub") == F.col("b.set_id"))
     to_hub = to_hub.where(may_link("a", "b", similarity)).select(F.col("a.set_id").alias("a"), F.col("a.hub").alias("b"))
-    linked = stored(verified(to_hub, whole, similarity), "linked")
+    linked = verified(to_hub, docs, sets, words, similarity)
 
     known = linked.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.lit(True).alias("linked"))
     members = groups.join(known, ["hub", "set_id"], "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
@@ -202,7 +228,7 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, words: int, similarity: Frac
         & (F.col("b.linked") | (F.col("a.set_id") < F.col("b.set_id")))
         & may_link("a", "b", similarity),
     ).select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
-    return linked.union(verified(rest.distinct(), whole, similarity))
+    return linked.union(verified(rest.distinct(), docs, sets, words, similarity))
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -211,30 +237,33 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     def run(batches):
         shingle = Shingler(words)
         for batch in batches:
-            for part in slices(batch, "text", 1_000_000):
-                sets = [shingle(t) for t in texts(part)]
+            for part in slices(batch, "text", SLICE_BYTES):
+                sets = shingle(texts(part))
                 ids = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("set_id"), pa.array(ids, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                     ["set_id", "found", "shingles"],
                 )
 
-    found = docs.join(wanted, "doc_id").select("set_id", "text").mapInArrow(
+    found = docs.join(if_small(wanted), "doc_id").select("set_id", "text").mapInArrow(
         run, "set_id bigint, found bigint, shingles array<bigint>"
     )
     # A repeated doc_id can have other texts too.
     return found.where("set_id = found").select("set_id", "shingles")
 
 
-def verified(pairs: DataFrame, whole: DataFrame, similarity: Fraction) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, similarity: Fraction) -> DataFrame:
     """Those pairs (a, b) whose whole sets reach the similarity."""
+    pairs = stored(pairs, "candidates")
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    wanted = stored(wanted.join(sets.select("set_id", "doc_id"), "set_id"), "wanted")
+    whole = stored(whole_sets(docs, wanted, words), "sets")
     a = whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     b = whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     either = F.size("of_a") + F.size("of_b") - both
-    return (
-        pairs.join(a, "a").join(b, "b").where(both * similarity.denominator >= either * similarity.numerator).select("a", "b").distinct()
-    )
+    near = both * similarity.denominator >= either * similarity.numerator
+    return stored(pairs.join(a, "a").join(b, "b").where(near).select("a", "b").distinct(), "linked")
 
 
 def link_documents(
