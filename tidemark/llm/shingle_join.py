@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ COUNTERS = 1 << 16
 #: What one comparison within an inverted list costs, against one more key for a set.
 COMPARISON_COST = 0.02
 BITS = 2048
+#: Sets of at least so many shingles also carry how many of them fall into each of COUNTS classes, as their bits are too few.
+LONG, COUNTS = 3000, 1024
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 #: Text that is hashed at once.
 SLICE_BYTES = 1_000_000
@@ -161,7 +165,7 @@ def small_sizes(similarity: Fraction, list_length: float) -> int:
 
 
 def described(docs: DataFrame, words: int, keys: Keys) -> DataFrame:
-    """(doc_id, n_shingles, set_id, bits, keys) for each row; set_id is a hash of the whole set, null if it is empty."""
+    """(doc_id, n_shingles, set_id, bits, classes, keys) for each row; set_id is a hash of the whole set, null if it is empty."""
 
     def run(batches):
         shingle = Shingler(words)
@@ -170,28 +174,34 @@ def described(docs: DataFrame, words: int, keys: Keys) -> DataFrame:
                 sets = shingle(texts(part))
                 parity = [np.bincount((s >> np.uint64(16)).astype(np.int64) & (BITS - 1), minlength=BITS) & 1 for s in sets]
                 bits = np.packbits(np.array(parity, np.uint8), axis=1).view(np.int64)
+                classes = [np.bincount((s >> np.uint64(40)).astype(np.int64) & (COUNTS - 1), minlength=COUNTS) if len(s) >= LONG else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets], pa.int64()),
                         pa.array(list(bits), pa.list_(pa.int64())),
+                        pa.array(classes, pa.list_(pa.int32())),
                         pa.array([keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "bits", "keys"],
+                    ["doc_id", "n_shingles", "set_id", "bits", "classes", "keys"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, set_id bigint, bits array<bigint>, keys array<bigint>"
+        run, "doc_id bigint, n_shingles bigint, set_id bigint, bits array<bigint>, classes array<int>, keys array<bigint>"
     )
 
 
 def may_link(a: str, b: str, similarity: Fraction) -> Column:
-    """False only for pairs whose sizes or parity bits rule a link out."""
+    """False only for pairs whose sizes, parity bits or class counts rule a link out."""
     p, q = similarity.numerator, similarity.denominator
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    differ = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(1, BITS // 64)), F.bit_count(F.col(f"{a}.bits")[0].bitwiseXOR(F.col(f"{b}.bits")[0])))
-    return (F.least(n, m) * q >= F.greatest(n, m) * p) & (differ * (q + p) <= (n + m) * (q - p))
+    few = lambda differ: differ * (q + p) <= (n + m) * (q - p)  # the most shingles in which linked sets can differ
+    odd = [F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BITS // 64)]
+    apart = F.aggregate(
+        F.zip_with(f"{a}.classes", f"{b}.classes", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x
+    )
+    return (F.least(n, m) * q >= F.greatest(n, m) * p) & few(reduce(add, odd)) & F.coalesce(few(apart), F.lit(True))
 
 
 def if_small(df: DataFrame) -> DataFrame:
@@ -211,7 +221,7 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, words: int, similarity: Frac
     weight = met.groupBy("set_id").agg(F.sum("members").alias("weight"))
     hubs = met.join(weight, "set_id").groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("hub"))
     groups = met.join(hubs, "key").select(F.col("hub.set_id").alias("hub"), "set_id").where("hub <> set_id").distinct()
-    slim = sets.select("set_id", "n_shingles", "bits")
+    slim = sets.select("set_id", "n_shingles", "bits", "classes")
     groups = stored(groups.join(slim, "set_id"), "groups")
 
     to_hub = groups.alias("a").join(slim.alias("b"), F.col("a.hub") == F.col("b.set_id"))
