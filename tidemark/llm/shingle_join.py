@@ -41,7 +41,7 @@ BITS = 2048
 LONG, COUNTS = 3000, 1024
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 #: Text that is hashed at once.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 #: Rows of two numbers up to which a table is sent to every task instead of shuffling the other side of its join.
 SMALL_ROWS = 1_000_000
 

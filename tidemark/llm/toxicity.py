@@ -28,7 +28,7 @@ HASHED, KEPT = 1 << 20, 4096
 #: Lengths of the beginnings of longer words that are features besides the whole words, for inflected forms.
 STEMS = (3, 4, 5, 6, 7, 8)
 WORD = re.compile(r"[^\W\d_]+")
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 80_000
 
 
 def word_features(word: str) -> list[int]:
