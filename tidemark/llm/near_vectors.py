@@ -182,7 +182,7 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.98, least_recall: flo
     the similarity, equal vectors included; component_id is the smallest vec_id
     that links lead to; kept marks that row.  Vectors that are null, empty,
     zero or hold a null or non-finite component, and rows without a label or
-    vec_id, link with nothing; vectors of different length don't either.  If
+    vec_id, link with nothing, nor do vectors of another length than most.  If
     the audit finds less than `least_recall`, cells overlap more and more.
     """
     v = F.transform("embedding", lambda x: x.cast("double"))
@@ -191,9 +191,11 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.98, least_recall: flo
     valid = rows.where(is_finite(F.col("v")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()).withColumn("norm", norm)
     valid = valid.where("norm > 0 and norm < double('infinity')")
     unit = valid.select("vec_id", "label", F.transform("v", lambda x: x / F.col("norm")).alias("v"))
-    same = F.xxhash64("label", F.size("v"), "v")
+    usual = unit.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    unit = unit.where(F.size("v") == (usual["n"] if usual else 0))
+    same = F.xxhash64("label", "v")
     equal = stored(unit.groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "equal-vectors")
-    vertices = equal.select(F.xxhash64("label", F.size("v")).alias("cell"), "id", "v")
+    vertices = equal.select(F.xxhash64("label").alias("cell"), "id", "v")
 
     reach = (2 - 2 * similarity) ** 0.5 / 2  # half the distance between two vectors that just link
     while True:

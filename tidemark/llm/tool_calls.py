@@ -127,13 +127,16 @@ def ordered(calls: DataFrame) -> DataFrame:
     rounds = 0
     while True:
         rounds += 1
-        needed = place.select("conv_id", F.col("call_id").alias("needs"), "place").where("place is not null")
-        after = edges.join(needed, ["conv_id", "needs"]).groupBy(*node).agg(F.max("place").alias("after"))
-        after = after.select(*node, F.struct(F.col("after.at").alias("at"), (F.col("after.step") + 1).alias("step")).alias("after"))
-        late = F.col("place").isNotNull() & (F.col("after") > F.col("place"))
+        needed = place.select("conv_id", F.col("call_id").alias("needs"), "place")
+        after = edges.join(needed, ["conv_id", "needs"]).groupBy(*node).agg(
+            F.max("place").alias("after"), F.max(F.col("place").isNull()).alias("blocked")
+        )
+        step = F.struct(F.col("after.at").alias("at"), (F.col("after.step") + 1).alias("step"))
+        after = after.select(*node, F.when(F.col("after").isNotNull(), step).alias("after"), "blocked")
+        late = F.col("place").isNotNull() & (F.coalesce("blocked", F.lit(False)) | F.coalesce(F.col("after") > F.col("place"), F.lit(False)))
         place = place.join(after, node, "left").select(
             *node,
-            F.when(late, F.col("after")).otherwise(F.col("place")).alias("place"),
+            F.when(late, F.when(~F.col("blocked"), F.col("after"))).otherwise(F.col("place")).alias("place"),
             F.when(late, F.lit(rounds)).otherwise(F.col("moved")).alias("moved"),
         )
         place = stored(place, "places")
