@@ -111,9 +111,9 @@ class PrefixTokens:
         the count for that, and the count if the word ends there.  Words share
         prefixes, so most entries are there already.
         """
-        if len(self.prefixes) > 2 * REMEMBERED_PIECES:
+        if len(self.prefixes) > REMEMBERED_PIECES:
             self.prefixes.clear()
-        if len(self.pairs) > 2 * REMEMBERED_PIECES:
+        if len(self.pairs) > REMEMBERED_PIECES:
             self.pairs.clear()
         vocabulary, closing, fits = self.vocabulary, self.closing, self.fits
         last, count, closed = [None], [0], []
@@ -203,7 +203,7 @@ class PrefixTokens:
 
     def of_texts(self, texts: list[str]) -> list[np.ndarray]:
         """For each text, the counts after 1, 2, ... characters; the last is the text's token count."""
-        if len(self.known) > REMEMBERED_PIECES:
+        if len(self.known) > REMEMBERED_PIECES // 2:
             self.known = {"": np.zeros(1, "<u4")}
         split, out = [pieces(t) for t in texts], []
         new = self.learn(list(set().union(*split).difference(self.known)))

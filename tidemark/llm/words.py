@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 import string
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
 #: Distinct pieces that one task remembers, and the longest that it does.
-REMEMBERED_PIECES, REMEMBERED_CHARS = 400_000, 48
+REMEMBERED_PIECES, REMEMBERED_CHARS = 600_000, 48
 
 
 def is_latin(text: str) -> bool:
@@ -92,8 +93,10 @@ def encode_words(tokenizer, words: list[str]) -> list[bytes]:
     model, out, others = tokenizer.model, [b""] * len(words), []
     for i, word in enumerate(words):
         if word and (parts := latin_word(word)):
-            tokens = model.tokenize(byte_level(parts[0])) + (model.tokenize(parts[1]) if parts[1] else [])
-            out[i] = np.array([t.id for t in tokens], "<u4").tobytes()
+            ids = [t.id for t in model.tokenize(byte_level(parts[0]))]
+            if parts[1]:
+                ids += [t.id for t in model.tokenize(parts[1])]
+            out[i] = pack(f"<{len(ids)}I", *ids)
         elif word:
             others.append(i)
     for i, e in zip(others, tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
