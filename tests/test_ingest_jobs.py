@@ -114,7 +114,9 @@ def test_refresh_writes_lake_ledger_fact_and_is_repeatable(spark, sources, tmp_p
     ledger = spark.read.parquet(ws.ledger).collect()
     assert [(r.symbol, r.status) for r in ledger] == [("B", "done")]
     assert first.loaded_files.count() == 1
-    assert {(r.request_symbol, r.reason) for r in first.quarantined.collect()} == {("C", "missing_required")}
+    assert {(r.request_symbol, r.reason) for r in first.quarantined.collect()} == {
+        ("C", "missing_required"), ("E", "invalid_json")
+    }
     # A second run of the same date skips B (done), loads nothing and keeps the same fact.
     second = J.refresh_range(spark, sources, raw, dates, ws, built_at=t, snapshot_at=t, freshness_as_of=t)
     assert sorted(map(tuple, second.fact.collect())) == sorted(map(tuple, first.fact.collect()))
@@ -122,6 +124,19 @@ def test_refresh_writes_lake_ledger_fact_and_is_repeatable(spark, sources, tmp_p
     assert spark.read.parquet(ws.raw).count() == 2
 
 
+@pytest.mark.parametrize("symbols,reasons,n_facts", [("B", set(), 2), ("E", {"invalid_json"}, 0)])
+def test_refresh_of_a_day_without_failed_records(spark, sources, symbols, reasons, n_facts):
+    """A clean day, and a day on which the only document isn't JSON and nothing is accepted."""
+    docs = sources.history_payloads.where(F.col("request_symbol").isin(*symbols))
+    day = I.IngestSources(sources.index_payloads, docs, sources.fetch_ledger)
+    t = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    ws = J.Workspace(new_workspace(spark, "clean-day"))
+    dates = spark.createDataFrame([(D,)], "run_date date")
+    result = J.refresh_range(spark, day, spark.createDataFrame([], RAW_SCHEMA), dates, ws, built_at=t, snapshot_at=t, freshness_as_of=t)
+    assert {r.reason for r in result.quarantined.collect()} == reasons
+    assert result.fact.count() == n_facts
+
+
 def test_daily_runs_equal_one_backfill(spark, sources):
     d2 = dt.date(2024, 3, 4)
     landed2 = dt.datetime(2024, 3, 4, 16, 0, tzinfo=UTC)

@@ -311,6 +311,13 @@ def plan_ingest(
     quarantined = ev.records.where(F.col("outcome") == "failed").select(
         "payload_id", "run_date", "index_name", "request_symbol", "position", *RAW_NAMES, "reason"
     )
+    # A document that isn't JSON has no records; it is quarantined as one row without them.
+    types = {f.name: f.dataType for f in quarantined.schema.fields}
+    unreadable = ev.verdicts.where(F.col("invalid")).select(
+        *[F.col(c) if c in ("payload_id", "run_date", "index_name", "request_symbol", "reason") else F.lit(None).cast(t).alias(c)
+          for c, t in types.items()]
+    )
+    quarantined = quarantined.unionByName(unreadable)
     return IngestPlan(resolved, accepted, quarantined, summary)
 
 

@@ -34,6 +34,7 @@ from tidemark.schemas import FACT_COLUMNS, RAW_NAMES, RAW_SCHEMA, STAGING_COLUMN
 from tidemark.sources import lake as L
 from tidemark.sources.fact_store import PartitionedTable
 from tidemark.sources.ledger import Ledger
+from tidemark.sources.tables import read_stored
 
 FACT_PARTITIONS = ["price_year", "price_month"]
 FACT_CLUSTER = ["symbol", "price_date"]
@@ -252,8 +253,10 @@ def refresh_range(
 
     # 3. models: dimension rebuilt, fact extended after its mark.
     fact_table = PartitionedTable(spark, ws.fact, FACT_PARTITIONS, FACT_CLUSTER, fact_schema(spark))
+    # Everything loaded before this run: the given table and earlier refreshes.
+    loaded_before = raw_all.join(runs.select("run_id"), "run_id", "left_anti")
     if not fact_table.exists():
-        fact_table.replace(M.fct_daily_prices(raw_base))
+        fact_table.replace(M.fct_daily_prices(loaded_before))
     target = fact_table.read()
     steps = appended.join(runs.select("run_id", "step"), "run_id")
     if restate:
@@ -262,8 +265,6 @@ def refresh_range(
         validate_merge_source(changes)
         fact_table.merge(changes, staging_path=f"{ws.root}/fact_staging/{uuid.uuid4().hex}")
     else:
-        # Everything loaded before this run: the given table and earlier refreshes.
-        loaded_before = raw_all.join(runs.select("run_id"), "run_id", "left_anti")
         extended = extend_fact(target, loaded_before, steps)
         guard_schema(spark, fact_schema(spark), extended.schema)
         new_part = extended.join(target.select("symbol", "price_date"), ["symbol", "price_date"], "left_anti")
@@ -280,7 +281,7 @@ def refresh_range(
     if passed:
         _snapshot(spark, ws, dim_t, snapshot_at)
     freshness = Q.source_freshness(raw_all, freshness_as_of)
-    quarantined = spark.read.parquet(ws.quarantine)
+    quarantined = read_stored(spark, ws.quarantine, plan.quarantined.schema)
     return RefreshResult(fact, plan.summary, quarantined, gate, freshness, passed, loaded_files)
 
 
@@ -290,23 +291,24 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def _read_raw(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        df = spark.read.schema(RAW_SCHEMA).parquet(path)
-        df.schema
-        return df.select(*RAW_NAMES)
-    except Exception:
-        return spark.createDataFrame([], RAW_SCHEMA)
+    stored = read_stored(spark, path, RAW_SCHEMA)
+    return spark.createDataFrame([], RAW_SCHEMA) if stored is None else stored.select(*RAW_NAMES)
 
 
 def _snapshot(spark: SparkSession, ws: Workspace, dim: DataFrame, at: _dt.datetime) -> None:
-    """Advance the stored attribute history by the current dimension."""
-    current = None
-    try:
-        current = spark.read.parquet(ws.snapshot)
-        current.schema
+    """Advance the stored attribute history by the current dimension.
+
+    The new history is complete beside the live one before it replaces it.
+    Histories never lose versions, so if the live one has fewer than the one
+    beside it, a replacement was cut short, and the run goes on from the latter.
+    """
+    schema = H.apply_batch(None, dim, at).schema
+    current = read_stored(spark, ws.snapshot, schema)
+    beside = read_stored(spark, ws.snapshot + "_next", schema)
+    if beside is not None and (current is None or current.count() < beside.count()):
+        current = beside
+    if current is not None:
         current = current.checkpoint()
-    except Exception:
-        current = None
     H.apply_batch(current, dim, at).write.mode("overwrite").parquet(ws.snapshot + "_next")
     spark.read.parquet(ws.snapshot + "_next").write.mode("overwrite").parquet(ws.snapshot)
 

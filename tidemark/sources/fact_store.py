@@ -36,7 +36,9 @@ class PartitionedTable:
         try:
             self.spark.read.parquet(self.path).schema
             return True
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return False
 
     def read(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import RAW_NAMES, RAW_SCHEMA
+from tidemark.sources.tables import read_stored
 
 LAKE_PARTITIONS = ["run_date", "request_symbol"]
 # Schema of the lake as read back: the raw columns plus the partition columns,
@@ -195,13 +196,8 @@ def _by_path() -> Window:
 
 
 def _read_history(spark: SparkSession, history_table: str, seed: DataFrame | None) -> DataFrame:
-    frames = []
-    try:
-        own = spark.read.schema(LOAD_HISTORY_SCHEMA).parquet(history_table)
-        own.schema
-        frames.append(own)
-    except Exception:
-        pass
+    own = read_stored(spark, history_table, LOAD_HISTORY_SCHEMA)
+    frames = [] if own is None else [own]
     if seed is not None:
         frames.append(seed.select(*[c.split()[0] for c in LOAD_HISTORY_SCHEMA.split(", ")]))
     if not frames:

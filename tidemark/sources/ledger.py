@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import read_stored
+
 LEDGER_SCHEMA = "seq bigint, run_date date, symbol string, status string, location string"
 
 
@@ -52,12 +54,8 @@ class Ledger:
         self.seed = seed
 
     def read(self) -> DataFrame:
-        try:
-            own = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-            own.schema  # resolves the folder
-            frames = [own]
-        except Exception:
-            frames = []
+        own = read_stored(self.spark, self.path, LEDGER_SCHEMA)
+        frames = [] if own is None else [own]
         if self.seed is not None:
             frames.append(self.seed.select("seq", "run_date", "symbol", "status", "location"))
         if not frames:

@@ -18,8 +18,14 @@ HISTORY_RECORD_TYPE = "struct<" + ", ".join(f"`{k}`: string" for k in FEED_KEYS)
 
 
 def parsed_body(body: Column | str = "body") -> Column:
-    """The body as VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The body as VARIANT, or NULL when it is not one valid JSON document.
+
+    The parser ignores what follows a document, so the body is read as the
+    only element of an array; trailing text then breaks the array.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(alone) == 1, alone[0])
 
 
 def data_array(variant: Column, element_type: str) -> Column:
@@ -102,12 +108,12 @@ def history_records(history_payloads: DataFrame) -> DataFrame:
 
 
 def record_keys(history_payloads: DataFrame) -> DataFrame:
-    """The key names of every record of every valid document with a non-empty data array."""
+    """The key names of every record of every valid document with a non-empty data array; NULL for a record without keys."""
     docs = history_payloads.select("payload_id", parsed_body().alias("_v"))
     recs = docs.select("payload_id", F.posexplode(data_array(F.col("_v"), "variant")).alias("position", "_e"))
     return recs.select(
         "payload_id", "position",
-        F.explode(F.try_variant_get("_e", "$", "map<string, variant>")).alias("key", "_val"),
+        F.explode_outer(F.try_variant_get("_e", "$", "map<string, variant>")).alias("key", "_val"),
     ).select("payload_id", "position", "key")
 
 

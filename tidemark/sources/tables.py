@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WAREHOUSE_TABLES = (
     "raw_prices",
@@ -22,3 +24,18 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table stored as `<root>/<name>.parquet`."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """A table that earlier runs may have written, or None if its folder doesn't exist.
+
+    Only a missing folder counts as "not written yet".  Any other error, such
+    as a damaged file or a storage failure, stops the job, so that stored data
+    is never taken for absent and overwritten.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources import lake as L
+from tidemark.sources.tables import read_stored
 
 LISTING_SCHEMA = (
     "file_path string, run_date date, symbol string, size_bytes bigint, "
@@ -67,16 +68,16 @@ class FileLoadStream:
         query.awaitTermination()
 
     def _taken_before(self, batch_id: int) -> DataFrame:
-        try:
-            own = self.spark.read.parquet(self.taken_dir)
-            own.schema
-        except Exception:
+        own = read_stored(self.spark, self.taken_dir, LISTING_SCHEMA + ", batch_id bigint")
+        if own is None:
             return self.load_history.select(*L.FILE_VERSION)
         earlier = own.where(F.col("batch_id") < batch_id).select(*L.FILE_VERSION)
         return self.load_history.select(*L.FILE_VERSION).unionByName(earlier)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        taken = L.new_files(batch, self._taken_before(batch_id)).withColumn("batch_id", F.lit(batch_id))
+        # A notification can be repeated; each file version is taken once.
+        once = batch.dropDuplicates(list(L.FILE_VERSION))
+        taken = L.new_files(once, self._taken_before(batch_id)).withColumn("batch_id", F.lit(batch_id))
         target = f"{self.taken_dir}/batch_id={batch_id}"
         taken.drop("batch_id").write.mode("overwrite").parquet(target)
         if self.lake_root is not None:
