@@ -14,8 +14,11 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import accumulate
+from os.path import commonprefix
+from struct import pack, unpack
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +27,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tidemark.llm.tables import slices
-from tidemark.llm.words import REMEMBERED_CHARS, REMEMBERED_PIECES, byte_level, encode_words, latin_word, load_tokenizer, pieces
+from tidemark.llm.words import REMEMBERED_CHARS, REMEMBERED_PIECES, byte_level, latin_word, load_tokenizer, pieces
 
 NEVER = 1 << 40
+#: The counts of an empty word: only that for the space behind it.
+NOTHING = bytes(4)
+
+
+class Followers(dict):
+    """Whether each vocabulary entry can follow `token`, or begin a word if that is None; found out when asked for."""
+
+    def __init__(self, counter: PrefixTokens, token: str | None):
+        self.counter, self.token = counter, token
+
+    def __missing__(self, token: str) -> bool:
+        fits = self.counter.stays_apart(self.token, token) if self.token else bool(self.counter.edge_parts(token)[0])
+        self[token] = fits
+        return fits
+
 
 class PrefixTokens:
     """Token counts of all prefixes of single words, for one tokenizer."""
@@ -47,9 +65,14 @@ class PrefixTokens:
         self.special = re.compile("|".join(special) or r"(?!)")
         self.closing = {t.removesuffix(self.end): t for t in self.vocabulary if t.endswith(self.end)}
         self.edges: dict[str, tuple[list, list]] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.prefixes: dict[str, tuple[str | None, int, int]] = {}
-        self.known: dict[str, np.ndarray] = {"": np.zeros(1, "<u4")}
+        self.known_followers: dict[str, Followers] = {}
+        self.before, self.last, self.count, self.closed, self.begins = "", [Followers(self, None)], [0], [], [0]
+        self.known: dict[str, bytes] = {"": NOTHING}
+
+    def followers(self, token: str) -> Followers:
+        if (found := self.known_followers.get(token)) is None:
+            found = self.known_followers[token] = Followers(self, token)
+        return found
 
     def edge_parts(self, token: str) -> tuple[list, list]:
         """How the token's first and last part grow while it is merged: (part, rank of the merge that takes it up)."""
@@ -97,48 +120,37 @@ class PrefixTokens:
             else:
                 j += 1
 
-    def fits(self, before: str | None, token: str) -> bool:
-        """Whether `token` can follow `before`, or begin a word if that is None."""
-        key = (before, token)
-        if (known := self.pairs.get(key)) is None:
-            known = self.pairs[key] = self.stays_apart(before, token) if before else bool(self.edge_parts(token)[0])
-        return known
-
     def of_symbols(self, text: str) -> list[int]:
         """Counts for each prefix of one pre-token in the vocabulary's alphabet; -1 where no entry fits.
 
-        A prefix's entry in `prefixes` is its last token if the word goes on,
-        the count for that, and the count if the word ends there.  Words share
-        prefixes, so most entries are there already.
+        For each prefix, `last` has the entries that can follow its last token
+        if the word goes on, `count` the count for that, and `closed` the count
+        if the word ends there.  The beginning that the text shares with the one
+        before it isn't done again.  As one entry at most fits, the order of
+        trying them is free: that which begins where the last token did is first.
         """
-        if len(self.prefixes) > REMEMBERED_PIECES:
-            self.prefixes.clear()
-        if len(self.pairs) > REMEMBERED_PIECES:
-            self.pairs.clear()
-        vocabulary, closing, fits = self.vocabulary, self.closing, self.fits
-        last, count, closed = [None], [0], []
-        for k in range(1, len(text) + 1):
-            prefix = text[:k]
-            if (entry := self.prefixes.get(prefix)) is None:
-                found, n, whole = None, -1, -1
-                for j in range(max(0, k - self.longest), k):
-                    token = text[j:k]
-                    before = last[j]
-                    if j and before is None:
-                        continue
-                    if found is None and token in vocabulary and fits(before, token):
-                        found, n = token, count[j] + 1
-                    if whole < 0 and token in closing and fits(before, closing[token]):
-                        whole = count[j] + 1
-                    if found is not None and whole >= 0:
-                        break
-                entry = (found, n, whole)
-                if k <= REMEMBERED_CHARS:
-                    self.prefixes[prefix] = entry
-            last.append(entry[0])
-            count.append(entry[1])
-            closed.append(entry[2])
-        return closed
+        vocabulary, closing, longest = self.vocabulary, self.closing, self.longest
+        same = len(commonprefix((text, self.before)))
+        last, count, closed, begins = self.last, self.count, self.closed, self.begins
+        del last[same + 1 :], count[same + 1 :], closed[same:], begins[same + 1 :]
+        self.before = text
+        for k in range(same + 1, len(text) + 1):
+            found, n, whole, begin = None, -1, -1, begins[-1]
+            for j in (begin, *range(k - 1, max(0, k - longest) - 1, -1)):
+                if (follows := last[j]) is None:
+                    continue
+                token = text[j:k]
+                if found is None and token in vocabulary and follows[token]:
+                    found, n, begin = token, count[j] + 1, j
+                if whole < 0 and token in closing and follows[closing[token]]:
+                    whole = count[j] + 1
+                if found is not None and whole >= 0:
+                    break
+            last.append(found and self.followers(found))
+            count.append(n)
+            closed.append(whole)
+            begins.append(begin)
+        return closed.copy()
 
     def of_letters(self, word: str) -> list[int]:
         """Counts at each character of a lower-case word of Latin letters."""
@@ -175,10 +187,7 @@ class PrefixTokens:
         return np.repeat(counts[at], np.subtract(ends, joined)).tolist()
 
     def of_word(self, word: str) -> list[int]:
-        """Counts at each character of a word."""
-        if parts := latin_word(word):
-            counts = self.of_letters(parts[0])
-            return counts + [counts[-1] + n for n in self.of_symbols(parts[1])] if parts[1] else counts
+        """Counts at each character of a word that isn't just Latin letters and marks."""
         counts: list[int] = []
         start = before = 0
         for found in self.special.finditer(word):
@@ -187,33 +196,61 @@ class PrefixTokens:
             start, before = found.end(), counts[-1]
         return counts + ([before + n for n in self.of_plain(word[start:])] if start < len(word) else [])
 
-    def learn(self, words: list[str]) -> dict[str, np.ndarray]:
-        """Counts for new words, each with its last count once more for the space behind it.
+    def checked(self, text: str, counts: list[int], expected: int) -> bytes:
+        """The counts, with the last one once more for the space behind the text.
 
-        The library's own count of the whole word must agree; where it doesn't,
+        The library's own count of the whole text must agree; where it doesn't,
         the library counts every prefix.
         """
-        out = {}
-        for word, ids in zip(words, encode_words(self.tokenizer, words)):
-            counts = self.of_word(word)
-            if 4 * counts[-1] != len(ids) or min(counts) < 0:
-                counts = [self.encoded(word[:i]) for i in range(1, len(word) + 1)]
-            out[word] = np.array([*counts, counts[-1]], "<u4")
+        if counts[-1] != expected or min(counts) < 0:
+            counts = [self.encoded(text[:i]) for i in range(1, len(text) + 1)]
+        return pack(f"<{len(counts) + 1}I", *counts, counts[-1])
+
+    def learn(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Counts for new words, and for new parts of them."""
+        out, joined, others = {}, [], []
+        for word in words:
+            if parts := latin_word(word):
+                joined.append((*parts, word))
+            else:
+                others.append(word)
+        model = self.tokenizer.model
+
+        def part(text: str) -> bytes:
+            counts = self.known.get(text) or out.get(text)
+            if counts is None:
+                expected = len(model.tokenize(byte_level(text)))
+                counts = out[text] = self.checked(text, self.of_letters(text), expected)
+            return counts
+
+        for letters, marks, word in sorted(joined):  # neighbours share their beginnings
+            counts = part(letters)
+            if marks:
+                total = int.from_bytes(counts[-4:], "little")
+                behind = part(marks)
+                counts = counts[:-4] + pack(f"<{len(behind) // 4}I", *(total + n for n in unpack(f"<{len(behind) // 4}I", behind)))
+            out[word] = counts
+        for word, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            out[word] = self.checked(word, self.of_word(word), len(e.ids))
         return out
 
     def of_texts(self, texts: list[str]) -> list[np.ndarray]:
         """For each text, the counts after 1, 2, ... characters; the last is the text's token count."""
         if len(self.known) > REMEMBERED_PIECES // 2:
-            self.known = {"": np.zeros(1, "<u4")}
+            self.known = {"": NOTHING}
+            self.known_followers = {}
         split, out = [pieces(t) for t in texts], []
-        new = self.learn(list(set().union(*split).difference(self.known)))
+        new = self.learn(set().union(*split).difference(self.known))
+        self.known.update(new)
         for words in split:
-            parts = [self.known[w] if w in self.known else new[w] for w in words]
-            lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-            joined = np.concatenate(parts)
+            parts = list(map(self.known.__getitem__, words))
+            joined = np.frombuffer(b"".join(parts), "<u4")
+            lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
             totals = joined[np.cumsum(lengths) - 1]
             out.append((joined + np.repeat(np.cumsum(totals) - totals, lengths))[:-1].astype("<u4"))
-        self.known.update((w, c) for w, c in new.items() if len(w) <= REMEMBERED_CHARS)
+        for word in new:
+            if len(word) > REMEMBERED_CHARS:
+                del self.known[word]
         return out
 
 

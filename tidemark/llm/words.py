@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Iterable, Mapping
 from functools import lru_cache
 from struct import pack
+from types import MappingProxyType
 
 import numpy as np
 
@@ -51,7 +53,8 @@ def load_tokenizer(path: str):
     if ids("an a\n\tan.") != ids("an") + ids("a") + ids("an."):
         raise ValueError(f"{path}: this tokenizer keeps white space, so words can't be encoded apart")
     sample = ["Überall", "naïve,", "THE", "words."]
-    if encode_words(tokenizer, sample) != [np.array(ids(w), "<u4").tobytes() for w in sample]:
+    found = encode_words(tokenizer, sample)
+    if any(found[w] != np.array(ids(w), "<u4").tobytes() for w in sample):
         raise ValueError(f"{path}: this tokenizer doesn't lower-case words and split them from marks")
     return tokenizer
 
@@ -84,23 +87,29 @@ def byte_level(text: str) -> str:
     return text if text.isascii() else "".join(map(BYTES.__getitem__, text.encode()))
 
 
-def encode_words(tokenizer, words: list[str]) -> list[bytes]:
+def encode_words(tokenizer, words: Iterable[str], known: Mapping[str, bytes] = MappingProxyType({})) -> dict[str, bytes]:
     """Little-endian 32-bit ids of each word, as the tokenizer gives them.
 
-    Most words are Latin letters, whose normal form is plain; the tokenizer's
-    model takes those directly, which is a third of the work.
+    Most words are Latin letters, whose normal form is plain, and marks behind
+    them; the tokenizer's model takes those directly, which is a third of the
+    work.  Parts in `known` aren't encoded again; new ones are in the result too.
     """
-    model, out, others = tokenizer.model, [b""] * len(words), []
-    for i, word in enumerate(words):
-        if word and (parts := latin_word(word)):
-            ids = [t.id for t in model.tokenize(byte_level(parts[0]))]
-            if parts[1]:
-                ids += [t.id for t in model.tokenize(parts[1])]
-            out[i] = pack(f"<{len(ids)}I", *ids)
-        elif word:
-            others.append(i)
-    for i, e in zip(others, tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
-        out[i] = np.array(e.ids, "<u4").tobytes()
+    model, out, others = tokenizer.model, {}, []
+
+    def part(text: str) -> bytes:
+        ids = known.get(text) or out.get(text)
+        if ids is None:
+            found = [t.id for t in model.tokenize(byte_level(text))]
+            ids = out[text] = pack(f"<{len(found)}I", *found)
+        return ids
+
+    for word in words:
+        if parts := latin_word(word):
+            out[word] = part(parts[0]) + part(parts[1]) if parts[1] else part(parts[0])
+        else:
+            others.append(word)
+    for word, e in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+        out[word] = np.array(e.ids, "<u4").tobytes()
     return out
 
 
@@ -116,8 +125,8 @@ class WordEncoder:
             self.known = {"": b""}
         split = [pieces(t or "") for t in texts]
         ids = [list(map(self.known.get, words)) for words in split]
-        new = list({w for words, found in zip(split, ids) if None in found for w, x in zip(words, found) if x is None})
-        encoded = dict(zip(new, encode_words(self.tokenizer, new)))
+        new = {w for words, found in zip(split, ids) if None in found for w, x in zip(words, found) if x is None}
+        encoded = encode_words(self.tokenizer, new, self.known)
         out = [
             b"".join([encoded[w] if x is None else x for w, x in zip(words, found)] if None in found else found)
             for words, found in zip(split, ids)
