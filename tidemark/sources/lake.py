@@ -50,6 +50,19 @@ def write_raw_partitions(accepted: DataFrame, lake_root: str) -> None:
     )
 
 
+def rewrite_run_date(accepted: DataFrame, lake_root: str, run_date: _dt.date) -> None:
+    """Replace the whole folder of a run date by that date's accepted rows, which may be none."""
+    (
+        accepted.select(*RAW_NAMES, "request_symbol")
+        .repartition("request_symbol")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("compression", "snappy")
+        .partitionBy("request_symbol")
+        .parquet(f"{lake_root}/run_date={run_date}")
+    )
+
+
 def read_lake(spark: SparkSession, lake_root: str) -> DataFrame:
     """The whole lake with declared types (missing optional columns read as NULL)."""
     return spark.read.schema(LAKE_SCHEMA).parquet(lake_root)

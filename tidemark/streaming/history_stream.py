@@ -112,7 +112,27 @@ class LandedHistoryStream:
         marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(
             self.marks
         )
+        self._withdraw(accepted, marks, dates)
+
+    def _withdraw(self, accepted: DataFrame, marks: DataFrame, dates: DataFrame) -> None:
+        """Rewrite the touched run dates that still hold a symbol without accepted rows.
+
+        A dynamic overwrite replaces only partitions that have new rows, so a
+        symbol whose newer document failed would keep those of the older one.
+        The lake comes last: if the batch stops before, its replay finds the
+        same run dates again.
+        """
+        held = L.read_lake(self.spark, self.lake).join(dates, "run_date", "left_semi").select(*L.LAKE_PARTITIONS)
+        stale = held.distinct().join(accepted, L.LAKE_PARTITIONS, "left_anti").select("run_date").distinct()
+        for (day,) in stale.collect():  # at most the run dates of one micro-batch
+            rows = accepted.where(F.col("run_date") == F.lit(day))
+            rows.drop("run_date").write.mode("overwrite").parquet(f"{self.accepted}/run_date={day}")
+            marks.where(F.col("run_date") == F.lit(day)).drop("run_date").write.mode("overwrite").parquet(
+                f"{self.marks}/run_date={day}"
+            )
+            L.rewrite_run_date(rows, self.lake, day)
 
     def result(self) -> DataFrame:
         """Accepted rows of every run date processed so far."""
-        return self.spark.read.parquet(self.accepted).select(*L.RAW_NAMES, "run_date", "request_symbol")
+        accepted = self.spark.read.schema(L.LAKE_SCHEMA).parquet(self.accepted)
+        return accepted.select(*L.RAW_NAMES, "run_date", "request_symbol")
