@@ -71,6 +71,22 @@ def test_tool_calls_are_linked_and_ordered(spark):
     ref = lambda i: json.dumps({"n": {"$ref": i}})
     calls = [
         (1, "a", 1, "add", '{"n": 2.0}'), (1, "a", 5, "add", '{"n": 3}'), (1, "b", 2, "add", ref("c")), (1, "c", 3, "add", ref("a")),
+@pytest.mark.parametrize("least_recall", [0.95, 1.1])  # no recall reaches 1.1, so whole labels are compared
+def test_links_of_a_group_larger_than_a_cell(spark, monkeypatch, least_recall):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(900, 64))
+    x[:600] = x[0] + rng.normal(scale=0.12, size=(600, 64))
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", 64)
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 250, raising=False)
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>, label int")
+    rows = {r.vec_id: r for r in near_vectors.link_vectors(df, 0.98, least_recall).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert links[:600].min() > 64 and links[600:].max() == 0
+    assert [rows[i].n_links for i in range(900)] == links.tolist()
+    assert [rows[i].component_id for i in range(900)] == [0] * 600 + list(range(600, 900))
+
+
         (1, "d", 4, "add", '{"n": 1}'), (1, "x", 6, "add", ref("y")), (1, "y", 7, "add", ref("x")),
         (2, "a", 1, "add", '{"n": 10, "m": 1}'), (2, "b", 1, "sub", "{}"), (2, "c", 1, "add", '{"n": NaN}'), (2, None, 1, "add", '{"n": 1}'),
     ]

@@ -6,8 +6,11 @@ cells.  Each cell builds a graph in which a vertex keeps a neighbour only if no
 nearer neighbour leads there, and the lists that a vertex has from several
 cells are united.  Within a cell, the search then walks greedily from the
 medoid towards each vertex and, once there, keeps expanding everything within
-range.  Each pair found is checked in double precision.  An audit compares a
-sample of vertices with all vectors and reports the recall.
+range.  That finds the groups.  As a large group spreads over many cells, its
+links are then counted by comparing all its members in double precision, block
+by block.  An audit compares a sample of vertices with all vectors and reports
+how many links lie within the groups found; if cells that overlap more don't
+help, whole labels are compared.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from tidemark.llm.vectors import is_finite, matrix
 CELL_ROWS, CENTRES = 1024, 16
 #: Neighbours that a vertex keeps, candidates among which they are chosen, and how much shorter a detour must be.
 DEGREE, CANDIDATES, ALPHA = 16, 48, 1.2
+#: Members of a group that are compared at once, rows of a comparison held as a matrix, and members of small groups that share a task.
+BLOCK_ROWS, SLICE_ROWS, POOL_ROWS = 4096, 512, 1024
 #: Vertices whose links the audit counts by comparing them with every vector.
 AUDITED = 256
 
@@ -123,8 +128,20 @@ def walk(v: np.ndarray, graph: np.ndarray, queries: np.ndarray, similarity: floa
     return q[found], row[found]
 
 
-def near_pairs(vertices: DataFrame, similarity: float, reach: float) -> DataFrame:
-    """(a, b) with a < b for vertices (cell, id, v) of one starting cell whose cosine is at least `similarity`."""
+def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`root`, the first row that each row is connected to, once rows `a` and `b` are linked as well."""
+    while True:
+        least, new = np.minimum(root[a], root[b]), root.copy()
+        for linked in (a, b, root[a], root[b]):
+            np.minimum.at(new, linked, least)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
+def near_groups(vertices: DataFrame, similarity: float, reach: float) -> DataFrame:
+    """(id, component) for vertices (cell, id, v) that links found within cells connect to others of their starting cell."""
     cells = stored(divided(vertices, reach), "cells")
 
     def build(cell: pa.Table) -> pa.Table:
@@ -146,15 +163,54 @@ def near_pairs(vertices: DataFrame, similarity: float, reach: float) -> DataFram
                 at = at[ids[at] == x]  # neighbours from the vertex's other cells are searched there
                 graph[i, : len(at)] = at
         a, b = walk(v, graph, np.arange(len(ids)), similarity)
-        return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
+        root = joined(np.arange(len(ids)), a, b)
+        own = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.table({"a": ids[root[own]], "b": ids[own]})
+
+    return connected_components(cells.join(united, "id", "left").groupBy("cell").applyInArrow(search, "a bigint, b bigint"))
+
+
+def compared(members: DataFrame, similarity: float) -> DataFrame:
+    """(id, others, first): links of members (part, id, v, copies) to all others of their part.
+
+    A part of several blocks has a row for each pair of blocks that a member is
+    in.  `others` adds up the copies of the members linked there, and `first` is
+    one member that those links lead to, the same for all they connect.
+    """
+    pools = F.lit(members.count() // POOL_ROWS + 1)
+    blocks = members.groupBy("part").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).alias("blocks"))
+    dealt = members.join(blocks, "part").select(
+        "part", "id", "v", "copies",
+        F.when(F.col("blocks") > 1, F.col("part")).otherwise(F.pmod(F.xxhash64("part"), pools)).alias("pool"),
+        F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"),
+    )
+    dealt = dealt.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, part, v = rows["id"].to_numpy(), rows["part"].to_numpy(), matrix(rows["v"])
+        copies, block = rows["copies"].to_numpy().astype(np.float64), rows["block"].to_numpy()
+        i, j = rows["i"][0].as_py(), rows["j"][0].as_py()
+        left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        others, root = np.zeros(len(ids)), np.arange(len(ids))
+        for start in range(0, len(left), SLICE_ROWS):
+            own = left[start : start + SLICE_ROWS]
+            near = (v[own] @ v[right].T >= similarity) & (part[own, None] == part[right]) & (own[:, None] != right)
+            weight = near.astype(np.float64)
+            others[own] += weight @ copies[right]
+            if i != j:
+                others[right] += copies[own] @ weight
+            while (apart := near & (root[own, None] != root[right])).any():
+                some = np.flatnonzero(apart.any(1))
+                root = joined(root, own[some], right[apart[some].argmax(1)])
+        return pa.table({"id": ids, "others": others.astype(np.int64), "first": ids[root]})
 
-    return cells.join(united, "id", "left").groupBy("cell").applyInArrow(search, "a bigint, b bigint").distinct()
+    return dealt.groupBy("pool", "i", "j").applyInArrow(compare, "id bigint, others bigint, first bigint")
 
 
-def audited_recall(vertices: DataFrame, pairs: DataFrame, similarity: float) -> float:
-    """Share of the true links of a sample of vertices that `pairs` has; the sample has a fixed size."""
-    linked = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
-    some = vertices.join(linked, "id", "left_semi").orderBy(F.xxhash64("id")).limit(AUDITED // 2)
+def audited_recall(vertices: DataFrame, groups: DataFrame, similarity: float) -> float:
+    """Share of the true links of a sample of vertices that lie within one of `groups`; the sample has a fixed size."""
+    some = vertices.join(groups, "id", "left_semi").orderBy(F.xxhash64("id")).limit(AUDITED // 2)
     sample = some.union(vertices.orderBy(F.xxhash64("id")).limit(AUDITED // 2)).dropDuplicates(["id"]).collect()
     by_cell: dict[int, list] = {}
     for r in sample:
@@ -171,7 +227,8 @@ def audited_recall(vertices: DataFrame, pairs: DataFrame, similarity: float) ->
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[a != b]), pa.array(np.maximum(a, b)[a != b])], ["a", "b"])
 
     true = vertices.mapInArrow(count, "a bigint, b bigint").distinct()
-    found = true.join(pairs.withColumn("found", F.lit(1)), ["a", "b"], "left").agg(F.count("*"), F.count("found")).first()
+    ends = true.join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
+    found = ends.agg(F.count("*"), F.count(F.when(F.col("of_a") == F.col("of_b"), 1))).first()
     return found[1] / found[0] if found[0] else 1.0
 
 
@@ -183,7 +240,8 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.98, least_recall: flo
     that links lead to; kept marks that row.  Vectors that are null, empty,
     zero or hold a null or non-finite component, and rows without a label or
     vec_id, link with nothing, nor do vectors of another length than most.  If
-    the audit finds less than `least_recall`, cells overlap more and more.
+    the audit finds less than `least_recall`, cells overlap more and more, and at
+    last all vectors of a label are compared.
     """
     v = F.transform("embedding", lambda x: x.cast("double"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
@@ -197,16 +255,19 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.98, least_recall: flo
     equal = stored(unit.groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "equal-vectors")
     vertices = equal.select(F.xxhash64("label").alias("cell"), "id", "v")
 
-    reach = (2 - 2 * similarity) ** 0.5 / 2  # half the distance between two vectors that just link
+    reach = 2 * (2 - 2 * similarity) ** 0.5  # no cell that is nearest to a link partner is farther than this
     while True:
-        pairs = stored(near_pairs(vertices, similarity, reach), "near-pairs")
-        if reach > 2 or audited_recall(vertices, pairs, similarity) >= least_recall:
+        components = near_groups(vertices, similarity, reach)
+        enough = audited_recall(vertices, components, similarity) >= least_recall
+        if enough or reach > 2:
             break
         reach *= 3
+    parts = components.toDF("id", "part") if enough else vertices.select("id", F.col("cell").alias("part"))
+    links = stored(compared(equal.select("id", "v", "copies").join(parts, "id"), similarity), "links")
+    if not enough:
+        components = connected_components(links.select(F.col("id").alias("a"), F.col("first").alias("b")))
     copies = equal.select("id", "copies")
-    both = pairs.union(pairs.select("b", "a")).toDF("id", "other")
-    others = both.join(copies.toDF("other", "n"), "other").groupBy("id").agg(F.sum("n").alias("others"))
-    components = connected_components(pairs)
+    others = links.groupBy("id").agg(F.sum("others").alias("others"))
     of_vertex = (
         copies.join(others, "id", "left")
         .join(components, "id", "left")
