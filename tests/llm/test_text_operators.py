@@ -181,6 +181,25 @@ def test_languages_are_told_apart(spark):
 
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
+def test_values_beside_other_numbers_are_exchanged():
+    # All personal data here is made up for the test.
+    names = pseudonyms.Pseudonymizer(b"key")
+    phones = ["+1 (212) 555-0199", "+44 20 7946 0958", "+358 40 1234 567"]
+    cards = ["4539148803436467", "4539 1488 0343 6467", "3782 822463 10005"]
+    values = [*phones, *cards, "190.137.223.204", "10.1.2.3", "1984-02-29", "jo.doe@example.org"]
+    alone = {v: names.replace(v)[0] for v in values}
+    assert all(new != v for v, new in alone.items())
+    for a in values:
+        for b in values:
+            assert names.replace(f"x {a} {b} y") == (f"x {alone[a]} {alone[b]} y", 2)
+    for card in cards:
+        for number in ("12", "123", "7"):
+            assert names.replace(f"{card} {number}") == (f"{alone[card]} {number}", 1)
+            assert names.replace(f"{number} {card}") == (f"{number} {alone[card]}", 1)
+    assert names.replace(f"{phones[0]} 2024") == (f"{alone[phones[0]]} 2024", 1)
+    assert names.replace(f"{phones[1]} 2024") == (f"{alone[phones[1]]} 2024", 1)
+
+
     assert packing.pack_documents(empty, word_tokenizer()).count() == 0
     assert token_counts.count_prefix_tokens(empty, word_tokenizer()).count() == 0
     assert mixing.mix_sources(empty).count() == 0

@@ -5,13 +5,15 @@ a keyed Feistel network: a card number becomes another valid card number, a
 date another date.  The permutation depends on the key and the format alone,
 so equal values stay equal across all documents and two values never become
 one.  Numbers that fail their check (a card number's last digit, an address's
-range) are ordinary text and stay as they are.
+range) are ordinary text and stay as they are.  Where other numbers stand beside
+a value, its own format tells where it ends.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -32,6 +34,12 @@ PATTERNS = {
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|-\d|\.\d)",
 }
 VALUE = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+EACH = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+#: Card numbers as they are printed; the shorter of two layouts comes first, as a security code can follow.
+PRINTED = re.compile(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{4}){3}[ -]\d{3}")
+#: Where a run of digits can end, and digits after the country code where all numbers of a country have equally many.
+END = re.compile(r"\d(?!\w|[.-]\d)")
+NATIONAL = {"1": 10, "7": 10, "27": 9, "31": 9, "33": 9, "34": 9, "41": 9, "44": 10, "45": 8, "47": 8, "48": 9, "61": 9, "91": 10, "351": 9, "420": 9}
 CANDIDATE = re.compile(r"[0-9@]|(?i:token|secret|passw|key)")
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
@@ -119,25 +127,72 @@ class Pseudonymizer:
         new = self.spelled(digits[:-1], kind)
         return refill(new + str(check_digit(new)))
 
+    def checked(self, kind: str, value: str) -> str | None:
+        """The pseudonym of a value, computed once."""
+        if (kind, value) not in self.known:
+            if len(self.known) > 100_000:
+                self.known.clear()
+            self.known[kind, value] = self.pseudonym(kind, value)
+        return self.known[kind, value]
+
+    def next_value(self, text: str, start: int, end: int) -> int:
+        """Where the first value that is no loose row of digits begins between `start` and `end`, or `end`."""
+        for at in range(start, end):
+            if text[at - 1] == " ":
+                for kind in ("email", "address", "date", "social", "card"):
+                    found = EACH[kind].match(text, at)
+                    if found and any(self.checked(kind, text[at:e]) for e in self.ends(text, kind, at, found.end(), False)):
+                        return at
+        return end
+
+    def ends(self, text: str, kind: str, start: int, end: int, whole: bool = True) -> Iterator[int]:
+        """Where a value that begins at `start` may end, the likeliest first; `end` is that of the longest match.
+
+        Without `whole`, card numbers must have a printed layout.
+        """
+        if kind not in ("phone", "card"):
+            yield end
+            return
+        ends = [x.end() for x in END.finditer(text, start, end)][::-1]
+        if kind == "card":
+            yield from (e for e in reversed(ends) if PRINTED.fullmatch(text, start, e))
+            if whole and self.next_value(text, start + 1, end) == end:
+                yield end
+            return
+        if text[start] == "+":
+            for e in ends:
+                digits = re.sub(r"\D", "", text[start:e].replace("(0)", ""))
+                if any(digits.startswith(code) and len(digits) == len(code) + n for code, n in NATIONAL.items()):
+                    yield e
+            following = self.next_value(text, start + 1, end)
+            yield from (e for e in ends if e <= following)
+        yield from ends
+
     def replace(self, text: str) -> tuple[str, int]:
-        """The text with every value exchanged, and how many there were."""
+        """The text with every value exchanged, and how many there were.
+
+        Where a match fails its checks, other kinds are tried at the same place
+        and the search goes on from inside it.
+        """
         if not CANDIDATE.search(text):
             return text, 0
-        n = 0
-
-        def exchange(found: re.Match) -> str:
-            nonlocal n
-            kind = found.lastgroup if found.lastgroup != "value" else "credential"
-            value = found["value"] or found[0]
-            if (kind, value) not in self.known:
-                if len(self.known) > 100_000:
-                    self.known.clear()
-                self.known[kind, value] = self.pseudonym(kind, value)
-            new = self.known[kind, value]
-            n += new is not None
-            return found[0] if new is None else found[0][: len(found[0]) - len(value)] + new
-
-        return VALUE.sub(exchange, text), n
+        out, n, done, at, refused = [], 0, 0, 0, 0
+        while found := VALUE.search(text, at):
+            start = found.start()
+            at = start + 1
+            for kind, pattern in EACH.items():
+                if not (match := pattern.match(text, start)):
+                    continue
+                first = match.start("value") if kind == "credential" else start
+                ends = self.ends(text, kind, first, match.end(), start >= refused)
+                if kind == "card":
+                    refused = max(refused, match.end())  # any digits would pass if all parts of a long row were tried
+                new, end = next(((x, e) for e in ends if (x := self.checked(kind, text[first:e])) is not None), (None, 0))
+                if new is not None:
+                    out += [text[done:first], new]
+                    n, done, at = n + 1, end, end
+                    break
+        return "".join([*out, text[done:]]), n
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
