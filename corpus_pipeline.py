@@ -27,11 +27,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group with a similarity of 0.8 or more over runs of five words."""
-    groups = shingle_join.link_documents(docs, words=5, similarity=Fraction(4, 5))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.select(*COLUMNS).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null").select(*COLUMNS))
+    """One document of each group with a similarity of 0.8 or more over runs of five words.
+
+    Rows are told apart by a key of their doc_id and text, as a doc_id can be
+    missing or stand for several texts.
+    """
+    keyed = docs.select(*COLUMNS, F.xxhash64("doc_id", F.lit("|"), "text").alias("key"))
+    groups = shingle_join.link_documents(keyed.select(F.col("key").alias("doc_id"), "text"), words=5, similarity=Fraction(4, 5))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def exchange_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tests.conftest import data_root
 from tidemark.llm import language_id, mixing, packing, pseudonyms, shingle_join, token_counts, toxicity
 from tidemark.llm.queries import word_tokenizer
@@ -153,6 +154,14 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sorted(exchange.permuted(i, 1000, "x") for i in range(1000)) == list(range(1000))
 
 
+def test_near_copies_are_told_apart_by_text(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(30))
+    rows = [(1, text("a")), (1, text("b")), (2, text("a")), (None, text("c")), (None, text("c")), (3, None), (4, "")]
+    df = spark.createDataFrame([(*r, "en", "s", 0) for r in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.drop_near_copies(spark, df, "").collect()
+    assert sorted(r.text or "" for r in kept) == ["", "", text("a"), text("b"), text("c")]
+
+
 def test_toxic_words_are_learned_from_confirmed_documents(spark):
     rng = random.Random(1)
     text = lambda bad: " ".join([rng.choice(["sun", "moon", "tree", "river", "stone"]) for _ in range(30)] + ["vilewords"] * bad)
