@@ -44,6 +44,18 @@ def test_search_equals_comparing_all(vectors, monkeypatch):
         assert sorted(found[ids[i]]) == [(n + 1, ids[j], int(score[j])) for n, j in enumerate(best)]
 
 
+def test_search_finds_all_rows_of_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TREE_ROWS", 50)
+    x = np.random.default_rng(6).normal(size=(400, 8))
+    ids = [i if i % 10 == 0 else 1 for i in range(400)]  # most trees have 1 or 0 as their smallest id
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "vec_id bigint, embedding array<double>")
+    found = vector_search.search_vectors(df, F.col("vec_id") % 100 == 0, k=20).collect()
+    whole = np.floor(64 * x)
+    for q in range(0, 400, 100):
+        best = np.sort(np.delete(whole @ whole[q], q))[::-1][:20]
+        assert sorted((r.score for r in found if r.query_id == q), reverse=True) == best.tolist()
+
+
 def test_near_vectors_have_enough_recall(vectors, monkeypatch):
     df, x = vectors
     monkeypatch.setattr(near_vectors, "CELL_ROWS", 64)
@@ -59,18 +71,6 @@ def test_near_vectors_have_enough_recall(vectors, monkeypatch):
     assert near_vectors.link_vectors(df.limit(0)).count() == 0
 
 
-def test_components_of_a_long_path_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
-    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
-    assert {r.id: r.component for r in found} == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 120)}
-
-
-def test_tool_calls_are_linked_and_ordered(spark):
-    # Made-up calls: "b" needs the later "c", "x" and "y" need each other, "d" was never answered.
-    schemas = {"add": {"type": "object", "properties": {"n": {"type": "integer", "maximum": 9}}, "required": ["n"], "additionalProperties": False}}
-    ref = lambda i: json.dumps({"n": {"$ref": i}})
-    calls = [
-        (1, "a", 1, "add", '{"n": 2.0}'), (1, "a", 5, "add", '{"n": 3}'), (1, "b", 2, "add", ref("c")), (1, "c", 3, "add", ref("a")),
 @pytest.mark.parametrize("least_recall", [0.95, 1.1])  # no recall reaches 1.1, so whole labels are compared
 def test_links_of_a_group_larger_than_a_cell(spark, monkeypatch, least_recall):
     rng = np.random.default_rng(4)
@@ -87,6 +87,18 @@ def test_links_of_a_group_larger_than_a_cell(spark, monkeypatch, least_recall):
     assert [rows[i].component_id for i in range(900)] == [0] * 600 + list(range(600, 900))
 
 
+def test_components_of_a_long_path_and_a_star(spark):
+    edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
+    assert {r.id: r.component for r in found} == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 120)}
+
+
+def test_tool_calls_are_linked_and_ordered(spark):
+    # Made-up calls: "b" needs the later "c", "x" and "y" need each other, "d" was never answered.
+    schemas = {"add": {"type": "object", "properties": {"n": {"type": "integer", "maximum": 9}}, "required": ["n"], "additionalProperties": False}}
+    ref = lambda i: json.dumps({"n": {"$ref": i}})
+    calls = [
+        (1, "a", 1, "add", '{"n": 2.0}'), (1, "a", 5, "add", '{"n": 3}'), (1, "b", 2, "add", ref("c")), (1, "c", 3, "add", ref("a")),
         (1, "d", 4, "add", '{"n": 1}'), (1, "x", 6, "add", ref("y")), (1, "y", 7, "add", ref("x")),
         (2, "a", 1, "add", '{"n": 10, "m": 1}'), (2, "b", 1, "sub", "{}"), (2, "c", 1, "add", '{"n": NaN}'), (2, None, 1, "add", '{"n": 1}'),
     ]

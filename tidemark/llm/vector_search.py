@@ -16,6 +16,7 @@ with a block of other queries.
 from __future__ import annotations
 
 import heapq
+import itertools
 import pickle
 
 import numpy as np
@@ -147,14 +148,16 @@ def search_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: int
     placed = valid.mapInArrow(place, "vec_id bigint, v array<double>, is_query boolean, region bigint, far double")
 
     def build(batches):
-        held, n = [], 0
+        from pyspark import TaskContext
+
+        held, n, numbers = [], 0, itertools.count(TaskContext.get().partitionId() << 32)
 
         def tree():
             table = pa.Table.from_batches(held)
             built = MTree(table["vec_id"].to_numpy(), matrix(table["v"]), longest)
             queries = np.flatnonzero(table["is_query"].to_numpy(zero_copy_only=False))
             data = pickle.dumps((built, queries))
-            return pa.RecordBatch.from_arrays([pa.array([int(built.ids.min())]), pa.array([data], pa.binary())], ["tree", "data"])
+            return pa.RecordBatch.from_arrays([pa.array([next(numbers)]), pa.array([data], pa.binary())], ["tree", "data"])
 
         for batch in batches:
             while batch.num_rows:
