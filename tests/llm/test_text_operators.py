@@ -66,6 +66,25 @@ def test_packing_keeps_every_token_once(docs, tokenizer):
         assert end <= 256 and end & (end - 1) == 0
 
 
+def test_neighbours_are_the_best_by_all_tokens():
+    rng = np.random.default_rng(2)
+    ids = [np.minimum(rng.zipf(1.3, rng.integers(20, 300)), 999).astype("<u4") for _ in range(300)]
+    n = np.bincount(np.concatenate([np.unique(x) for x in ids]), minlength=1000)
+    idf = np.log1p((300 - n + 0.5) / (n + 0.5)).astype(np.float32)
+    shard = packing.Shard(ids, idf)
+    tf = np.array([np.bincount(x, minlength=1000) for x in ids])
+    length = tf.sum(1, keepdims=True)
+    weight = idf * tf * (packing.K1 + 1) / (tf + packing.K1 * (1 - packing.B + packing.B * length / length.mean()))
+    free = np.ones(300, bool)
+    for seed in range(0, 60, 3):
+        free[seed] = shard.free[seed] = False
+        score = np.where(free, weight[:, np.unique(ids[seed])].sum(1), 0)
+        best = np.sort(score)[::-1][: packing.AT_ONCE]
+        found = shard.neighbours(seed)
+        assert score[found] == pytest.approx(best[best > 0], rel=1e-4)
+        free[found[:10]] = shard.free[found[:10]] = False
+
+
 def test_prefix_counts_equal_encoding_each_prefix(spark, docs, tokenizer):
     counted = token_counts.count_prefix_tokens(docs.where("doc_id <> 205"), word_tokenizer())
     texts = {r[0]: r[1] or "" for r in made_up_documents()}
@@ -135,6 +154,14 @@ def test_shingle_join_equals_comparing_all_pairs(docs, words, similarity, small)
     assert len(linked) == len(made_up_documents())
 
 
+def test_near_copies_are_told_apart_by_text(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(30))
+    rows = [(1, text("a")), (1, text("b")), (2, text("a")), (None, text("c")), (None, text("c")), (3, None), (4, "")]
+    df = spark.createDataFrame([(*r, "en", "s", 0) for r in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.drop_near_copies(spark, df, "").collect()
+    assert sorted(r.text or "" for r in kept) == ["", "", text("a"), text("b"), text("c")]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # All personal data here is made up for the test.
     card, other = "4539 1488 0343 6467", "4539148803436467"
@@ -154,12 +181,23 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sorted(exchange.permuted(i, 1000, "x") for i in range(1000)) == list(range(1000))
 
 
-def test_near_copies_are_told_apart_by_text(spark):
-    text = lambda word: " ".join(f"{word}{i}" for i in range(30))
-    rows = [(1, text("a")), (1, text("b")), (2, text("a")), (None, text("c")), (None, text("c")), (3, None), (4, "")]
-    df = spark.createDataFrame([(*r, "en", "s", 0) for r in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
-    kept = corpus_pipeline.drop_near_copies(spark, df, "").collect()
-    assert sorted(r.text or "" for r in kept) == ["", "", text("a"), text("b"), text("c")]
+def test_values_beside_other_numbers_are_exchanged():
+    # All personal data here is made up for the test.
+    names = pseudonyms.Pseudonymizer(b"key")
+    phones = ["+1 (212) 555-0199", "+44 20 7946 0958", "+358 40 1234 567"]
+    cards = ["4539148803436467", "4539 1488 0343 6467", "3782 822463 10005"]
+    values = [*phones, *cards, "190.137.223.204", "10.1.2.3", "1984-02-29", "jo.doe@example.org"]
+    alone = {v: names.replace(v)[0] for v in values}
+    assert all(new != v for v, new in alone.items())
+    for a in values:
+        for b in values:
+            assert names.replace(f"x {a} {b} y") == (f"x {alone[a]} {alone[b]} y", 2)
+    for card in cards:
+        for number in ("12", "123", "7"):
+            assert names.replace(f"{card} {number}") == (f"{alone[card]} {number}", 1)
+            assert names.replace(f"{number} {card}") == (f"{number} {alone[card]}", 1)
+    assert names.replace(f"{phones[0]} 2024") == (f"{alone[phones[0]]} 2024", 1)
+    assert names.replace(f"{phones[1]} 2024") == (f"{alone[phones[1]]} 2024", 1)
 
 
 def test_toxic_words_are_learned_from_confirmed_documents(spark):
@@ -190,25 +228,6 @@ def test_languages_are_told_apart(spark):
 
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
-def test_values_beside_other_numbers_are_exchanged():
-    # All personal data here is made up for the test.
-    names = pseudonyms.Pseudonymizer(b"key")
-    phones = ["+1 (212) 555-0199", "+44 20 7946 0958", "+358 40 1234 567"]
-    cards = ["4539148803436467", "4539 1488 0343 6467", "3782 822463 10005"]
-    values = [*phones, *cards, "190.137.223.204", "10.1.2.3", "1984-02-29", "jo.doe@example.org"]
-    alone = {v: names.replace(v)[0] for v in values}
-    assert all(new != v for v, new in alone.items())
-    for a in values:
-        for b in values:
-            assert names.replace(f"x {a} {b} y") == (f"x {alone[a]} {alone[b]} y", 2)
-    for card in cards:
-        for number in ("12", "123", "7"):
-            assert names.replace(f"{card} {number}") == (f"{alone[card]} {number}", 1)
-            assert names.replace(f"{number} {card}") == (f"{number} {alone[card]}", 1)
-    assert names.replace(f"{phones[0]} 2024") == (f"{alone[phones[0]]} 2024", 1)
-    assert names.replace(f"{phones[1]} 2024") == (f"{alone[phones[1]]} 2024", 1)
-
-
     assert packing.pack_documents(empty, word_tokenizer()).count() == 0
     assert token_counts.count_prefix_tokens(empty, word_tokenizer()).count() == 0
     assert mixing.mix_sources(empty).count() == 0

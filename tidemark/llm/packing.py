@@ -21,8 +21,8 @@ from tidemark.llm.words import WordEncoder, load_tokenizer
 #: Tokens that one inverted index covers.  A task builds one index after the
 #: other, so its memory doesn't depend on how many rows its partition has.
 SHARD_TOKENS = 4_000_000
-#: Highest-scoring tokens of a seed that are looked up in the index.
-QUERY_TOKENS = 8
+#: Tokens in more than this share of a shard's documents have a weight for each document instead of a list.
+COMMON = 1 / 16
 #: Neighbours that one look-up returns; the next look-up returns the next ones.
 AT_ONCE = 32
 #: BM25's saturation of repeated tokens and its length correction.
@@ -81,7 +81,7 @@ class Shard:
             terms.append(t)
             counts.append(c)
             owners.append(np.full(len(t), i, np.int32))
-        self.of = list(zip(terms, counts))
+        self.of = terms
         term, tf, doc = np.concatenate(terms), np.concatenate(counts).astype(np.float32), np.concatenate(owners)
         length = np.array([len(x) for x in ids], np.float32)
         order = np.argsort(term, kind="stable")
@@ -89,21 +89,50 @@ class Shard:
         norm = K1 * (1 - B + B * length / length.mean())
         self.weight = (idf[term] * tf * (K1 + 1) / (tf + norm[doc])).astype(np.float32)[order]
         self.starts = np.searchsorted(term[order], np.arange(len(idf) + 1))
-        self.idf = idf
         self.free = np.ones(len(ids), bool)
+        self.at = np.arange(len(ids))  # the documents that are still in the index
+        common = np.flatnonzero(np.diff(self.starts) > COMMON * len(ids))
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(ids)), np.float32)
+        listed = np.ones(len(term), bool)
+        for row, t in zip(self.rows, common):
+            span = slice(self.starts[t], self.starts[t + 1])
+            row[self.doc[span]], listed[span] = self.weight[span], False
+        self.keep(listed)
+
+    def keep(self, listed: np.ndarray) -> None:
+        """Drop all other entries of the lists."""
+        self.starts = np.concatenate([[0], np.cumsum(listed)])[self.starts]
+        self.doc, self.weight = self.doc[listed], self.weight[listed]
+
+    def drop_used(self) -> None:
+        """Leave only unused documents in the index."""
+        free = self.free[self.at]
+        self.keep(free[self.doc])
+        self.doc = (np.cumsum(free) - 1)[self.doc]
+        self.rows, self.at = self.rows[:, free], self.at[free]
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """The best unused documents by BM25 score for the seed's most telling tokens; ties by position."""
-        terms, tf = self.of[seed]
-        best = terms[np.argsort(-self.idf[terms] * tf / (tf + K1), kind="stable")[:QUERY_TOKENS]]
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in best]
-        hit = np.concatenate([self.doc[s] for s in spans])
-        score = np.bincount(hit, np.concatenate([self.weight[s] for s in spans]), len(self.free))
-        score[~self.free] = 0
+        """The best unused documents by BM25 score for all distinct tokens of the seed; ties by position."""
+        free = self.free[self.at]
+        if free.sum() < 0.8 * len(free):
+            self.drop_used()
+            free = self.free[self.at]
+        terms = self.of[seed]
+        rows = self.row[terms]
+        asked = np.zeros(len(self.rows), np.float32)
+        asked[rows[rows >= 0]] = 1
+        spans = [slice(a, b) for a, b in zip(self.starts[terms], self.starts[terms + 1]) if a < b]
+        score = (asked @ self.rows).astype(np.float64)
+        if spans:
+            hit = np.concatenate([self.doc[s] for s in spans])
+            score += np.bincount(hit, np.concatenate([self.weight[s] for s in spans]), len(free))
+        score[~free] = 0
         found = np.flatnonzero(score)
         if len(found) > AT_ONCE:
             found = np.sort(found[np.argpartition(-score[found], AT_ONCE)[:AT_ONCE]])
-        return found[np.argsort(-score[found], kind="stable")]
+        return self.at[found[np.argsort(-score[found], kind="stable")]]
 
 
 class Packer:
