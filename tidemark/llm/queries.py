@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     language_id,
+    license_scan,
     mixing,
     near_vectors,
     packing,
@@ -95,3 +96,23 @@ def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     key = spark.conf.get("spark.tidemark.pseudonymKey", "tidemark")
     return pseudonyms.pseudonymize(docs.select("doc_id", "text"), key)
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """The licence statements of each document, with the places of three general phrases counted apart."""
+    scanned = license_scan.scan_licenses(read_table(spark, root, "documents").select("doc_id", "text"))
+    phrases = F.filter("detections", lambda d: d["kind"] == "phrase")
+    standing = F.filter("detections", lambda d: (d["kind"] == "phrase") | ~d["suppressed"])
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda d: d["label"]))), ",")
+    starts = F.transform(phrases, lambda d: d["start"])
+    sure = F.transform(F.filter("detections", lambda d: ~d["suppressed"]), lambda d: d["confidence"])
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(standing).alias("labels"),
+        F.coalesce(F.array_max(sure), F.lit(0.0)).alias("score"),
+    )
