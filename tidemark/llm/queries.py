@@ -16,9 +16,11 @@ from tidemark.llm import (
     packing,
     pseudonyms,
     shingle_join,
+    token_alignment,
     token_counts,
     toxicity,
     vector_search,
+    whitening,
 )
 from tidemark.llm.tables import read_table
 
@@ -29,6 +31,14 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def piece_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents in windows of 2048 tokens, one row per piece, with a checksum of its ids."""
     packed = packing.pack_documents(read_table(spark, root, "documents"), word_tokenizer(), WINDOW)
@@ -116,3 +126,14 @@ def license_statements(spark: SparkSession, root: str) -> DataFrame:
         labels(standing).alias("labels"),
         F.coalesce(F.array_max(sure), F.lit(0.0)).alias("score"),
     )
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer correspond in each document."""
+    aligned = token_alignment.align_tokens(read_table(spark, root, "documents"), byte_tokenizer(), piece_tokenizer())
+    return aligned.drop("links")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors along their 16 directions of largest variance, each scaled to variance 1."""
+    return whitening.whiten_vectors(read_table(spark, root, "embeddings"), components=16)

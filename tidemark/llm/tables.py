@@ -14,7 +14,7 @@ from tidemark.sources.tables import read_table
 __all__ = ["map_batches", "read_table", "slices", "stored"]
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write `df` to the cluster's shared folder and read it back.
 
     This cuts the lineage: a lost executor costs the tasks it was running, not
@@ -23,7 +23,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = f"{new_workspace(spark, label)}/data"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
