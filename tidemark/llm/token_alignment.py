@@ -31,7 +31,7 @@ from tidemark.llm.words import BYTES
 #: A space between two characters that are certainly no white space for either tokenizer.
 BEFORE_WORD = re.compile(r"(?<=[\w!-/:-@\[-`{-~]) (?=[\w!-/:-@\[-`{-~])")
 #: Distinct words that a task remembers, and the longest that it does.
-REMEMBERED, REMEMBERED_CHARS = 500_000, 48
+REMEMBERED, REMEMBERED_CHARS = 150_000, 48
 #: Pairs of tokens whose counts every task gets, and distinct pairs that a task counts before it passes them on.
 FREQUENT, COUNTED = 1 << 19, 1 << 20
 
