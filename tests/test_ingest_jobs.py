@@ -97,6 +97,23 @@ def test_symbol_mismatch_and_losing_duplicates(spark, sources):
     assert (v.reason, v.bad_records, v.rows_kept) == ("symbol_mismatch", 1, 3)
 
 
+def test_an_undated_record_fails_its_document(spark):
+    body = json.dumps({"data": [rec("B", 28, "1"), {**rec("B", 27, "2"), "CH_TIMESTAMP": "soon"}]})
+    hp = spark.createDataFrame([(20, D, "B", body)], "payload_id bigint, run_date date, request_symbol string, body string")
+    verdict = lambda **how: I.evaluate_payloads(hp, F.lit("r"), F.lit(LANDED), **how).verdicts.first()
+    assert (verdict().reason, verdict().bad_records, verdict().rows_kept) == ("missing_required", 1, 2)
+    assert (verdict(keep_undated=False).outcome, verdict(keep_undated=False).rows_kept) == ("written", 1)
+
+
+def test_no_body_is_shuffled(spark, sources):
+    plan = I.plan_ingest(sources, one_run(spark))
+    for df in (plan.accepted, plan.summary, plan.quarantined):
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        below = lambda i: next((x for x in lines[i + 1 :] if "body" in x or "Scan" in x), "")
+        assert not [x for i, x in enumerate(lines) if "Exchange hashpartitioning" in x and "body" in x]
+        assert any("body" in below(i) for i in range(len(lines)))
+
+
 def test_refresh_writes_lake_ledger_fact_and_is_repeatable(spark, sources, tmp_path):
     raw = spark.createDataFrame(
         [("B", "EQ", dt.date(2024, 2, 26), None, None, None, None, None, 10.0, None, None, None, None, None, None, None, None,

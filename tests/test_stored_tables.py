@@ -8,7 +8,9 @@ import pytest
 
 from tidemark.operators.ingest import feed_key_drift
 from tidemark.plans import jobs as J
-from tidemark.sources.payloads import parsed_body
+from pyspark.sql import functions as F
+
+from tidemark.sources import payloads as P
 from tidemark.sources.tables import read_stored
 
 
@@ -39,11 +41,28 @@ def test_a_damaged_snapshot_stops_the_job_and_stays(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "body,valid",
-    [('{"data":[{}]}', True), (' {"data":[]} ', True), ('{"data":[]} junk', False), ('{"data":[]}{}', False), ('{"data":[', False), ("", False), (None, False)],
+    [
+        ('{"data":[{}]}', True), (' {"data":[]} ', True), ("[]", True), ("5", True), ("null", True), ('{"data":[{"a":1,"a":2}]}', True),
+        ('{"data":[]} junk', False), ('{"data":[{"a":1}]}] junk', False), ('{"data":[]}{}', False), ('{"data":[]},{}', False),
+        ('{"data":[', False), ('{"data":[{"a":01}]}', False), ("", False), (None, False),
+    ],
 )
 def test_a_body_is_one_json_document(spark, body, valid):
-    df = spark.createDataFrame([(body,)], "body string").select(parsed_body().isNotNull())
-    assert df.first()[0] is valid
+    df = spark.createDataFrame([(body,)], "body string")
+    for text in (F.col("body"), P.quoted_numbers(F.col("body"))):
+        assert df.select(P.read_document(P.HISTORY_RECORD_TYPE, text)["valid"]).first()[0] is valid
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up values: numbers as text, as bare literals, and inside a longer text.
+    body = r'{"n": -0.50, "data": [{"CH_CLOSING_PRICE": 1.50, "VWAP": 100.0, "symbol": "a \" 1.50, \\", "series": 1e3}, {"VWAP": -1E+2}, 7]}'
+    df = spark.createDataFrame([(1, body), (2, body.replace(", 7]", "]"))], "payload_id bigint, body string")
+    rows = P.history_records(df).orderBy("position").collect()
+    assert [(r.payload_id, r.CH_CLOSING_PRICE, r.VWAP, r.symbol, r.series) for r in rows] == [
+        (2, "1.50", "100.0", 'a " 1.50, \\', "1e3"), (2, None, "-1E+2", None, None),
+    ]
+    lengths = df.select(P.read_document(P.HISTORY_RECORD_TYPE)["length"]).collect()
+    assert [r[0] for r in lengths] == [3, 2]
 
 
 def test_records_without_keys_lack_every_mapped_key(spark):

@@ -1,5 +1,6 @@
 """Column expressions: parsing, normalisation, keys and measures."""
 
+from tidemark.functions.binding import let
 from tidemark.functions.keys import (
     normalize_series,
     normalize_symbol,
@@ -27,6 +28,7 @@ __all__ = [
     "intraday_range",
     "lenient_double",
     "lenient_long",
+    "let",
     "lineage_columns",
     "normalize_series",
     "normalize_symbol",

@@ -14,8 +14,8 @@ backfill range) are planned together as one Spark plan:
 5. entries are resolved in order: a symbol done in the ledger, or already
    written by an earlier entry of the same run date, is skipped.
 
-History documents are shuffled once, by payload_id, and every per-document
-window and aggregate after that reuses this partitioning.
+A document is judged within its own row, by functions over the array of its
+records, so bodies are never shuffled; only verdicts and accepted rows are.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from tidemark.functions import (
     first_non_empty,
     lenient_double,
     lenient_long,
+    let,
     normalize_symbol,
     parse_feed_date,
 )
@@ -44,6 +45,7 @@ from tidemark.schemas import (
 )
 from tidemark.sources import payloads as P
 from tidemark.sources.ledger import ledger_state
+from tidemark.sources.tables import if_small
 
 LOOKBACK_DAYS = 365
 WINDOW_TEXT_FORMAT = "dd-MM-yyyy"
@@ -154,12 +156,45 @@ class EvaluatedPayloads:
     verdicts: DataFrame
 
 
-def evaluate_payloads(payloads: DataFrame, run_id: Column, ingested_at: Column, materialize=None) -> EvaluatedPayloads:
+def kept_records(data: Column, run_date: Column, keep_undated: bool) -> Column:
+    """The records of a document that count: dated within the lookback, the first per (symbol as written, date).
+
+    Each comes as struct<symbol, date, position, has_close, record>.  Sorting
+    puts the first record of a key in front of its repetitions.
+    """
+
+    def keyed(record: Column, position: Column) -> Column:
+        text = {name: first_non_empty(record[keys[0]], record[keys[1]]) for name, keys in FEED_TEXT_KEYS.items()}
+        return F.struct(
+            text["symbol"].alias("symbol"),
+            parse_feed_date(text["date"]).alias("date"),
+            position.alias("position"),
+            lenient_double(record[FEED_DOUBLE_KEYS["close"]]).isNotNull().alias("has_close"),
+            record.alias("record"),
+        )
+
+    in_window = lambda r: F.coalesce(in_lookback(r["date"], run_date), F.lit(keep_undated))
+
+    def first_of_key(ordered: Column) -> Column:
+        def is_first(r: Column, i: Column) -> Column:
+            before = ordered[F.greatest(i - 1, F.lit(0))]
+            return (i == 0) | ~(r["symbol"].eqNullSafe(before["symbol"]) & r["date"].eqNullSafe(before["date"]))
+
+        return F.filter(ordered, is_first)
+
+    return let(F.sort_array(F.filter(F.transform(data, keyed), in_window)), first_of_key)
+
+
+def evaluate_payloads(
+    payloads: DataFrame, run_id: Column, ingested_at: Column, materialize=None, keep_undated: bool = True
+) -> EvaluatedPayloads:
     """Parse, map, window, deduplicate and judge history documents.
 
     `payloads` has payload_id, run_date, request_symbol and body, plus any
     columns to carry (they appear on both outputs).  Each document is judged
-    against its own run_date.
+    within its own row, against its own run_date, so no body is ever shuffled.
+    A record without a readable date fails its document, as no one can tell
+    whether it belongs to the run; without `keep_undated` it is ignored.
 
     records: one row per kept record (lookback applied, first per symbol and
     date), 19 raw columns plus the carried columns and the document's verdict.
@@ -167,65 +202,44 @@ def evaluate_payloads(payloads: DataFrame, run_id: Column, ingested_at: Column,
     rows_kept, reason, bad_records and outcome ('failed', 'empty', 'written').
     """
     carried = [c for c in payloads.columns if c != "body" and c not in RAW_NAMES]
-    docs = payloads.repartition("payload_id").select(
-        *carried, run_id.alias("_run_id"), ingested_at.alias("_ingested_at"), P.parsed_body().alias("_v")
+    read = P.read_document(P.HISTORY_RECORD_TYPE, P.quoted_numbers(F.col("body")))
+    docs = payloads.select(*carried, run_id.alias("_run_id"), ingested_at.alias("_ingested_at"), read.alias("_doc"))
+    docs = docs.select(
+        *carried, "_run_id", "_ingested_at",
+        (~F.col("_doc.valid")).alias("invalid"),
+        F.col("_doc.length").alias("rows_read"),
+        F.coalesce(kept_records(F.col("_doc.data"), F.col("run_date"), keep_undated), F.array()).alias("_kept"),
     )
-    # Document-level facts are taken once per document, before the explode.
+    lacks = lambda r: r["symbol"].isNull() | r["date"].isNull() | ~r["has_close"]
+    mismatch = lambda r: r["symbol"].isNotNull() & (normalize_symbol(r["symbol"]) != F.col("request_symbol"))
     docs = docs.select(
         "*",
-        F.col("_v").isNull().alias("invalid"),
-        P.data_length(F.col("_v")).alias("rows_read"),
-        P.data_array(F.col("_v"), P.HISTORY_RECORD_TYPE).alias("_records"),
+        F.size("_kept").cast("bigint").alias("rows_kept"),
+        F.size(F.filter("_kept", lacks)).cast("bigint").alias("_n_missing"),
+        F.size(F.filter("_kept", mismatch)).cast("bigint").alias("_n_mismatch"),
     )
-    exploded = docs.select(
-        *carried, "_run_id", "_ingested_at", "invalid", "rows_read",
-        F.posexplode_outer("_records").alias("position", "_r"),
-    ).select(
-        *carried, "_run_id", "_ingested_at", "invalid", "rows_read",
-        F.col("position").cast("int").alias("position"),
-        *[F.col(f"_r.`{k}`").alias(k) for k in P.FEED_KEYS],
-    )
-    mapped = map_raw_records(exploded, F.col("_run_id"), F.col("_ingested_at")).drop("_run_id", "_ingested_at")
-    per_doc = Window.partitionBy("payload_id")
-    in_window = F.col("position").isNotNull() & F.coalesce(in_lookback("date", "run_date"), F.lit(False))
-    first = Window.partitionBy("payload_id", "_in_window", "symbol", "date").orderBy("position")
-    kept_flag = F.col("_in_window") & (F.row_number().over(first) == 1)
-    lacks = F.col("symbol").isNull() | F.col("date").isNull() | F.col("close").isNull()
-    mismatch = F.col("symbol").isNotNull() & (normalize_symbol("symbol") != F.col("request_symbol"))
-    judged = (
-        mapped.withColumn("_in_window", in_window)
-        .withColumn("_kept", kept_flag)
-        .withColumn("rows_kept", F.count_if("_kept").over(per_doc))
-        .withColumn("_n_missing", F.count_if(F.col("_kept") & lacks).over(per_doc))
-        .withColumn("_n_mismatch", F.count_if(F.col("_kept") & mismatch).over(per_doc))
-        .withColumn(
-            "reason",
-            F.when(F.col("invalid"), F.lit(REASON_INVALID_JSON))
-            .when(F.col("_n_missing") > 0, F.lit(REASON_MISSING_REQUIRED))
-            .when(F.col("_n_mismatch") > 0, F.lit(REASON_SYMBOL_MISMATCH)),
-        )
-        .withColumn(
-            "bad_records",
-            F.when(F.col("invalid"), F.lit(0))
-            .when(F.col("_n_missing") > 0, F.col("_n_missing"))
-            .when(F.col("_n_mismatch") > 0, F.col("_n_mismatch")),
-        )
-        .withColumn(
-            "outcome",
-            F.when(F.col("reason").isNotNull(), F.lit("failed"))
-            .when(F.col("rows_kept") == 0, F.lit("empty"))
-            .otherwise(F.lit("written")),
-        )
+    rules = [  # the first that applies
+        (F.col("invalid"), REASON_INVALID_JSON, F.lit(0)),
+        (F.col("_n_missing") > 0, REASON_MISSING_REQUIRED, F.col("_n_missing")),
+        (F.col("_n_mismatch") > 0, REASON_SYMBOL_MISMATCH, F.col("_n_mismatch")),
+    ]
+    judged = docs.select(
+        *carried, "_run_id", "_ingested_at", "_kept", "invalid", "rows_read", "rows_kept",
+        F.coalesce(*[F.when(applies, F.lit(reason)) for applies, reason, _ in rules]).alias("reason"),
+        F.coalesce(*[F.when(applies, n) for applies, _, n in rules]).cast("bigint").alias("bad_records"),
+    ).withColumn(
+        "outcome",
+        F.when(F.col("reason").isNotNull(), F.lit("failed")).when(F.col("rows_kept") == 0, F.lit("empty")).otherwise(F.lit("written")),
     )
     if materialize is not None:
         judged = materialize(judged)
-    verdict_cols = ["invalid", "rows_read", "rows_kept", "reason", "bad_records", "outcome"]
-    verdicts = judged.groupBy(*carried).agg(
-        *[F.first(c).alias(c) for c in verdict_cols]
-    ).select(*carried, F.col("invalid"), F.col("rows_read").cast("bigint"), F.col("rows_kept").cast("bigint"),
-             "reason", F.col("bad_records").cast("bigint"), "outcome")
-    records = judged.where(F.col("_kept")).select(*carried, "position", *RAW_NAMES, "reason", "outcome")
-    return EvaluatedPayloads(records=records, verdicts=verdicts)
+    verdicts = judged.select(*carried, "invalid", "rows_read", "rows_kept", "reason", "bad_records", "outcome")
+    exploded = judged.select(*carried, "_run_id", "_ingested_at", "reason", "outcome", F.explode("_kept").alias("_r")).select(
+        *carried, "_run_id", "_ingested_at", "reason", "outcome", "_r.position",
+        *[F.col(f"_r.record.`{k}`").alias(k) for k in FEED_KEYS],
+    )
+    records = map_raw_records(exploded, F.col("_run_id"), F.col("_ingested_at"))
+    return EvaluatedPayloads(records.select(*carried, "position", *RAW_NAMES, "reason", "outcome"), verdicts)
 
 
 # -- run level --------------------------------------------------------------------
@@ -283,23 +297,22 @@ def plan_ingest(
             "left",
         )
     )
-    needed = entries.where(~F.col("ledger_done") & F.col("payload_id").isNotNull()).select("payload_id").distinct()
-    docs = (
-        sources.history_payloads.join(needed, "payload_id", "left_semi")
-        .join(runs.select("run_date", "index_name", "run_id", "ingested_at"), ["run_date", "index_name"])
-        .select("payload_id", "run_date", "index_name", "request_symbol", "run_id", "ingested_at", "body")
+    # All documents of the runs are judged; which of them count is decided on their short verdicts.
+    stamps = if_small(runs.select("run_date", "index_name", "run_id", "ingested_at"))
+    docs = sources.history_payloads.join(stamps, ["run_date", "index_name"]).select(
+        "payload_id", "run_date", "index_name", "request_symbol", "run_id", "ingested_at", "body"
     )
     if evaluate:
         ev = evaluate_payloads(docs, F.col("run_id"), F.col("ingested_at"), materialize)
         verdicts = ev.verdicts.select("payload_id", "rows_read", "rows_kept", "outcome", "reason")
     else:
         ev = None
-        verdicts = docs.select(
+        verdicts = docs.select("payload_id", P.read_document("string").alias("_doc")).select(
             "payload_id",
-            P.data_length(P.parsed_body()).cast("bigint").alias("rows_read"),
+            F.col("_doc.length").alias("rows_read"),
             F.lit(0).cast("bigint").alias("rows_kept"),
-            F.when(P.parsed_body().isNull(), F.lit("failed")).otherwise(F.lit("read")).alias("outcome"),
-            F.when(P.parsed_body().isNull(), F.lit(REASON_INVALID_JSON)).alias("reason"),
+            F.when(F.col("_doc.valid"), F.lit("read")).otherwise(F.lit("failed")).alias("outcome"),
+            F.when(~F.col("_doc.valid"), F.lit(REASON_INVALID_JSON)).alias("reason"),
         )
     resolved = keep(_resolve_entries(entries.join(verdicts, "payload_id", "left"), across_indexes))
     summary = summarize_runs(runs, resolved)
@@ -308,12 +321,13 @@ def plan_ingest(
         return IngestPlan(resolved, empty, empty, summary)
     written = resolved.where(F.col("outcome") == "written").select("payload_id").distinct()
     accepted = ev.records.join(written, "payload_id", "left_semi").select(*RAW_NAMES, "run_date", "request_symbol")
-    quarantined = ev.records.where(F.col("outcome") == "failed").select(
+    failed = resolved.where(F.col("outcome") == "failed").select("payload_id").distinct()
+    quarantined = ev.records.join(failed, "payload_id", "left_semi").select(
         "payload_id", "run_date", "index_name", "request_symbol", "position", *RAW_NAMES, "reason"
     )
     # A document that isn't JSON has no records; it is quarantined as one row without them.
     types = {f.name: f.dataType for f in quarantined.schema.fields}
-    unreadable = ev.verdicts.where(F.col("invalid")).select(
+    unreadable = ev.verdicts.where(F.col("invalid")).join(failed, "payload_id", "left_semi").select(
         *[F.col(c) if c in ("payload_id", "run_date", "index_name", "request_symbol", "reason") else F.lit(None).cast(t).alias(c)
           for c, t in types.items()]
     )
@@ -363,21 +377,6 @@ def summarize_runs(runs: DataFrame, resolved: DataFrame) -> DataFrame:
     ).select(*RUN_SUMMARY_COLUMNS)
 
 
-def runs_of_day(index_payloads: DataFrame, run_date: Column, run_id_prefix: str, base_time: Column) -> DataFrame:
-    """The runs of one or more run dates: every index with a document, in ascending name.
-
-    Each run gets its own id and an ingestion time one minute after the
-    previous run of the day, starting one minute after `base_time`.
-    """
-    pairs = index_payloads.where(run_date).select("run_date", "index_name").distinct()
-    order = F.dense_rank().over(Window.partitionBy("run_date").orderBy("index_name"))
-    return pairs.withColumn("run_order", order).select(
-        "run_date", "index_name", "run_order",
-        F.concat_ws(":", F.lit(run_id_prefix), F.col("run_date").cast("string"), F.col("index_name")).alias("run_id"),
-        (base_time + F.make_dt_interval(F.lit(0), F.lit(0), F.col("run_order"))).alias("ingested_at"),
-    )
-
-
 def outcome_per_symbol(entries: DataFrame) -> DataFrame:
     """One row per distinct constituent symbol: the outcome of its first entry.
 

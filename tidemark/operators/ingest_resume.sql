@@ -98,7 +98,7 @@ mapped AS (
 ),
 kept AS (
   SELECT * FROM mapped
-  WHERE date BETWEEN run_date - INTERVAL 365 DAY AND run_date
+  WHERE (date IS NULL OR date BETWEEN run_date - INTERVAL 365 DAY AND run_date)
   QUALIFY row_number() OVER (PARTITION BY payload_id, symbol, date ORDER BY position) = 1
 ),
 flags AS (

@@ -248,7 +248,7 @@ def enforce_raw_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_failed_symbols(spark: SparkSession, root: str) -> DataFrame:
     hp = read_table(spark, root, "history_payloads").select("payload_id", "run_date", "request_symbol", "body")
-    ev = I.evaluate_payloads(hp, F.lit(INGEST_RUN_ID), F.lit(INGESTED_AT))
+    ev = I.evaluate_payloads(hp, F.lit(INGEST_RUN_ID), F.lit(INGESTED_AT), keep_undated=False)
     return ev.verdicts.where(F.col("outcome") == "failed").select(
         "payload_id", "run_date", "request_symbol", "reason", "bad_records"
     )

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_ROOT = Path(__file__).resolve().parent
+_FOLDERS = [Path(__file__).resolve().parent / name for name in ("operators", "plans", "sources")]
 
 
 def reference_sql_files() -> dict[str, Path]:
-    return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
+    return {p.stem: p for folder in _FOLDERS for p in sorted(folder.glob("*.sql"))}
 
 
 def reference_sql(name: str) -> str:

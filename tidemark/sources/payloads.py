@@ -1,9 +1,9 @@
 """Landed JSON documents: index constituent lists and price-history responses.
 
-Bodies are parsed once into Spark's VARIANT type.  A body that does not
-parse gives NULL (and is reported as invalid where that matters), numbers
-keep their exact decimal text, and a missing or empty `data` array simply
-yields no rows.
+A body is read once, straight into the fields that are needed.  A body that is
+not one whole JSON document is invalid (and reported as such where that
+matters), numbers keep the text they were written with, and a missing or empty
+`data` array simply yields no rows.
 """
 
 from __future__ import annotations
@@ -11,46 +11,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import let
 from tidemark.schemas import FEED_KEYS
 
 # Element type for a history record: every listed feed key read as text.
+INDEX_ENTRY_TYPE = "struct<priority: string, symbol: string>"
 HISTORY_RECORD_TYPE = "struct<" + ", ".join(f"`{k}`: string" for k in FEED_KEYS) + ">"
 
 
-def parsed_body(body: Column | str = "body") -> Column:
-    """The body as VARIANT, or NULL when it is not one valid JSON document.
+# What is put behind a body to tell where it ends: a reader ignores text that
+# follows a document, so this is only found if nothing else follows.
+END_KEY = "end of body"
+# A string, or a number outside of strings.
+STRING_OR_NUMBER = (
+    r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'
+    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+(?![-+.0-9eE]))"
+)
+
+
+def quoted_numbers(body: Column) -> Column:
+    """The JSON text with every number as a string, so that 1.50 stays 1.50."""
+    # Control characters can't occur in JSON, so they serve as marks.
+    marked = F.regexp_replace(body, STRING_OR_NUMBER, "$1\u0001$2\u0002")
+    return F.translate(F.replace(marked, F.lit("\u0001\u0002"), F.lit("")), "\u0001\u0002", '""')
 
-    The parser ignores what follows a document, so the body is read as the
-    only element of an array; trailing text then breaks the array.
-    """
-    body = F.col(body) if isinstance(body, str) else body
-    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(alone) == 1, alone[0])
 
+def read_document(element_type: str, body: Column | str = "body") -> Column:
+    """A body as struct<valid, length, data>.
 
-def data_array(variant: Column, element_type: str) -> Column:
-    """The document's `data` array cast to `element_type`; NULL when absent or not an array."""
-    return F.try_variant_get(variant, "$.data", f"array<{element_type}>")
+    `data` holds the elements of the document's array of that name as
+    `element_type`; it is NULL if there is none or an element is of another
+    kind.  `length` counts the elements in any case.  Of repeated keys in one
+    object the last counts.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    closed = F.concat(F.lit("["), body, F.lit(f',{{"{END_KEY}":""}}]'))
+    strict = {"allowSingleQuotes": "false"}
+    parsed = F.from_json(closed, f"array<struct<data: array<{element_type}>, `{END_KEY}`: string>>", strict)
 
+    def judged(parts: Column) -> Column:
+        whole = F.coalesce((F.size(parts) == 2) & parts[1][END_KEY].isNotNull(), F.lit(False))
+        data = F.when(whole, parts[0]["data"])
+        # Documents that aren't objects, and elements that aren't, are rare; they take a second look.
+        other = F.try_variant_get(F.try_parse_json(closed), "$", "array<variant>")
+        any_kind = F.from_json(body, "struct<data: array<string>>", strict)["data"]
+        return F.struct(
+            F.when(whole, True).otherwise(F.coalesce(F.size(other) == 2, F.lit(False))).alias("valid"),
+            F.when(~whole, 0).when(data.isNotNull(), F.size(data)).otherwise(F.coalesce(F.size(any_kind), F.lit(0))).cast("bigint").alias("length"),
+            data.alias("data"),
+        )
 
-def data_length(variant: Column) -> Column:
-    """Number of elements of `data` (0 when the body is invalid or has no array)."""
-    return F.coalesce(F.size(data_array(variant, "variant")), F.lit(0))
+    return let(parsed, judged)
 
 
 # -- index documents -----------------------------------------------------------
 
 def index_entries(index_payloads: DataFrame) -> DataFrame:
     """Every element of every index document's `data`, with its 0-based position."""
-    docs = index_payloads.select("doc_id", "index_name", "run_date", "landed_at", parsed_body().alias("_v"))
-    return docs.select(
-        "doc_id", "index_name", "run_date", "landed_at",
-        F.posexplode(data_array(F.col("_v"), "variant")).alias("position", "_e"),
-    ).select(
-        "doc_id", "index_name", "run_date", "landed_at", "position",
-        F.try_variant_get("_e", "$.priority", "bigint").alias("priority"),
-        F.try_variant_get("_e", "$.symbol", "string").alias("symbol"),
-    )
+    carried = ["doc_id", "index_name", "run_date", "landed_at"]
+    return index_payloads.select(
+        *carried, F.posexplode(read_document(INDEX_ENTRY_TYPE)["data"]).alias("position", "_e")
+    ).select(*carried, "position", F.col("_e.priority").try_cast("bigint").alias("priority"), "_e.symbol")
 
 
 def index_constituents(index_payloads: DataFrame) -> DataFrame:
@@ -97,11 +118,8 @@ def history_records(history_payloads: DataFrame) -> DataFrame:
     columns given are carried along (at least payload_id and request_symbol).
     """
     carried = [c for c in history_payloads.columns if c != "body"]
-    docs = history_payloads.select(*carried, parsed_body().alias("_v"))
-    exploded = docs.select(
-        *carried,
-        F.posexplode(data_array(F.col("_v"), HISTORY_RECORD_TYPE)).alias("position", "_r"),
-    )
+    read = read_document(HISTORY_RECORD_TYPE, quoted_numbers(F.col("body")))
+    exploded = history_payloads.select(*carried, F.posexplode(read["data"]).alias("position", "_r"))
     return exploded.select(
         *carried, F.col("position").cast("int").alias("position"), *[F.col(f"_r.`{k}`").alias(k) for k in FEED_KEYS]
     )
@@ -109,12 +127,8 @@ def history_records(history_payloads: DataFrame) -> DataFrame:
 
 def record_keys(history_payloads: DataFrame) -> DataFrame:
     """The key names of every record of every valid document with a non-empty data array; NULL for a record without keys."""
-    docs = history_payloads.select("payload_id", parsed_body().alias("_v"))
-    recs = docs.select("payload_id", F.posexplode(data_array(F.col("_v"), "variant")).alias("position", "_e"))
-    return recs.select(
-        "payload_id", "position",
-        F.explode_outer(F.try_variant_get("_e", "$", "map<string, variant>")).alias("key", "_val"),
-    ).select("payload_id", "position", "key")
+    recs = history_payloads.select("payload_id", F.posexplode(read_document("map<string, string>")["data"]).alias("position", "_e"))
+    return recs.select("payload_id", "position", F.explode_outer(F.map_keys("_e")).alias("key"))
 
 
 def membership_documents(index_payloads: DataFrame) -> DataFrame:
@@ -124,8 +138,8 @@ def membership_documents(index_payloads: DataFrame) -> DataFrame:
     member list is empty.
     """
     docs = index_payloads.select(
-        "doc_id", "index_name", "run_date", "landed_at", parsed_body().alias("_v")
-    ).where(data_array(F.col("_v"), "variant").isNotNull())
+        "doc_id", "index_name", "run_date", "landed_at", read_document(INDEX_ENTRY_TYPE)["data"].isNotNull().alias("_listed")
+    ).where("_listed")
     return newest_per(docs, ["index_name", "run_date"], "doc_id")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WAREHOUSE_TABLES = (
@@ -14,8 +15,12 @@ WAREHOUSE_TABLES = (
     "stock_attributes",
     "lake_files",
     "load_history",
+    "corrected_payloads",
 )
 
+#: Rows of a table of keys and stamps up to which it is sent to every task of a join.
+SMALL_ROWS = 200_000
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -39,3 +44,11 @@ def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> Dat
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def if_small(df: DataFrame) -> DataFrame:
+    """Mark a table of few, short columns for broadcast if its row count allows it.
+
+    The other side of the join, such as whole documents, is then not shuffled.
+    """
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
