@@ -188,7 +188,8 @@ def test_daily_runs_equal_one_backfill(spark, sources):
     assert {(r[0], r[1].day) for r in a} >= {("B", 27), ("B", 28), ("B", 1), ("B", 4), ("C", 1)}
 
 
-def test_restating_refreshes_equal_a_full_rebuild(spark, sources):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_restating_refreshes_equal_a_full_rebuild(spark, sources, backwards):
     from tidemark.plans import models as M
 
     d2 = dt.date(2024, 3, 4)
@@ -213,15 +214,37 @@ def test_restating_refreshes_equal_a_full_rebuild(spark, sources):
     )
     t = dt.datetime(2025, 1, 1, tzinfo=UTC)
     ws = J.Workspace(new_workspace(spark, "restate"))
-    for d in (D, d2):
-        J.refresh_range(spark, both, raw, spark.createDataFrame([(d,)], "run_date date"), ws,
-                        built_at=t, snapshot_at=t, freshness_as_of=t, restate=True)
+    refresh = lambda d: J.refresh_range(
+        spark, both, raw, spark.createDataFrame([(d,)], "run_date date"), ws, built_at=t, snapshot_at=t, freshness_as_of=t, restate=True
+    )
+    changes = [refresh(d).changes.count() for d in ((d2, D) if backwards else (D, d2))]
+    assert changes == ([3, 2] if backwards else [2, 2])  # a corrected close also changes the return after it
+    if backwards:
+        assert refresh(d2).changes.isEmpty()
     fact = spark.read.parquet(ws.fact)
-    rebuilt = M.fct_daily_prices(raw.unionByName(spark.read.schema(RAW_SCHEMA).parquet(ws.raw)))
+    rebuilt = M.fct_daily_prices(raw.unionByName(spark.read.schema(RAW_SCHEMA).parquet(ws.raw).drop("batch")))
     cols = ["symbol", "price_date", "close_price", "prev_close_price", "daily_return_pct", "run_id"]
     assert sorted(map(tuple, fact.select(*cols).collect())) == sorted(map(tuple, rebuilt.select(*cols).collect()))
     got = {(r.price_date.month, r.price_date.day): r for r in fact.collect()}
-    assert got[(2, 28)].close_price == 11.5 and got[(3, 1)].prev_close_price == 11.5
+    last = 11.0 if backwards else 11.5  # what the later refresh loaded
+    assert got[(2, 28)].close_price == last and got[(3, 1)].prev_close_price == last
+
+
+def test_rebuild_takes_the_value_landed_last(spark):
+    docs = [
+        (1, D, "B", 16, json.dumps({"data": [rec("B", 28, "11"), rec("B", 27, "10")]})),
+        (2, D, "B", 18, json.dumps({"data": [rec("B", 28, "12")]})),
+        (3, D, "B", 19, json.dumps({"data": [rec("B", 28, "-"), rec("B", 26, "1")]})),
+        (4, D, "C", 19, "{"),
+    ]
+    rows = [(i, d, s, LANDED.replace(hour=h), body) for i, d, s, h, body in docs]
+    payloads = spark.createDataFrame(rows, "payload_id bigint, run_date date, request_symbol string, landed_at timestamp, body string")
+    ws = J.Workspace(new_workspace(spark, "rebuild-test"))
+    fact = J.rebuild_from_documents(spark, payloads, ws, LANDED).orderBy("price_date").collect()
+    assert [(r.price_date.day, r.close_price, r.prev_close_price, r.run_id) for r in fact] == [(27, 10.0, None, "1"), (28, 12.0, 10.0, "2")]
+    failed = spark.read.parquet(ws.quarantine).groupBy("payload_id", "reason").count().collect()
+    assert {tuple(r) for r in failed} == {(3, "missing_required", 2), (4, "invalid_json", 1)}
+    assert spark.read.parquet(ws.dim_stock).count() == 1
 
 
 def test_strict_schema_refuses_a_batch_with_missing_required_fields(spark, sources):

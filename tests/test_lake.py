@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as ST
 
@@ -60,6 +61,31 @@ def test_load_takes_each_file_version_once(spark):
     assert spark.read.parquet(hist).count() == 3
 
 
+def test_a_stopped_load_is_finished_by_the_next(spark, monkeypatch):
+    ws = new_workspace(spark, "stopped-load")
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 4)
+    tables = (f"{ws}/lake", f"{ws}/raw", f"{ws}/history")
+    L.write_raw_partitions(accepted(spark, [("A", 1, 1.0, d1, "A"), ("B", 1, 2.0, d1, "B"), ("C", 1, 3.0, d2, "C")]), tables[0])
+
+    def stop(*_):
+        raise RuntimeError("stopped between data and record")
+
+    with monkeypatch.context() as m:
+        m.setattr(L, "numbered", stop)
+        for _ in range(2):
+            with pytest.raises(RuntimeError):
+                L.load_run(spark, *tables, d1, "l1", T)
+    assert spark.read.parquet(tables[1]).count() == 2
+    # B is rewritten before the load is repeated: its new version counts.
+    L.write_raw_partitions(accepted(spark, [("B", 1, 9.0, d1, "B")]), tables[0])
+    L.load_run(spark, *tables, [d1, d2], "l2", T)
+    assert L.load_run(spark, *tables, [d1, d2], "l3", T).isEmpty()
+    rows = spark.read.parquet(tables[1]).orderBy("symbol").collect()
+    assert [(r.symbol, r.close) for r in rows] == [("A", 1.0), ("B", 9.0), ("C", 3.0)]
+    entries = spark.read.parquet(tables[2]).orderBy("entry_id").collect()
+    assert [(r.entry_id, r.load_id, r.rows_loaded) for r in entries] == [(1, "l1", 1), (2, "l2", 1), (3, "l2", 1)]
+
+
 def test_load_matches_columns_ignoring_case(spark):
     ws = new_workspace(spark, "case-test")
     folder = f"{ws}/lake/run_date=2024-03-01/request_symbol=A"

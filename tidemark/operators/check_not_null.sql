@@ -11,7 +11,7 @@ latest AS (
   SELECT * FROM stg
   QUALIFY row_number() OVER (
     PARTITION BY symbol, series, price_date
-    ORDER BY ingested_at DESC, run_id DESC, open_price DESC NULLS LAST, high_price DESC NULLS LAST,
+    ORDER BY ingested_at DESC, run_id DESC, close_price DESC, open_price DESC NULLS LAST, high_price DESC NULLS LAST,
              low_price DESC NULLS LAST, close_price DESC NULLS LAST, vwap DESC NULLS LAST,
              volume DESC NULLS LAST, delivery_volume DESC NULLS LAST, pct_delivery DESC NULLS LAST,
              no_of_trades DESC NULLS LAST, traded_value DESC NULLS LAST) = 1

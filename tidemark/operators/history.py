@@ -23,6 +23,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import normalize_symbol
 from tidemark.schemas import SNAPSHOT_COLUMNS
 
 TRACKED = ["sector", "industry", "isin"]
@@ -200,3 +201,17 @@ def attributes_as_of(facts: DataFrame, history: DataFrame) -> DataFrame:
     return f.join(h, cond, "left").select(
         "symbol", "price_date", "close_price", *TRACKED, F.col("_h_symbol").isNotNull().alias("covered")
     )
+
+
+def latest_attributes(attributes: DataFrame) -> DataFrame:
+    """(symbol, sector, industry, isin, in_source): each symbol's newest row, as written.
+
+    Symbols are normalised; of several spellings at one time the larger text
+    counts.  in_source tells whether the row is from the newest batch of all.
+    """
+    values = ["sector", "industry", "isin"]
+    newest = F.max(F.struct("observed_at", F.col("symbol").alias("written"), *values)).alias("_n")
+    last_batch = attributes.agg(F.max("observed_at")).scalar()
+    return attributes.groupBy(normalize_symbol("symbol").alias("symbol")).agg(newest).select(
+        "symbol", *[f"_n.{c}" for c in values], (F.col("_n.observed_at") == last_batch).alias("in_source")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.plans.models import EQUITY_SERIES, enrich, equity_latest, to_fact, with_prev_close
+from tidemark.plans.models import EQUITY_SERIES, VERSION_ORDER, enrich, equity_latest, to_fact, with_prev_close
 from tidemark.schemas import FACT_KEY, STAGING_COLUMNS
 
 
@@ -86,14 +86,16 @@ def changed_rows(source: DataFrame, target: DataFrame, keys: list[str] = FACT_KE
 def restated_rows(target_fact: DataFrame, new_raw: DataFrame) -> DataFrame:
     """Fact rows that change or appear when newer raw loads are applied to the fact.
 
-    `new_raw` must be loads ingested after every row behind the target, so
-    its newest row per key wins.  Only symbols with new equity rows are
+    The newest row per key wins, by ingest time and run; rows of `new_raw` that
+    are older than the target's are left out.  Only symbols with new equity rows are
     touched, and only from their earliest changed date: the target's last
     row before that date seeds the previous close, so history is not
     re-windowed.  A corrected close therefore also updates the next day's
     previous close and return.
     """
-    fresh = equity_latest(new_raw)
+    held = target_fact.select(*FACT_KEY, F.struct(*VERSION_ORDER).alias("_held"))
+    newest = equity_latest(new_raw).join(held, FACT_KEY, "left")
+    fresh = newest.where(F.col("_held").isNull() | (F.struct(*VERSION_ORDER) >= F.col("_held"))).drop("_held")
     start = fresh.groupBy("symbol").agg(F.min("price_date").alias("_from"))
     affected = target_fact.join(start, "symbol")
     as_state = [

@@ -13,7 +13,7 @@ A daily refresh, for one run date:
 
 A backfill is the same for every weekday in a range, in date order.  The
 high-water mark advances step by step, and that recurrence is evaluated in
-one plan (`extend_fact`) rather than in a loop of fact rebuilds.
+one plan (`added_facts`) rather than in a loop of fact rebuilds.
 """
 
 from __future__ import annotations
@@ -30,11 +30,11 @@ from tidemark.operators import ingest as I
 from tidemark.operators import quality as Q
 from tidemark.operators.incremental import fact_schema, guard_schema, restated_rows, validate_merge_source
 from tidemark.plans import models as M
-from tidemark.schemas import FACT_COLUMNS, RAW_NAMES, RAW_SCHEMA, STAGING_COLUMNS
+from tidemark.schemas import FACT_COLUMNS, FACT_KEY, RAW_NAMES, RAW_SCHEMA, STAGING_COLUMNS
 from tidemark.sources import lake as L
 from tidemark.sources.fact_store import PartitionedTable
 from tidemark.sources.ledger import Ledger
-from tidemark.sources.tables import read_stored
+from tidemark.sources.tables import if_small, read_stored
 
 FACT_PARTITIONS = ["price_year", "price_month"]
 FACT_CLUSTER = ["symbol", "price_date"]
@@ -75,24 +75,33 @@ def ingest_runs(index_payloads: DataFrame, run_dates: DataFrame, base_time: Colu
 def extend_fact(base_fact: DataFrame, raw: DataFrame, steps: DataFrame) -> DataFrame:
     """The fact after applying accepted rows step by step with a high-water mark.
 
-    `base_fact` is the fact over `raw`; `steps` holds raw-shaped rows with a
-    `step` column (1, 2, ...), each step ingested after everything before it.
-    Step k adds the rows of fct(raw + steps 1..k) dated after the fact's mark
-    before step k; rows already in the fact never change.
+    `base_fact` is the fact over `raw`; `steps` is as in `added_facts`.
+    """
+    mark = base_fact.agg(F.max("price_date")).scalar()
+    return base_fact.select(*FACT_COLUMNS).unionByName(added_facts(mark, M.last_closes(raw), steps))
+
+
+def added_facts(m0: Column, last_closes: DataFrame, steps: DataFrame) -> DataFrame:
+    """The rows that steps of accepted rows add to a fact whose newest date is `m0`.
+
+    `last_closes` has the newest close of each symbol before the steps;
+    `steps` holds raw-shaped rows with a `step` column (1, 2, ...), each step
+    ingested after everything before it.  Step k adds the rows of the fact over
+    everything up to step k that are dated after the fact's mark before step k;
+    rows already in the fact never change.
 
     Only step k's own rows can lie beyond the previous mark, so each added row
     comes from its step.  The previous close of a step's first new row per
     symbol comes from a seed: the newest equity row dated at or before the
-    previous mark among the raw table, earlier steps and this step, with the
+    previous mark among the last closes, earlier steps and this step, with the
     newest version of that day.  Seeds come from per-(symbol, step) maxima and
     a running max per symbol, so no step re-windows history.
     """
-    m0 = base_fact.agg(F.max("price_date")).scalar()
     staged = _stage_steps(steps)
     step_eq = M.latest_per_key(
         staged.where(F.col("series") == M.EQUITY_SERIES),
         ["step", "symbol", "series", "price_date"],
-        ["ingested_at", "run_id"],
+        M.VERSION_ORDER,
         ["step", *STAGING_COLUMNS],
     )
     # The mark before each step: running max of step maxima, starting at m0.
@@ -107,8 +116,10 @@ def extend_fact(base_fact: DataFrame, raw: DataFrame, steps: DataFrame) -> DataF
     new_rows = rows.where(beyond).drop("_m_prev")
 
     last = F.max(F.struct("price_date", "step", "close_price"))
-    base_last = (
-        M.equity_latest(raw).withColumn("step", F.lit(0)).groupBy("symbol", "step").agg(last.alias("_best"))
+    base_last = last_closes.select(
+        "symbol",
+        F.lit(0).alias("step"),
+        F.struct("last.price_date", F.lit(0).alias("step"), "last.close_price").alias("_best"),
     )
     step_last = step_eq.groupBy("symbol", "step").agg(last.alias("_best"))
     running = base_last.select("symbol", "step", "_best").unionByName(step_last)
@@ -140,8 +151,7 @@ def extend_fact(base_fact: DataFrame, raw: DataFrame, steps: DataFrame) -> DataF
         .where(~F.col("_seed"))
         .drop("_seed", "step")
     )
-    added = M.to_fact(M.enrich(windowed))
-    return base_fact.select(*FACT_COLUMNS).unionByName(added)
+    return M.to_fact(M.enrich(windowed))
 
 
 def _stage_steps(steps: DataFrame) -> DataFrame:
@@ -158,6 +168,8 @@ class RefreshResult:
     freshness: DataFrame
     gate_passed: bool
     loaded_files: DataFrame
+    #: In restate mode, the fact rows that were inserted or restated, with the values before and after.
+    changes: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -189,6 +201,14 @@ class Workspace:
     def load_history(self) -> str:
         return self._at("load_history")
 
+    @property
+    def clock(self) -> str:
+        return self._at("clock")
+
+    @property
+    def last_closes(self) -> str:
+        return self._at("last_closes")
+
     @property
     def fact(self) -> str:
         return self._at("fct_daily_prices")
@@ -216,59 +236,55 @@ def refresh_range(
 ) -> RefreshResult:
     """Run the daily refresh for every run date in `run_dates`, in date order.
 
-    `raw_base` is the raw table before the run (read-only); rows the run
-    loads are appended under the workspace and read together with it.
+    `raw_base` is the raw table before the first refresh (read-only); rows the
+    runs load are appended under the workspace and read together with it.
+    Run dates can be refreshed in any order and again: ingest times follow the
+    order of the refreshes, so the later refresh always wins.
 
     By default the fact only gains dates after its newest date.  With
     `restate`, the run's rows are merged instead: corrected closes, late
     symbols and new members' history land, dependent returns are recomputed,
     and only the year-month partitions holding a changed key are rewritten.
     """
-    base_time = raw_base.agg(F.max("ingested_at")).scalar()
-    runs = ingest_runs(sources.index_payloads, run_dates, base_time, prefix).checkpoint()
+    L.finish_loads(spark, ws.lake, ws.raw, ws.load_history, built_at)
+    runs = ingest_runs(sources.index_payloads, run_dates, _clock(spark, ws, raw_base), prefix).checkpoint()
+    # The clock advances before anything is stamped, also if the run is stopped later.
+    runs.agg(F.max("ingested_at").alias("ingested_at")).write.mode("append").parquet(ws.clock)
+    last_closes = _stored_last_closes(spark, ws, raw_base)
     # The job's ledger: the given entries plus every mark this workspace wrote.
     ledger = Ledger(spark, ws.ledger, seed=sources.fetch_ledger)
     current = I.IngestSources(sources.index_payloads, sources.history_payloads, ledger.read().checkpoint())
     plan = I.plan_ingest(current, runs.drop("step"), across_indexes=True, materialize=_materialize)
 
     # 1. data first: lake partitions, quarantine; then the ledger marks.
-    L.write_raw_partitions(plan.accepted, ws.lake)
-    plan.quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "run_date"
-    ).parquet(ws.quarantine)
-    written = plan.entries.where(F.col("outcome") == "written").select(
-        "run_date", "symbol", "run_order", "position",
-        F.concat(F.lit(ws.lake + "/run_date="), F.col("run_date").cast("string"),
-                 F.lit("/request_symbol="), F.col("symbol")).alias("location"),
-    )
-    ledger.append(written)
+    _write_ingest(plan, ws, ledger)
 
     # 2. load the run dates' new lake files into the raw table, once each.
     # The dates are the job's parameter (a date range), not data.
     dates = [r[0] for r in run_dates.orderBy("run_date").collect()]
     load_id = f"load:{dates[0]}..{dates[-1]}" if dates else "load:none"
+    fact_table = PartitionedTable(spark, ws.fact, FACT_PARTITIONS, FACT_CLUSTER, fact_schema(spark))
+    if not fact_table.exists():  # everything loaded before this run: the given table and earlier loads
+        fact_table.replace(M.fct_daily_prices(raw_base.select(*RAW_NAMES).unionByName(_read_raw(spark, ws.raw))))
     loaded_files = L.load_run(spark, ws.lake, ws.raw, ws.load_history, dates, load_id, built_at)
     appended = _read_raw(spark, ws.raw)
     raw_all = raw_base.select(*RAW_NAMES).unionByName(appended)
 
     # 3. models: dimension rebuilt, fact extended after its mark.
-    fact_table = PartitionedTable(spark, ws.fact, FACT_PARTITIONS, FACT_CLUSTER, fact_schema(spark))
-    # Everything loaded before this run: the given table and earlier refreshes.
-    loaded_before = raw_all.join(runs.select("run_id"), "run_id", "left_anti")
-    if not fact_table.exists():
-        fact_table.replace(M.fct_daily_prices(loaded_before))
     target = fact_table.read()
-    steps = appended.join(runs.select("run_id", "step"), "run_id")
+    # Rows that a stopped run of these dates loaded count too.
+    steps = appended.join(if_small(runs.select("run_id", "step")), "run_id")
+    report = None
     if restate:
         changes = restated_rows(target, steps.drop("step")).checkpoint()
         guard_schema(spark, fact_schema(spark), changes.schema)
         validate_merge_source(changes)
+        report = change_report(changes, target).checkpoint()
         fact_table.merge(changes, staging_path=f"{ws.root}/fact_staging/{uuid.uuid4().hex}")
     else:
-        extended = extend_fact(target, loaded_before, steps)
-        guard_schema(spark, fact_schema(spark), extended.schema)
-        new_part = extended.join(target.select("symbol", "price_date"), ["symbol", "price_date"], "left_anti")
-        fact_table.append(new_part)
+        added = added_facts(target.agg(F.max("price_date")).scalar(), last_closes, steps)
+        guard_schema(spark, fact_schema(spark), added.schema)
+        fact_table.append(added)
     stg = M.stg_prices(raw_all)
     dim = M.dim_stock(stg, built_at)
     dim.write.mode("overwrite").parquet(ws.dim_stock)
@@ -282,7 +298,94 @@ def refresh_range(
         _snapshot(spark, ws, dim_t, snapshot_at)
     freshness = Q.source_freshness(raw_all, freshness_as_of)
     quarantined = read_stored(spark, ws.quarantine, plan.quarantined.schema)
-    return RefreshResult(fact, plan.summary, quarantined, gate, freshness, passed, loaded_files)
+    return RefreshResult(fact, plan.summary, quarantined, gate, freshness, passed, loaded_files, report)
+
+
+def _write_ingest(plan: I.IngestPlan, ws: Workspace, ledger: Ledger) -> None:
+    """Write accepted rows and failed records, then mark the written symbols done."""
+    L.write_raw_partitions(plan.accepted, ws.lake)
+    plan.quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "run_date"
+    ).parquet(ws.quarantine)
+    folder = F.concat(
+        F.lit(ws.lake + "/run_date="), F.col("run_date").cast("string"), F.lit("/request_symbol="), F.col("symbol")
+    )
+    written = plan.entries.where(F.col("outcome") == "written")
+    ledger.append(written.select("run_date", "symbol", "run_order", "position", folder.alias("location")))
+
+
+def _clock(spark: SparkSession, ws: Workspace, raw_base: DataFrame) -> Column:
+    """The latest ingest time so far, in the given raw table or any refresh of this workspace."""
+    latest = raw_base.agg(F.max("ingested_at")).scalar()
+    own = read_stored(spark, ws.clock, "ingested_at timestamp")
+    return latest if own is None else F.greatest(latest, own.agg(F.max("ingested_at")).scalar())
+
+
+LAST_CLOSES_SCHEMA = (
+    "symbol string, last struct<price_date: date, ingested_at: timestamp, run_id: string, close_price: double>, batch string"
+)
+GIVEN_TABLE = "given"
+
+
+def _stored_last_closes(spark: SparkSession, ws: Workspace, raw_base: DataFrame) -> DataFrame:
+    """The newest close of every symbol in all rows loaded so far, kept as a small table.
+
+    It has a folder for each load; only loads that are not in it yet are read.
+    """
+
+    def add(closes: DataFrame, batch: str) -> None:
+        closes.write.mode("overwrite").parquet(f"{ws.last_closes}/batch={batch}")
+
+    stored = read_stored(spark, ws.last_closes, LAST_CLOSES_SCHEMA)
+    if stored is None:
+        add(M.last_closes(raw_base), GIVEN_TABLE)
+    known = set() if stored is None else {b for (b,) in stored.select("batch").distinct().collect()}
+    history = read_stored(spark, ws.load_history, "batch string")
+    loads = set() if history is None else {b for (b,) in history.select("batch").distinct().collect()}
+    for batch in sorted(loads - known):  # usually the one load of the refresh before
+        add(M.last_closes(spark.read.schema(RAW_SCHEMA).parquet(f"{ws.raw}/batch={batch}")), batch)
+    stored = read_stored(spark, ws.last_closes, LAST_CLOSES_SCHEMA)
+    return stored.groupBy("symbol").agg(F.max("last").alias("last")).checkpoint()
+
+
+def change_report(changes: DataFrame, target: DataFrame) -> DataFrame:
+    """Which fact rows a merge inserts or restates, with close and return before and after.
+
+    Rows that differ in nothing but their ingest time and run are left out.
+    """
+    values = [c for c in FACT_COLUMNS if c not in (*FACT_KEY, "ingested_at", "run_id")]
+    old = target.select(*FACT_KEY, *[F.col(c).alias(f"_old_{c}") for c in values], F.lit(True).alias("_known"))
+    differs = F.exists(F.array(*[~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in values]), lambda x: x)
+    report = changes.join(old, FACT_KEY, "left").where(F.col("_known").isNull() | differs)
+    return report.select(
+        *FACT_KEY,
+        F.when(F.col("_known").isNull(), F.lit("inserted")).otherwise(F.lit("restated")).alias("change"),
+        F.col("_old_close_price").alias("old_close_price"),
+        F.col("close_price").alias("new_close_price"),
+        F.col("_old_daily_return_pct").alias("old_daily_return_pct"),
+        F.col("daily_return_pct").alias("new_daily_return_pct"),
+    )
+
+
+def rebuild_from_documents(spark: SparkSession, payloads: DataFrame, ws: Workspace, built_at: _dt.datetime) -> DataFrame:
+    """Rebuild raw table, fact and dimension from landed history documents alone, and return the fact.
+
+    Index lists and ledger play no part: each document is judged by itself and
+    stamped with its landing time and id, so the value landed last wins.
+    Failed documents are quarantined with their records and a reason.
+    """
+    docs = payloads.select("payload_id", "run_date", "request_symbol", "landed_at", "body")
+    judged = I.evaluate_payloads(docs, F.col("payload_id").cast("string"), F.col("landed_at"), _materialize)
+    judged.records.where(F.col("outcome") == "written").select(*RAW_NAMES).write.mode("overwrite").parquet(ws.raw)
+    unreadable = judged.verdicts.where("invalid").select("payload_id", "run_date", "request_symbol", "reason")
+    judged.records.where(F.col("outcome") == "failed").unionByName(unreadable, allowMissingColumns=True).write.mode(
+        "overwrite"
+    ).parquet(ws.quarantine)
+    raw = spark.read.schema(RAW_SCHEMA).parquet(ws.raw)
+    table = PartitionedTable(spark, ws.fact, FACT_PARTITIONS, FACT_CLUSTER, fact_schema(spark))
+    table.replace(M.fct_daily_prices(raw))
+    M.dim_stock(M.stg_prices(raw), built_at).write.mode("overwrite").parquet(ws.dim_stock)
+    return table.read()
 
 
 def _materialize(df: DataFrame) -> DataFrame:

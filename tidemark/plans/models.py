@@ -35,6 +35,9 @@ from tidemark.schemas import (
 
 EQUITY_SERIES = "EQ"
 
+# What makes one landing of a trading day newer than another.
+VERSION_ORDER = ["ingested_at", "run_id", "close_price"]
+
 # Raw columns renamed by staging; the rest keep their names.
 _STAGING_RENAMES = {
     "date": "price_date",
@@ -92,11 +95,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str], columns: li
 
 
 def raw_latest_dedup(stg: DataFrame) -> DataFrame:
-    """Newest staged row per (symbol, series, price_date), by ingested_at then run_id.
+    """Newest staged row per (symbol, series, price_date), by ingested_at, run_id, then the larger close.
 
     A late backfill with a newer ingestion time wins even for an older run date.
     """
-    return latest_per_key(stg, ["symbol", "series", "price_date"], ["ingested_at", "run_id"], STAGING_COLUMNS)
+    return latest_per_key(stg, ["symbol", "series", "price_date"], VERSION_ORDER, STAGING_COLUMNS)
 
 
 def equity_series_only(stg: DataFrame) -> DataFrame:
@@ -114,6 +117,16 @@ def equity_latest(raw: DataFrame) -> DataFrame:
     return equity_series_only(raw_latest_dedup(stg_prices(raw)))
 
 
+def last_closes(raw: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Each symbol's newest equity day and its close: `last` is struct<price_date, ingested_at, run_id, close_price>.
+
+    A single maximum finds the newest landing of the newest day, so each task
+    passes on one row per symbol and no day is deduplicated for it.
+    """
+    last = F.max(F.struct("price_date", *VERSION_ORDER)).alias("last")
+    return equity_series_only(stg_prices(raw, carry)).groupBy(*carry, "symbol").agg(last)
+
+
 def _symbol_timeline() -> Window:
     return Window.partitionBy("symbol").orderBy("price_date")
 
@@ -131,15 +144,15 @@ def prev_close_lag(raw: DataFrame) -> DataFrame:
     return with_prev_close(equity_latest(raw)).select("symbol", "price_date", "close_price", "prev_close_price")
 
 
-def enrich(eq_with_prev: DataFrame) -> DataFrame:
-    """Add calendar parts, return and range to equity rows that carry prev_close_price."""
+def enrich(eq_with_prev: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Add calendar parts, return and range to equity rows that have prev_close_price; `carry` columns go behind."""
     return eq_with_prev.withColumns(
         {
             **calendar_parts("price_date"),
             "daily_return_pct": daily_return_pct("close_price", "prev_close_price"),
             "intraday_range": intraday_range("high_price", "low_price"),
         }
-    ).select(*ENRICHED_COLUMNS)
+    ).select(*ENRICHED_COLUMNS, *carry)
 
 
 def enriched_prices(raw: DataFrame) -> DataFrame:
@@ -147,9 +160,9 @@ def enriched_prices(raw: DataFrame) -> DataFrame:
     return enrich(with_prev_close(equity_latest(raw)))
 
 
-def to_fact(enriched: DataFrame) -> DataFrame:
+def to_fact(enriched: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Fact columns from enriched rows: hashed key added, series dropped."""
-    return enriched.withColumn("price_key", surrogate_key("symbol", "price_date")).select(*FACT_COLUMNS)
+    return enriched.withColumn("price_key", surrogate_key("symbol", "price_date")).select(*FACT_COLUMNS, *carry)
 
 
 def fct_daily_prices(raw: DataFrame) -> DataFrame:

@@ -20,10 +20,11 @@ from tidemark.operators import quality as q
 from tidemark.plans import jobs as J
 from tidemark.plans import models as M
 from tidemark.plans import reports as R
+from tidemark.plans import research as S
 from tidemark.session import new_workspace, shared_dir
 from tidemark.sources import lake as L
 from tidemark.sources import payloads as P
-from tidemark.sources.ledger import ledger_state
+from tidemark.sources.ledger import LEDGER_SCHEMA, ledger_state
 from tidemark.sources.tables import read_table
 
 UTC = _dt.timezone.utc
@@ -123,6 +124,40 @@ def fact_dimension_coverage(spark: SparkSession, root: str) -> DataFrame:
     return R.fact_dimension_coverage(m.fact, m.dimension)
 
 
+# -- research ---------------------------------------------------------------
+
+def rolling_price_flags(spark: SparkSession, root: str) -> DataFrame:
+    return S.rolling_price_flags(M.fct_daily_prices(_raw(spark, root)))
+
+
+def index_daily_performance(spark: SparkSession, root: str) -> DataFrame:
+    return S.index_daily_performance(M.fct_daily_prices(_raw(spark, root)), read_table(spark, root, "index_payloads"))
+
+
+def return_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return S.return_breaks(_raw(spark, root))
+
+
+def price_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return S.price_version_history(_raw(spark, root))
+
+
+def repaired_price_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The repaired fact, written by year and month, with the unsound rows quarantined beside it."""
+    fact, unsound = S.repaired_prices(_raw(spark, root))
+    ws = J.Workspace(new_workspace(spark, "repaired_price_fact"))
+    unsound.write.parquet(ws.quarantine)
+    table = J.PartitionedTable(spark, ws.fact, J.FACT_PARTITIONS, J.FACT_CLUSTER, fact.schema)
+    table.replace(fact)
+    return table.read()
+
+
+def stock_master(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    dimension = M.dim_stock(M.stg_prices(raw), BUILD_TIME)
+    return S.stock_master(raw, read_table(spark, root, "stock_attributes"), read_table(spark, root, "index_payloads"), dimension)
+
+
 # -- quality ----------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -417,11 +452,14 @@ def materialize_model(spark: SparkSession, root: str) -> DataFrame:
     return J.materialize_models(spark, _raw(spark, root), ws, BUILD_TIME)
 
 
-def _refresh(spark: SparkSession, root: str, run_dates: DataFrame, label: str) -> J.RefreshResult:
+def _refresh(
+    spark: SparkSession, root: str, run_dates: DataFrame, label: str, restate: bool = False,
+    sources: I.IngestSources | None = None, prefix: str = REFRESH_PREFIX,
+) -> J.RefreshResult:
     ws = J.Workspace(new_workspace(spark, label))
     return J.refresh_range(
-        spark, _sources(spark, root), _raw(spark, root), run_dates, ws,
-        built_at=BUILD_TIME, snapshot_at=BUILD_TIME, freshness_as_of=FRESHNESS_AS_OF, prefix=REFRESH_PREFIX,
+        spark, sources or _sources(spark, root), _raw(spark, root), run_dates, ws,
+        built_at=BUILD_TIME, snapshot_at=BUILD_TIME, freshness_as_of=FRESHNESS_AS_OF, prefix=prefix, restate=restate,
     )
 
 
@@ -441,3 +479,27 @@ def backfill_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill(spark: SparkSession, root: str) -> DataFrame:
     return _refresh(spark, root, backfill_dates(spark, root), "backfill").fact
+
+
+def restate_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after refreshing every landed run date with corrected closes and late history merged in."""
+    return _refresh(spark, root, _landed_dates(spark, root), "restate_refresh_run", restate=True).fact
+
+
+def rerun_corrected_dates(spark: SparkSession, root: str) -> DataFrame:
+    """What changes in the fact when loaded run dates are run again over their corrected documents.
+
+    The rerun has a ledger of its own, so symbols that were done are loaded again.
+    """
+    corrected = read_table(spark, root, "corrected_payloads")
+    sources = I.IngestSources(
+        read_table(spark, root, "index_payloads"), corrected, spark.createDataFrame([], LEDGER_SCHEMA)
+    )
+    dates = corrected.select("run_date").distinct()
+    return _refresh(spark, root, dates, "rerun_corrected_dates", restate=True, sources=sources, prefix="rerun").changes
+
+
+def rebuild_from_landed(spark: SparkSession, root: str) -> DataFrame:
+    """The fact rebuilt from all landed and corrected history documents, without the warehouse's own tables."""
+    payloads = read_table(spark, root, "history_payloads").unionByName(read_table(spark, root, "corrected_payloads"))
+    return J.rebuild_from_documents(spark, payloads, J.Workspace(new_workspace(spark, "rebuild")), BUILD_TIME)

@@ -4,19 +4,25 @@ Accepted rows are written as Snappy Parquet partitioned by run date and
 requested symbol; a rerun replaces only its own partitions.  A load appends
 one run date's files to the raw table, taking each file version (path, size,
 modification time) once, and records what it took in the load history.
+
+A load is a numbered batch with a folder in each table it writes: first the
+list of files it takes, then their rows, then their history entries.  If it is
+stopped in between, the next load finds a list without history entries and
+writes the same folders again, so nothing is loaded twice or left out.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import RAW_NAMES, RAW_SCHEMA
-from tidemark.sources.tables import read_stored
+from tidemark.sources.tables import numbered, read_stored
 
 LAKE_PARTITIONS = ["run_date", "request_symbol"]
 # Schema of the lake as read back: the raw columns plus the partition columns,
@@ -30,6 +36,7 @@ LOAD_HISTORY_SCHEMA = (
     "entry_id bigint, file_path string, size_bytes bigint, modified_at timestamp, "
     "load_id string, loaded_at timestamp, rows_loaded bigint"
 )
+LISTING_SCHEMA = "file_path string, run_date date, symbol string, size_bytes bigint, modified_at timestamp, row_count bigint"
 
 
 def write_raw_partitions(accepted: DataFrame, lake_root: str) -> None:
@@ -63,9 +70,15 @@ def rewrite_run_date(accepted: DataFrame, lake_root: str, run_date: _dt.date) ->
     )
 
 
-def read_lake(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The whole lake with declared types (missing optional columns read as NULL)."""
-    return spark.read.schema(LAKE_SCHEMA).parquet(lake_root)
+def read_lake(spark: SparkSession, lake_root: str, run_dates: list[_dt.date] | None = None) -> DataFrame | None:
+    """The lake with declared types (missing optional columns read as NULL).
+
+    With `run_dates`, only their folders are listed; None if there are none.
+    """
+    if run_dates is None:
+        return spark.read.schema(LAKE_SCHEMA).parquet(lake_root)
+    folders = ",".join(sorted(f"{d}" for d in set(run_dates)))
+    return read_stored(spark, f"{lake_root}/run_date={{{folders}}}", LAKE_SCHEMA, base_path=lake_root)
 
 
 def lake_partition_counts(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -80,11 +93,11 @@ def lake_files_of(
 ) -> DataFrame:
     """Listing of lake files: path, run date, symbol, size, modification time and rows.
 
-    Only the folders of `run_dates` are listed and read (partition pruning).
+    Only the folders of `run_dates` are listed and read.
     """
-    lake = read_lake(spark, lake_root)
-    if run_dates is not None:
-        lake = lake.where(F.col("run_date").isin(list(run_dates)))
+    lake = read_lake(spark, lake_root, run_dates)
+    if lake is None:
+        return spark.createDataFrame([], LISTING_SCHEMA)
     return lake.groupBy(
         F.col("_metadata.file_path").alias("file_path"),
         "run_date",
@@ -95,8 +108,9 @@ def lake_files_of(
 
 
 def read_lake_partition(spark: SparkSession, lake_root: str, run_date: _dt.date) -> DataFrame:
-    """The 19 raw columns of every lake row under one run date (partition-pruned)."""
-    return read_lake(spark, lake_root).where(F.col("run_date") == F.lit(run_date)).select(*RAW_NAMES)
+    """The 19 raw columns of every lake row under one run date."""
+    lake = read_lake(spark, lake_root, [run_date])
+    return spark.createDataFrame([], RAW_SCHEMA) if lake is None else lake.select(*RAW_NAMES)
 
 
 # -- listings -----------------------------------------------------------------
@@ -170,52 +184,68 @@ def load_run(
 
     Columns match by name ignoring case; a missing optional column is NULL.
     An unreadable file fails the append job, which then commits nothing;
-    source files are never touched.  The history entries are written after
-    the data, so a crash in between only reloads the same files.  Returns the
-    files taken (empty when there are none).
+    source files are never touched.  Earlier loads that were stopped are
+    finished first.  Returns the files taken (empty when there are none).
     """
     dates = [run_dates] if isinstance(run_dates, _dt.date) else list(run_dates)
+    finish_loads(spark, lake_root, raw_table, history_table, loaded_at)
     history = _read_history(spark, history_table, seed_history)
-    listing = lake_files_of(spark, lake_root, dates)
-    # Fix the taken listing in a written table first, so that the append and
-    # the history entries describe the same files.
-    pending = f"{history_table}_pending/{uuid.uuid4().hex}"
-    new_files(listing, history).write.mode("overwrite").parquet(pending)
-    taken_df = spark.read.parquet(pending)
-    if taken_df.isEmpty():
-        return taken_df
-    rows = (
-        read_lake(spark, lake_root)
-        .where(F.col("run_date").isin(dates))
-        .select(*RAW_NAMES, F.col("_metadata.file_path").alias("_file"))
-        .join(taken_df.select(F.col("file_path").alias("_file")), "_file", "left_semi")
-        .select(*RAW_NAMES)
-    )
-    rows.write.mode("append").parquet(raw_table)
+    batch = f"load-{uuid.uuid4().hex}"
+    pending = f"{_batches(history_table)}/batch={batch}"
+    new_files(lake_files_of(spark, lake_root, dates), history).withColumn("load_id", F.lit(load_id)).write.parquet(pending)
+    taken = spark.read.schema(f"{LISTING_SCHEMA}, load_id string").parquet(pending)
+    if not taken.isEmpty():
+        _load_batch(spark, lake_root, raw_table, history_table, batch, taken, history, loaded_at)
+    return taken
+
+
+def finish_loads(
+    spark: SparkSession, lake_root: str, raw_table: str, history_table: str, loaded_at: _dt.datetime
+) -> None:
+    """Repeat the loads that were stopped before their files were recorded.
+
+    A file that was rewritten since is left to the next load, which finds its
+    new version.
+    """
+    listed = read_stored(spark, _batches(history_table), f"{LISTING_SCHEMA}, load_id string, batch string")
+    if listed is None:
+        return
+    own = read_stored(spark, history_table, f"{LOAD_HISTORY_SCHEMA}, batch string")
+    open_loads = listed if own is None else listed.join(own.select("batch").distinct(), "batch", "left_anti")
+    for (batch,) in open_loads.select("batch").distinct().collect():  # one for each stopped load
+        taken = listed.where(F.col("batch") == batch).drop("batch")
+        dates = [d for (d,) in taken.select("run_date").distinct().collect()]
+        taken = taken.join(lake_files_of(spark, lake_root, dates).select(*FILE_VERSION), FILE_VERSION, "left_semi")
+        _load_batch(spark, lake_root, raw_table, history_table, batch, taken, _read_history(spark, history_table, None), loaded_at)
+
+
+def _batches(history_table: str) -> str:
+    return f"{history_table}_batches"
+
+
+def _load_batch(
+    spark: SparkSession, lake_root: str, raw_table: str, history_table: str, batch: str, taken: DataFrame, history: DataFrame, loaded_at: _dt.datetime
+) -> None:
+    """Write the rows of a batch's files, then their history entries; both replace what an earlier attempt left."""
+    dates = [d for (d,) in taken.select("run_date").distinct().collect()]
+    lake = read_lake(spark, lake_root, dates)
+    if lake is None:
+        return
+    files = taken.select(F.col("file_path").alias("_file"))
+    rows = lake.select(*RAW_NAMES, F.col("_metadata.file_path").alias("_file")).join(files, "_file", "left_semi")
+    rows.select(*RAW_NAMES).write.mode("overwrite").parquet(f"{raw_table}/batch={batch}")
     start = history.agg(F.coalesce(F.max("entry_id"), F.lit(0))).scalar()
-    entries = taken_df.select(
-        (start + F.row_number().over(_by_path())).cast("bigint").alias("entry_id"),
-        "file_path", "size_bytes", "modified_at",
-        F.lit(load_id).alias("load_id"),
+    entries = numbered(taken, "run_date", ["file_path"], start).select(
+        F.col("number").alias("entry_id"),
+        "file_path", "size_bytes", "modified_at", "load_id",
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
         F.col("row_count").alias("rows_loaded"),
     )
-    entries.write.mode("append").parquet(history_table)
-    return taken_df
-
-
-def _by_path() -> Window:
-    return Window.orderBy("file_path")
+    entries.write.mode("overwrite").parquet(f"{history_table}/batch={batch}")
 
 
 def _read_history(spark: SparkSession, history_table: str, seed: DataFrame | None) -> DataFrame:
-    own = read_stored(spark, history_table, LOAD_HISTORY_SCHEMA)
-    frames = [] if own is None else [own]
-    if seed is not None:
-        frames.append(seed.select(*[c.split()[0] for c in LOAD_HISTORY_SCHEMA.split(", ")]))
-    if not frames:
-        return spark.createDataFrame([], LOAD_HISTORY_SCHEMA)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    columns = [c.split()[0] for c in LOAD_HISTORY_SCHEMA.split(", ")]
+    own = read_stored(spark, history_table, f"{LOAD_HISTORY_SCHEMA}, batch string")
+    frames = [df.select(*columns) for df in (own, seed) if df is not None]
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], LOAD_HISTORY_SCHEMA)

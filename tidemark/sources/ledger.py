@@ -7,10 +7,10 @@ ledger entry that records it, so a crash between the two only repeats work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import read_stored
+from tidemark.sources.tables import numbered, read_stored
 
 LEDGER_SCHEMA = "seq bigint, run_date date, symbol string, status string, location string"
 
@@ -24,24 +24,15 @@ def ledger_state(ledger: DataFrame) -> DataFrame:
     )
 
 
-def done_symbols(ledger: DataFrame) -> DataFrame:
-    """(run_date, symbol) pairs whose latest entry is 'done'."""
-    return ledger_state(ledger).where(F.col("status") == "done").select("run_date", "symbol")
-
-
 def mark_entries(existing: DataFrame | None, written: DataFrame, status: str = "done") -> DataFrame:
     """New ledger entries for written symbols, numbered after the existing entries.
 
     `written` holds run_date, symbol, location and the write order columns
-    run_order and position.  The new rows are one per written symbol of an
-    ingest (metadata, not data), so numbering them in one ordered window is
-    cheap.
+    run_order and position.
     """
     start = existing.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar() if existing is not None else F.lit(0)
-    order = F.row_number().over(Window.orderBy("run_date", "run_order", "position", "symbol"))
-    return written.select(
-        (start + order).cast("bigint").alias("seq"),
-        "run_date", "symbol", F.lit(status).alias("status"), "location",
+    return numbered(written, "run_date", ["run_order", "position", "symbol"], start).select(
+        F.col("number").alias("seq"), "run_date", "symbol", F.lit(status).alias("status"), "location"
     )
 
 

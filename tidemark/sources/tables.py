@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,15 +31,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: str | StructType, base_path: str | None = None) -> DataFrame | None:
     """A table that earlier runs may have written, or None if its folder doesn't exist.
 
     Only a missing folder counts as "not written yet".  Any other error, such
     as a damaged file or a storage failure, stops the job, so that stored data
-    is never taken for absent and overwritten.
+    is never taken for absent and overwritten.  `base_path` is the table's
+    folder where `path` names some of its partitions.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        reader = spark.read.schema(schema)
+        return (reader.option("basePath", base_path) if base_path else reader).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -52,3 +54,16 @@ def if_small(df: DataFrame) -> DataFrame:
     The other side of the join, such as whole documents, is then not shuffled.
     """
     return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
+
+def numbered(df: DataFrame, group: str, order: list[str], start: Column) -> DataFrame:
+    """`df` with `number`: its rows in the order of `group`, then `order`, counted on from `start`.
+
+    Each group is numbered by itself, after as many rows as the groups before
+    it have; only the counts, one for each group, meet in one task.
+    """
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = counts.select(group, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return df.join(offsets, group).withColumn("number", (start + F.col("_before") + within).cast("bigint")).drop("_before")
