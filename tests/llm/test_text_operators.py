@@ -200,6 +200,35 @@ def test_values_beside_other_numbers_are_exchanged():
     assert names.replace(f"{phones[1]} 2024") == (f"{alone[phones[1]]} 2024", 1)
 
 
+def test_spellings_of_one_value_share_a_pseudonym():
+    # All personal data here is made up for the test.
+    names = pseudonyms.Pseudonymizer(b"key")
+    digits = lambda text: "".join(c for c in names.replace(text)[0] if c.isdigit())
+    assert digits("+12125550199") == digits("+1 (212) 555-0199") == "1" + digits("(212) 555-0199") != "12125550199"
+    assert digits("+358401234567") == digits("+358 40 1234 567") and digits("+358401234567").startswith("358")
+    day, month, year = names.replace("29.02.1984")[0].split(".")
+    assert names.replace("02/29/1984")[0] == f"{month}/{day}/{year}"
+    assert names.replace("29.2.1984")[0] == f"{int(day)}.{int(month)}.{year}"
+    assert names.replace("1984-02-29")[0] == f"{year}-{month}-{day}"
+    assert names.replace("31.2.1984") == ("31.2.1984", 0)
+    short = {names.replace(f"{c}@example.org")[0] for c in "abcdefghijklmnopqrstuvwxyz"}
+    assert len(short) == 26 and all(len(x) == 18 for x in short)
+
+
+def test_pseudonyms_need_a_key(spark):
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymize(spark.createDataFrame([], "text string"), "")
+    assert pseudonyms.session_key(spark) == pseudonyms.session_key(spark) != ""
+
+
+def test_long_runs_of_apostrophes_are_counted_at_once(tokenizer):
+    mark = "'"
+    for text in (mark * 3000, f"it's {mark * 2}re {mark * 4} {mark}tis", f"{mark}re", mark * 2, mark):
+        counts = token_counts.PrefixTokens(word_tokenizer()).of_texts([text])[0].tolist()
+        places = [i for i in range(1, len(text) + 1) if i < 30 or i % 500 == 0]
+        assert [counts[i - 1] for i in places] == [len(tokenizer.encode(text[:i], add_special_tokens=False).ids) for i in places]
+
+
 def test_toxic_words_are_learned_from_confirmed_documents(spark):
     rng = random.Random(1)
     text = lambda bad: " ".join([rng.choice(["sun", "moon", "tree", "river", "stone"]) for _ in range(30)] + ["vilewords"] * bad)

@@ -120,6 +120,34 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert rows[2, "a"].errors == ["$.m: unknown", "$.n: above 9"]
 
 
+def test_calls_and_results_that_cannot_be_written_as_they_are(spark):
+    # Made-up model output: half an emoji, a number beyond any double, and very deep nesting.
+    deep = "[" * 3000 + "]" * 3000
+    values = {"half": '{"q":"\\ud83d"}', "large": '{"q":1e400}', "deep": f'{{"q":{deep}}}'}
+    calls = [(1, i, 1, "ask", v) for i, v in values.items()]
+    results = [(1, "half", 2, "1e400"), (1, "large", 2, '"\\ud83d"'), (1, "deep", 2, deep)]
+    df = link_tool_calls(
+        spark.createDataFrame(calls, "conv_id bigint, call_id string, turn bigint, tool string, arguments string"),
+        spark.createDataFrame(results, "conv_id bigint, call_id string, turn bigint, content string"),
+        {"ask": {"type": "object"}},
+    )
+    rows = {r.call_id: r for r in df.collect()}
+    assert {i: r.status for i, r in rows.items()} == {"half": "linked", "large": "invalid", "deep": "invalid"}
+    messages = {i: json.loads(r.message) for i, r in rows.items()}
+    assert messages["half"] == {"arguments": {"q": "\ufffd"}, "id": "half", "name": "ask", "result": "1e400"}
+    assert messages["large"]["result"] == "\ufffd" and messages["deep"]["result"] == deep
+
+
+def test_vectors_of_several_lengths_meet_their_own(spark):
+    rows = [(i, [1.0, i / 1000.0], 1) for i in range(3)] + [(10 + i, [1.0, i / 1000.0, 0.0], 1) for i in range(2)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    linked = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.link_vectors(df).collect()}
+    assert linked == {0: (2, 0), 1: (2, 0), 2: (2, 0), 10: (1, 10), 11: (1, 10)}
+    found = vector_search.search_vectors(df, F.lit(True), k=5).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(a, b) for a, b in [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1), (10, 11), (11, 10)]}
+    assert vector_search.search_vectors(df.limit(0), F.lit(True)).count() == 0
+
+
 def test_canonical_json_and_schema_errors():
     assert canonical({"b": 1.0, "a": [1.5, "é"]}) == '{"a":[1.5,"é"],"b":1}'
     assert errors(True, {"type": "integer"}) and not errors(2.0, {"type": "integer"})

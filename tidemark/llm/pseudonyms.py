@@ -13,22 +13,24 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import secrets
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.tables import slices
 
 ROUNDS = 8
+KEY_SETTING = "spark.tidemark.pseudonymKey"
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 #: What a value of each kind looks like; the checks come after.
 PATTERNS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}\b",
     "credential": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<value>[A-Za-z0-9_+/-]{16,})",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
-    "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-]|\.\d)",
+    "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d{1,2}[./]\d{1,2}[./]\d{4})(?![\w-]|\.\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
     "social": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|-\d|\.\d)",
@@ -40,6 +42,10 @@ PRINTED = re.compile(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}
 #: Where a run of digits can end, and digits after the country code where all numbers of a country have equally many.
 END = re.compile(r"\d(?!\w|[.-]\d)")
 NATIONAL = {"1": 10, "7": 10, "27": 9, "31": 9, "33": 9, "34": 9, "41": 9, "44": 10, "45": 8, "47": 8, "48": 9, "61": 9, "91": 10, "351": 9, "420": 9}
+#: Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+#: Letters and digits that an exchanged name has at least; with fewer, too few values could stand for it.
+NAME_LENGTH = 6
 CANDIDATE = re.compile(r"[0-9@]|(?i:token|secret|passw|key)")
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
@@ -92,7 +98,9 @@ class Pseudonymizer:
         refill = lambda new: re.sub(r"\d", lambda _, d=iter(new): next(d), text)
         if kind == "email":
             name, _, domain = text.partition("@")
-            return f"{self.spelled(name, kind)}@{domain}"
+            missing = NAME_LENGTH - sum(c.isalnum() for c in name)
+            kind = f"{kind} of {len(name)}" if missing > 0 else kind
+            return f"{self.spelled(name + 'a' * missing, kind)}@{domain}"
         if kind == "credential":
             return self.spelled(text, kind)
         if kind == "address":
@@ -101,18 +109,24 @@ class Pseudonymizer:
                 return None
             return ".".join(map(str, self.permuted(int.from_bytes(bytes(parts), "big"), 1 << 32, kind).to_bytes(4, "big")))
         if kind == "date":
-            form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
-            try:
-                day = dt.datetime.strptime(text, form).toordinal()
-            except ValueError:
+            parts, marks = re.split("[./-]", text), re.findall("[./-]", text)
+            # Where year, month and day stand: the year first, else the day first, or the month if that gives no date.
+            for order in [(0, 1, 2)] if len(parts[0]) == 4 else [(2, 1, 0), (2, 0, 1)]:
+                try:
+                    day = dt.date(*(int(parts[i]) for i in order)).toordinal()
+                    break
+                except ValueError:
+                    continue
+            else:
                 return None
             if not FIRST_DAY <= day <= LAST_DAY:
                 return None
-            day = FIRST_DAY + self.permuted(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, kind)
-            return dt.date.fromordinal(day).strftime(form)
+            new = dt.date.fromordinal(FIRST_DAY + self.permuted(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, kind))
+            width = 2 if all(len(p) > 1 for p in parts) else 1
+            numbers = dict(zip(order, (f"{new.year}", f"{new.month:0{width}}", f"{new.day:0{width}}")))
+            return f"{numbers[0]}{marks[0]}{numbers[1]}{marks[1]}{numbers[2]}"
         if kind == "phone":
-            code = re.match(r"\+\d{1,3}(?=\D)", text)  # the country stays
-            kept = len(code[0]) - 1 if code else 0
+            kept = COUNTRY.match(digits).end() if text[0] == "+" else 0  # the country stays
             return refill(digits[:kept] + self.spelled(digits[kept:], kind)) if 7 <= len(digits) <= 15 else None
         if kind == "social":
             area, group, serial = text.split("-")
@@ -195,13 +209,27 @@ class Pseudonymizer:
         return "".join([*out, text[done:]]), n
 
 
+def session_key(spark: SparkSession) -> str:
+    """The secret key in `spark.tidemark.pseudonymKey`.
+
+    Where it isn't set, the session gets a random one: values stay linked
+    within the session, and nobody can undo or repeat the exchange later.
+    """
+    if not (key := spark.conf.get(KEY_SETTING, None)):
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """All columns of `docs`, personal data in `text` exchanged, and `replaced`, the number of values.
 
     Null texts stay null with 0 values.  A column named replaced is replaced.
     Whoever has the key can compute which pseudonym a value has, so it must be
-    kept as safe as the original texts.
+    kept as safe as the original texts.  An empty key is refused.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     names = [c for c in docs.columns if c != "replaced"]
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names)
 

@@ -104,8 +104,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its personal data exchanged; `spark.tidemark.pseudonymKey` sets the secret key."""
     docs = read_table(spark, root, "documents")
-    key = spark.conf.get("spark.tidemark.pseudonymKey", "tidemark")
-    return pseudonyms.pseudonymize(docs.select("doc_id", "text"), key)
+    return pseudonyms.pseudonymize(docs.select("doc_id", "text"), pseudonyms.session_key(spark))
 
 
 def license_statements(spark: SparkSession, root: str) -> DataFrame:

@@ -177,10 +177,9 @@ class PrefixTokens:
         for piece, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(whole):
             counts[reached + 1 : a + 1] = before
             byte_ends = np.cumsum([len(c.encode()) for c in whole[a:b]]) - 1
-            if whole[a] == "'" and b - a > 1:  # a cut inside 's, 're, ... leaves an apostrophe and letters
-                inside = np.array([self.encoded(whole[a:i]) for i in range(a + 1, b + 1)])
-            else:
-                inside = np.array(self.of_symbols(piece))[byte_ends]
+            inside = np.array(self.of_symbols(piece))[byte_ends]
+            if whole[a] == "'":  # a cut inside 's, 're, ... leaves an apostrophe and letters; none is longer than three characters
+                inside[:3] = [self.encoded(whole[a:i]) for i in range(a + 1, min(a + 3, b) + 1)]
             counts[a + 1 : b + 1] = np.where(inside < 0, -1, before + inside)
             before, reached = int(counts[b]), b
         counts[reached + 1 :] = before

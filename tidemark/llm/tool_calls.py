@@ -25,6 +25,11 @@ TYPES = {
 }
 
 
+def well_formed(text: str) -> str:
+    """The text with each half of a character that JSON escapes can leave behind replaced, as no file can hold it."""
+    return re.sub("[\ud800-\udfff]", "\ufffd", text)
+
+
 def canonical(value) -> str:
     """JSON with sorted keys, no spaces, and whole numbers without a fraction."""
 
@@ -35,7 +40,7 @@ def canonical(value) -> str:
             return [plain(v) for v in x]
         return int(x) if isinstance(x, float) and x.is_integer() and abs(x) < 1 << 53 else x
 
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return well_formed(json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
 
 
 def parse(text: str | None):
@@ -97,7 +102,7 @@ def checked_calls(calls: DataFrame, schemas: dict[str, dict]) -> DataFrame:
                 try:
                     value = parse(text)
                     wrong = errors(value, schemas[name]) if name in schemas else ["unknown tool"]
-                    rows.append((canonical(value), wrong, sorted(set(references(value)))))
+                    rows.append((canonical(value), [well_formed(w) for w in wrong], sorted({well_formed(r) for r in references(value)})))
                 except (ValueError, RecursionError):
                     rows.append((None, ["arguments aren't JSON"], []))
             text, wrong, refs = zip(*rows) if rows else ([], [], [])
@@ -159,7 +164,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     tool or bad arguments), `unanswered`, `circular` or `orphan` (a result
     without a call); the last two have no place in the order.  Of repeated
     identifiers the earliest turn counts.  Rows with a null conv_id or call_id
-    can't be linked: calls are `unanswered`, results `orphan`.
+    can't be linked: calls are `unanswered`, results `orphan`.  A result that
+    isn't JSON, or holds numbers or depths beyond what can be written, is taken
+    as plain text; arguments of that kind are invalid.  Halves of characters
+    are replaced.
     """
     node = ["conv_id", "call_id"]
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
@@ -188,11 +196,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
             messages = []
             for call_id, tool, arguments, content in zip(*columns.values()):
                 try:
-                    result = parse(content)
+                    result = canonical(parse(content))
                 except (ValueError, RecursionError):
-                    result = content  # a result may be plain text
-                message = {"arguments": json.loads(arguments) if arguments else None, "id": call_id, "name": tool, "result": result}
-                messages.append(canonical(message))
+                    result = canonical(content)  # plain text, or numbers and depths that can't be written as JSON
+                parts = {"arguments": arguments or "null", "id": canonical(call_id), "name": canonical(tool), "result": result}
+                messages.append("{%s}" % ",".join(f'"{k}":{v}' for k, v in parts.items()))
             kept = [n for n in batch.schema.names if n not in ("arguments", "content")]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), pa.array(messages, pa.string())], [*kept, "message"])
 
