@@ -40,8 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def exchange_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, personal data exchanged for pseudonyms of the same format."""
-    key = spark.conf.get("spark.tidemark.pseudonymKey", "tidemark")
-    exchanged = pseudonyms.pseudonymize(docs.select(*COLUMNS), key)
+    exchanged = pseudonyms.pseudonymize(docs.select(*COLUMNS), pseudonyms.session_key(spark))
     return exchanged.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
