@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import itertools
 import pickle
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ from tidemark.llm.tables import stored
 from tidemark.llm.vectors import is_finite, matrix
 
 #: Rows of one tree, rows of one page, pivots that a node's rows are split by, and queries that visit a tree together.
-TREE_ROWS, PAGE_ROWS, FANOUT, BLOCK_QUERIES = 4096, 128, 8, 512
+TREE_ROWS, PAGE_ROWS, FANOUT, BLOCK_QUERIES = 8192, 1024, 8, 512
+#: Parts that the visits to trees are dealt to at most; each is a task of its own, however few bytes it has.
+VISITS = 10_000
 #: Rows that divide the space into regions before trees are built; a fixed number, so any table's regions fit a task.
 REGIONS = 64
 #: Against rounding in distances; scores themselves are exact.
@@ -72,8 +75,8 @@ class MTree:
         self.ids, self.vectors, self.longest = ids, vectors, longest
         self.root = Node(np.column_stack([vectors, lift]), np.arange(len(ids)), None)
 
-    def search(self, query: np.ndarray, own_id: int, k: int, bar: float) -> list[tuple[int, int]]:
-        """The k best (score, vec_id) that reach `bar`, ties to the smaller id."""
+    def search(self, query: np.ndarray, own_id: int, k: int, bar: float, last: float) -> list[tuple[int, int]]:
+        """The k best (score, vec_id) that are better than `bar` with id `last`, ties to the smaller id."""
         at = np.append(query, 0.0)
         square = float(query @ query) + self.longest
         best: list[tuple[float, int]] = []
@@ -95,12 +98,12 @@ class MTree:
                 continue
             rows = node.rows[np.abs(d - node.distance) <= limit]
             score = self.vectors[rows] @ query
-            fit = (score >= bar) & (self.ids[rows] != own_id)
+            fit = ((score > bar) | (score == bar) & (self.ids[rows] < last)) & (self.ids[rows] != own_id)
             if fit.any():
                 best += zip((-score[fit]).tolist(), self.ids[rows[fit]].tolist())
                 best = sorted(best)[:k]
-                if len(best) == k and -best[-1][0] > bar:
-                    bar = -best[-1][0]
+                if len(best) == k:
+                    bar, last = -best[-1][0], best[-1][1]
                     limit = reach()
         return [(int(-s), i) for s, i in best]
 
@@ -120,8 +123,8 @@ def search_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: int
     `vectors` has vec_id and embedding.  Components become floor(scale * x), so
     scores are whole numbers (exact up to 2^53).  Ties go to the smaller
     vec_id.  Vectors that are null, empty or hold a null or non-finite
-    component take no part, nor do those of another length than most, or rows
-    without a vec_id.  Of rows with equal vec_id, a query skips all as its own.
+    component take no part, nor do rows without a vec_id.  Vectors meet those of
+    their own length.  Of rows with equal vec_id, a query skips all as its own.
     """
     valid = vectors.where(is_finite(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("bigint"),
@@ -129,11 +132,15 @@ def search_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: int
         is_query.alias("is_query"),
     )
     square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
-    lengths = valid.groupBy(F.size("v").alias("n")).agg(F.count("*").alias("rows"), F.max(square).alias("longest"))
-    usual = lengths.orderBy(F.desc("rows"), "n").first()
-    if usual is None:
+    lengths = valid.groupBy(F.size("v").alias("n")).agg(F.count("*").alias("rows"), F.max(square).alias("longest")).collect()
+    found = [search_length(valid.where(F.size("v") == r["n"]), r["rows"], float(r["longest"]), k) for r in lengths]  # nearly always one
+    if not found:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    valid, longest = valid.where(F.size("v") == usual["n"]), float(usual["longest"])
+    return reduce(DataFrame.union, found)
+
+
+def search_length(valid: DataFrame, n_rows: int, longest: float, k: int) -> DataFrame:
+    """The search among rows (vec_id, v, is_query) of one length; `longest` is the largest square of a vector's length."""
     pivots = np.array([r["v"] for r in valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(REGIONS).collect()])
 
     def place(batches):
@@ -169,23 +176,24 @@ def search_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: int
         if held:
             yield tree()
 
-    n_parts = max(1, round(usual["rows"] / TREE_ROWS))
+    n_parts = max(1, round(n_rows / TREE_ROWS))
     ranged = placed.repartitionByRange(n_parts, "region", "far", "vec_id").sortWithinPartitions("region", "far", "vec_id")
     trees = stored(ranged.select("vec_id", "v", "is_query").mapInArrow(build, "tree bigint, data binary"), "trees")
 
     def at_home(batch: pa.Table) -> pa.Table:
         tree, queries = pickle.loads(batch["data"][0].as_py())
-        return results([(int(tree.ids[q]), tree.search(tree.vectors[q], tree.ids[q], k, -np.inf)) for q in queries])
+        return results([(int(tree.ids[q]), tree.search(tree.vectors[q], tree.ids[q], k, -np.inf, np.inf)) for q in queries])
 
     home = stored(trees.groupBy("tree").applyInArrow(at_home, RESULT), "home")
-    bars = home.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("bar"))
-    bars = bars.select("query_id", F.when(F.col("n") >= k, F.col("bar").cast("double")).otherwise(F.lit(float("-inf"))).alias("bar"))
+    worst = F.min(F.struct("score", (-F.col("vec_id")).alias("last"))).alias("worst")
+    bars = home.groupBy("query_id").agg(F.count("*").alias("n"), worst).where(F.col("n") >= k)
+    bars = bars.select("query_id", F.col("worst.score").cast("double").alias("bar"), (-F.col("worst.last")).cast("double").alias("last"))
     queries = valid.where("is_query").select(F.col("vec_id").alias("query_id"), "v").dropDuplicates(["query_id"])
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     blocked = (
         queries.join(bars, "query_id", "left")
         .groupBy(F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("query_id", "v", F.coalesce("bar", F.lit(float("-inf"))).alias("bar"))).alias("queries"))
+        .agg(F.collect_list(F.struct("query_id", "v", "bar", "last")).alias("queries"))
     )
     visits = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
 
@@ -193,9 +201,11 @@ def search_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: int
         tree, own = pickle.loads(batch["data"][0].as_py())
         answered = set(tree.ids[own].tolist())
         asked = [q for q in batch["queries"][0].as_py() if q["query_id"] not in answered]
-        return results([(q["query_id"], tree.search(np.array(q["v"]), q["query_id"], k, q["bar"])) for q in asked])
+        bar = lambda q: (-np.inf, np.inf) if q["bar"] is None else (q["bar"], q["last"])
+        return results([(q["query_id"], tree.search(np.array(q["v"]), q["query_id"], k, *bar(q))) for q in asked])
 
-    away = visits.join(blocked, "block").groupBy("tree", "block").applyInArrow(visit, RESULT)
+    dealt = visits.join(blocked, "block").repartition(min(VISITS, 2 * n_parts * blocks), "tree", "block")
+    away = dealt.groupBy("tree", "block").applyInArrow(visit, RESULT)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = home.union(away).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return found.select("query_id", "rank", "vec_id", "score")
