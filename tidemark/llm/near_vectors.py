@@ -15,8 +15,11 @@ help, whole labels are compared.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,8 @@ CELL_ROWS, CENTRES = 1024, 16
 DEGREE, CANDIDATES, ALPHA = 16, 48, 1.2
 #: Members of a group that are compared at once, rows of a comparison held as a matrix, and members of small groups that share a task.
 BLOCK_ROWS, SLICE_ROWS, POOL_ROWS = 4096, 512, 1024
+#: Pairs of vectors that are multiplied at once.
+PAIRS = 1 << 15
 #: Vertices whose links the audit counts by comparing them with every vector.
 AUDITED = 256
 
@@ -99,6 +104,12 @@ def pruned_graph(v: np.ndarray) -> np.ndarray:
     return out
 
 
+def products(v: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The inner products of rows `a` with rows `b`, so many at a time that their copies stay small."""
+    parts = [np.einsum("ij,ij->i", v[a[i : i + PAIRS]], v[b[i : i + PAIRS]]) for i in range(0, len(a), PAIRS)]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
 def walk(v: np.ndarray, graph: np.ndarray, queries: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, row) within range that the graph leads to from the medoid."""
     medoid = int((v @ v.mean(0)).argmax())
@@ -120,11 +131,10 @@ def walk(v: np.ndarray, graph: np.ndarray, queries: np.ndarray, similarity: floa
         q, onward = np.repeat(frontier // n, graph.shape[1]), graph[frontier % n].ravel()
         reached = np.unique(q[onward >= 0] * n + onward[onward >= 0])
         reached = np.setdiff1d(reached, seen, assume_unique=True)
-        near = np.einsum("ij,ij->i", v[queries[reached // n]], v[reached % n]) >= wide if len(reached) else np.zeros(0, bool)
-        frontier = reached[near]
+        frontier = reached[products(v, queries[reached // n], reached % n) >= wide]
         seen = np.union1d(seen, frontier)
     q, row = queries[seen // n], seen % n
-    found = (np.einsum("ij,ij->i", v[q], v[row]) >= similarity) & (q != row)
+    found = (products(v, q, row) >= similarity) & (q != row)
     return q[found], row[found]
 
 
@@ -232,25 +242,53 @@ def audited_recall(vertices: DataFrame, groups: DataFrame, similarity: float) ->
     return found[1] / found[0] if found[0] else 1.0
 
 
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """(vec_id, label, size, v): the vectors that can link, scaled to length 1 in double precision."""
+
+    def scale(batches):
+        for batch in batches:
+            sizes = pc.list_value_length(batch.column("v")).to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes):
+                own = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                x = matrix(own.column("v"))
+                with np.errstate(over="ignore"):
+                    norm = np.sqrt((x**2).sum(1))
+                kept = np.flatnonzero((norm > 0) & np.isfinite(norm))
+                own, unit = own.take(pa.array(kept)), pa.array(list(x[kept] / norm[kept, None]), pa.list_(pa.float64()))
+                lengths = pa.array(np.full(len(kept), size, np.int32))
+                yield pa.RecordBatch.from_arrays([own.column("vec_id"), own.column("label"), lengths, unit], ["vec_id", "label", "size", "v"])
+
+    valid = vectors.where(is_finite(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
+    valid = valid.select(F.col("vec_id").cast("bigint"), "label", F.transform("embedding", lambda x: x.cast("double")).alias("v"))
+    return valid.mapInArrow(scale, f"vec_id bigint, label {vectors.schema['label'].dataType.simpleString()}, size int, v array<double>")
+
+
 def link_vectors(vectors: DataFrame, similarity: float = 0.98, least_recall: float = 0.95) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of `vectors` (vec_id, embedding, label).
 
-    Only vectors with the same label link.  n_links counts other rows within
-    the similarity, equal vectors included; component_id is the smallest vec_id
-    that links lead to; kept marks that row.  Vectors that are null, empty,
-    zero or hold a null or non-finite component, and rows without a label or
-    vec_id, link with nothing, nor do vectors of another length than most.  If
-    the audit finds less than `least_recall`, cells overlap more and more, and at
-    last all vectors of a label are compared.
+    Only vectors with the same label and of the same length link.  n_links
+    counts other rows within the similarity, equal vectors included;
+    component_id is the smallest vec_id that links lead to; kept marks that row.
+    Vectors that are null, empty, zero or hold a null or non-finite component,
+    and rows without a label or vec_id, link with nothing.  If the audit finds
+    less than `least_recall`, cells overlap more and more, and at last all
+    vectors of a label are compared.
     """
-    v = F.transform("embedding", lambda x: x.cast("double"))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    rows = vectors.select(F.col("vec_id").cast("bigint"), "label", v.alias("v"))
-    valid = rows.where(is_finite(F.col("v")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()).withColumn("norm", norm)
-    valid = valid.where("norm > 0 and norm < double('infinity')")
-    unit = valid.select("vec_id", "label", F.transform("v", lambda x: x / F.col("norm")).alias("v"))
-    usual = unit.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    unit = unit.where(F.size("v") == (usual["n"] if usual else 0))
+    rows = vectors.select(F.col("vec_id").cast("bigint"))
+    unit = stored(unit_vectors(vectors), "unit-vectors")
+    sizes = [n for (n,) in unit.select("size").distinct().collect()] or [0]  # nearly always one
+    linked = [linked_members(unit.where(F.col("size") == n).drop("size"), similarity, least_recall) for n in sizes]
+    members = reduce(DataFrame.union, linked).dropDuplicates(["vec_id"])
+    return rows.join(members, "vec_id", "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+        F.coalesce(F.col("vec_id") == F.coalesce("component_id", "vec_id"), F.lit(True)).alias("kept"),
+    )
+
+
+def linked_members(unit: DataFrame, similarity: float, least_recall: float) -> DataFrame:
+    """(vec_id, n_links, component_id) for unit vectors (vec_id, label, v) of one length."""
     same = F.xxhash64("label", "v")
     equal = stored(unit.groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "equal-vectors")
     vertices = equal.select(F.xxhash64("label").alias("cell"), "id", "v")
@@ -276,10 +314,4 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.98, least_recall: flo
     members = unit.select("vec_id", same.alias("same")).join(
         equal.select(same.alias("same"), "id").join(of_vertex, "id"), "same"
     )
-    members = members.select("vec_id", "n_links", "component_id").dropDuplicates(["vec_id"])
-    return rows.select("vec_id").join(members, "vec_id", "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        F.coalesce(F.col("vec_id") == F.coalesce("component_id", "vec_id"), F.lit(True)).alias("kept"),
-    )
+    return members.select("vec_id", "n_links", "component_id")
