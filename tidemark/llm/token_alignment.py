@@ -77,8 +77,17 @@ class Aligner:
         self.known: dict[str, Aligned | None] = {}
 
     def spelled(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> list[bool]:
-        """Whether the tokens of both sides spell a space and the word."""
+        """Whether the tokens of both sides spell a space and the word; nearly always they all do, which one look tells."""
         whole = [f" {w}".encode() for w in words]
+        ends, joined = np.cumsum([len(w) for w in whole]), b"".join(whole)
+
+        def spells_all(own: list[bytes], lengths: np.ndarray, ids: list[list[int]]) -> bool:
+            flat = list(chain.from_iterable(ids))
+            at = np.append(0, np.cumsum(lengths[flat]))[np.cumsum([len(x) for x in ids])]
+            return np.array_equal(at, ends) and b"".join(map(own.__getitem__, flat)) == joined
+
+        if words and spells_all(self.bytes_a, self.length_a, a) and spells_all(self.bytes_b, self.length_b, b):
+            return [True] * len(words)
         spell = lambda own, ids: b"".join([own[i] for i in ids])
         return [spell(self.bytes_a, x) == w == spell(self.bytes_b, y) for w, x, y in zip(whole, a, b)]
 
@@ -126,10 +135,11 @@ class Aligner:
 
     def of_texts(self, texts: list[str]) -> list[Aligned | None]:
         """The alignment of each whole text; None if it is empty or not spelled by the tokens."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
         split = [BEFORE_WORD.split(t) if t else [] for t in texts]
-        new = self.align(list(set().union(*split).difference(self.known)))
+        words = set().union(*split)
+        if len(self.known) > REMEMBERED:  # words that come again are likely to do so later
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        new = self.align(list(words.difference(self.known)))
         self.known.update(new)
         out = []
         for words in split:
@@ -182,26 +192,25 @@ def aligned_documents(docs: DataFrame, a: str, b: str) -> DataFrame:
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """(pair, n): how many links of the corpus join each pair of tokens."""
 
+    def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        pairs, at = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
+        return pairs, np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
+
     def count(batches):
         held, size = [], 0
-
-        def summed():
-            pairs, at = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
-            return pairs, np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
-
         for batch in batches:
-            for links in batch.column("links"):
-                held.append((np.frombuffer(links.as_buffer(), "<i8"), None))
-                held[-1] = (held[-1][0], np.ones(len(held[-1][0])))
+            links = np.frombuffer(b"".join(batch.column("links").to_pylist()), "<i8")
+            for i in range(0, len(links), 4 * COUNTED):
+                held.append(np.unique(links[i : i + 4 * COUNTED], return_counts=True))
                 size += len(held[-1][0])
                 if size > 2 * COUNTED:
-                    pairs, n = summed()
-                    held, size = [(pairs, n)], len(pairs)
+                    held = [summed(held)]
+                    size = len(held[0][0])
                     if size > COUNTED:
-                        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], ["pair", "n"])
                         held, size = [], 0
         if size:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in summed()], ["pair", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in summed(held)], ["pair", "n"])
 
     return aligned.select("links").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
 
