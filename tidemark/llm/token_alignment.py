@@ -197,6 +197,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
         return pairs, np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
 
     def count(batches):
+        aligner.cache_clear()  # a worker process that aligned texts before still holds their words
         held, size = [], 0
         for batch in batches:
             links = np.frombuffer(b"".join(batch.column("links").to_pylist()), "<i8")
@@ -249,6 +250,7 @@ def align_tokens(docs: DataFrame, a: str, b: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((*frequent_pairs(counts), best))
 
     def score(batches):
+        aligner.cache_clear()
         pairs, n, best = shared.value
         for batch in batches:
             columns = [[], [], [], []]
