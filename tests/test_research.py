@@ -139,3 +139,29 @@ def test_stock_master_takes_the_newest_of_each_source(spark):
         ("B", "bank", None, "i4", False, [], None, None, None),
         ("C", None, None, None, False, [], day(1), day(1), 5.0),
     ]
+
+
+def test_correlations_equal_plain_loops(spark):
+    returns = {
+        "A": {1: 1.0, 2: -2.0, 3: 0.5, 4: 3.0, 9: 7.0},
+        "B": {1: 0.5, 2: -1.0, 3: None, 4: 2.5, 5: 1.0},
+        "C": {1: 0.1, 2: 0.1, 3: 0.1},  # never moves
+        "D": {1: 1.0, 2: 2.0, 3: 4.0},  # in no index with the others
+        "E": {1: -1.0, 2: 2.0, 8: 1.0},
+        "F": {4: 1.0},  # one day in common with A
+    }
+    fact = spark.createDataFrame(
+        [(s, day(n), x) for s, days in returns.items() for n, x in days.items()],
+        "symbol string, price_date date, daily_return_pct double",
+    )
+    lists = index_documents(
+        spark, ("X", 1, [(0, "A"), (0, "D")]), ("X", 2, [(0, s) for s in (" a", "A", "B", "C", "F")]), ("Y", 1, [(0, s) for s in "ABE"]), ("Z", 1, [(0, "D")])
+    )
+    found = {(r.symbol_a, r.symbol_b): (r.days, r.correlation) for r in S.return_correlations(fact, lists).collect()}
+    assert sorted(found) == [("A", "B"), ("A", "C"), ("A", "E"), ("B", "C"), ("B", "E")]
+    for (a, b), (days, correlation) in found.items():
+        shared = [(x, returns[b][n]) for n, x in returns[a].items() if x is not None and returns[b].get(n) is not None]
+        assert days == len(shared)
+        x, y = zip(*shared)
+        assert correlation == (None if "C" in (a, b) else pytest.approx(statistics.correlation(x, y), abs=1e-12))
+    assert found["A", "E"][1] == -1.0

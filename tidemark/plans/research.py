@@ -1,4 +1,4 @@
-"""Tables for research on prices: rolling measures, index performance, price versions, repaired prices."""
+"""Tables for research on prices: rolling measures, index performance, correlations, price versions, repaired prices."""
 
 from __future__ import annotations
 
@@ -161,20 +161,48 @@ def repaired_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fact.select(*FACT_COLUMNS, "repaired"), judged.where(~sound)
 
 
-def stock_master(raw: DataFrame, attributes: DataFrame, index_payloads: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Each stock of the dimension with its current attributes, index memberships and trading span."""
-    lists = member_lists(index_payloads)
+def current_indexes(index_payloads: DataFrame) -> DataFrame:
+    """(symbol, indexes): the sorted names of the indexes whose newest list has the symbol."""
+    lists = member_lists(index_payloads).where(F.col("symbol").isNotNull())
     newest = lists.groupBy("index_name").agg(F.max(F.struct("run_date", "landed_at", "doc_id")).getField("doc_id").alias("doc_id"))
-    indexes = lists.join(newest.select("doc_id"), "doc_id", "left_semi").groupBy("symbol").agg(
+    return lists.join(newest.select("doc_id"), "doc_id", "left_semi").groupBy("symbol").agg(
         F.array_sort(F.collect_set("index_name")).alias("indexes")
     )
+
+
+def return_correlations(fact: DataFrame, index_payloads: DataFrame) -> DataFrame:
+    """How closely the returns of two stocks move together, for stocks that share an index today.
+
+    Returns meet by trading day, so only they are shuffled; each pair's days
+    are summed up in the task that joins them.  Pairs need two common days, and
+    a stock whose returns on these days are all equal correlates with nothing.
+    """
+    returns = fact.where(F.col("daily_return_pct").isNotNull()).select("symbol", "price_date", "daily_return_pct")
+    members = returns.join(current_indexes(index_payloads), "symbol")
+    side = lambda s: members.select(
+        "price_date", F.col("symbol").alias(f"symbol_{s}"), F.col("daily_return_pct").alias(s), F.col("indexes").alias(f"indexes_{s}")
+    )
+    together = side("a").join(side("b"), "price_date").where(
+        (F.col("symbol_a") < F.col("symbol_b")) & F.arrays_overlap("indexes_a", "indexes_b")
+    )
+    moves = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    # corr() itself divides by zero where a stock never moves.
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))
+    return together.groupBy("symbol_a", "symbol_b").agg(
+        F.count(F.lit(1)).alias("days"), F.when(moves, bounded).alias("correlation")
+    ).where("days >= 2")
+
+
+def stock_master(raw: DataFrame, attributes: DataFrame, index_payloads: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Each stock of the dimension with its current attributes, index memberships and trading span."""
     traded = M.equity_latest(raw).groupBy("symbol").agg(
         F.min("price_date").alias("first_price_date"), F.max(F.struct("price_date", "close_price")).alias("_last")
     )
     return (
         dimension.select("stock_key", "symbol")
         .join(latest_attributes(attributes), "symbol", "left")
-        .join(indexes, "symbol", "left")
+        .join(current_indexes(index_payloads), "symbol", "left")
         .join(traded, "symbol", "left")
         .select(
             "stock_key", "symbol", "sector", "industry", "isin",

@@ -152,6 +152,12 @@ def repaired_price_fact(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlations of sound returns between the current members of each index."""
+    fact, _ = S.repaired_prices(_raw(spark, root))
+    return S.return_correlations(fact, read_table(spark, root, "index_payloads"))
+
+
 def stock_master(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     dimension = M.dim_stock(M.stg_prices(raw), BUILD_TIME)
