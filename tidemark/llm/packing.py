@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import map_batches, slices, stored
-from tidemark.llm.words import WordEncoder, load_tokenizer
+from tidemark.llm.words import load_tokenizer, word_encoder
 
 #: Tokens that one inverted index covers.  A task builds one index after the
 #: other, so its memory doesn't depend on how many rows its partition has.
@@ -36,7 +36,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids = [x + end for x in encoder.encode(part.column("text").to_pylist())]
@@ -55,6 +55,7 @@ def document_frequencies(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray
     """
 
     def count(batches):
+        word_encoder.cache_clear()  # a worker process that encoded texts before still holds their words
         seen = np.zeros(vocabulary + 1, np.int64)  # the last entry counts documents
         for batch in batches:
             for ids in batch.column("ids"):
@@ -230,6 +231,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     def pack(batches):
         from pyspark import TaskContext
 
+        word_encoder.cache_clear()
         packer = Packer(window, idf, TaskContext.get().partitionId() << 40)
         docs, held = [], 0
         for batch in batches:

@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tidemark.llm.tables import slices
-from tidemark.llm.words import REMEMBERED_CHARS, REMEMBERED_PIECES, byte_level, latin_word, load_tokenizer, pieces
+from tidemark.llm.words import REMEMBERED_CHARS, byte_level, latin_word, load_tokenizer, pieces
 
+#: Distinct words that one task remembers.
+REMEMBERED_PIECES = 300_000
 NEVER = 1 << 40
 #: The counts of an empty word: only that for the space behind it.
 NOTHING = bytes(4)
@@ -235,7 +237,7 @@ class PrefixTokens:
 
     def of_texts(self, texts: list[str]) -> list[np.ndarray]:
         """For each text, the counts after 1, 2, ... characters; the last is the text's token count."""
-        if len(self.known) > REMEMBERED_PIECES // 2:
+        if len(self.known) > REMEMBERED_PIECES:
             self.known = {"": NOTHING}
             self.known_followers = {}
         split, out = [pieces(t) for t in texts], []

@@ -2,13 +2,14 @@
 
 The tokenizers handled here drop white space and never join symbols across
 it, so a text's ids are the ids of its space-separated pieces in order.  Most
-pieces repeat, so a task encodes each distinct one once.
+pieces repeat, so a worker process encodes them once for all its tasks.
 """
 
 from __future__ import annotations
 
 import os
 import string
+from collections import ChainMap
 from collections.abc import Iterable, Mapping
 from functools import lru_cache
 from struct import pack
@@ -16,8 +17,8 @@ from types import MappingProxyType
 
 import numpy as np
 
-#: Distinct pieces that one task remembers, and the longest that it does.
-REMEMBERED_PIECES, REMEMBERED_CHARS = 600_000, 48
+#: Distinct pieces in each half of what a worker process remembers, and the longest that it does.
+REMEMBERED_PIECES, REMEMBERED_CHARS = 400_000, 48
 
 
 def is_latin(text: str) -> bool:
@@ -114,22 +115,34 @@ def encode_words(tokenizer, words: Iterable[str], known: Mapping[str, bytes] = M
 
 
 class WordEncoder:
-    """Encodes texts to little-endian 32-bit ids, as bytes."""
+    """Encodes texts to little-endian 32-bit ids, as bytes.
+
+    When `recent` is full, it replaces `older`; pieces that come again in time
+    move back to `recent`, so only rare ones are forgotten.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.recent: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known = {"": b""}
+        if len(self.recent) > REMEMBERED_PIECES:
+            self.recent, self.older = {"": b""}, self.recent
         split = [pieces(t or "") for t in texts]
-        ids = [list(map(self.known.get, words)) for words in split]
+        ids = [list(map(self.recent.get, words)) for words in split]
         new = {w for words, found in zip(split, ids) if None in found for w, x in zip(words, found) if x is None}
-        encoded = encode_words(self.tokenizer, new, self.known)
+        again = {w: self.older[w] for w in new if w in self.older}
+        encoded = again | encode_words(self.tokenizer, new.difference(again), ChainMap(self.recent, self.older))
         out = [
             b"".join([encoded[w] if x is None else x for w, x in zip(words, found)] if None in found else found)
             for words, found in zip(split, ids)
         ]
-        self.known.update((w, x) for w, x in encoded.items() if len(w) <= REMEMBERED_CHARS)
+        self.recent.update((w, x) for w, x in encoded.items() if len(w) <= REMEMBERED_CHARS)
         return out
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process; `word_encoder.cache_clear()` frees its memory."""
+    return WordEncoder(path)
