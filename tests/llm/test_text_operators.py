@@ -154,6 +154,15 @@ def test_shingle_join_equals_comparing_all_pairs(docs, words, similarity, small)
     assert len(linked) == len(made_up_documents())
 
 
+def test_copies_link_across_the_size_at_which_sets_carry_more_bits(spark):
+    words = [f"w{i}" for i in range(shingle_join.SHORT + 20)]
+    other = [f"v{i}" for i in range(shingle_join.SHORT + 20)]
+    texts = [words, words[:-30], words[:-10], words[5:], other, other[:-40], words[:400] + other[:400]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.link_documents(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4, 5: 4, 6: 6}
+
+
 def test_near_copies_are_told_apart_by_text(spark):
     text = lambda word: " ".join(f"{word}{i}" for i in range(30))
     rows = [(1, text("a")), (1, text("b")), (2, text("a")), (None, text("c")), (None, text("c")), (3, None), (4, "")]

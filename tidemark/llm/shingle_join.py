@@ -36,7 +36,8 @@ from tidemark.llm.tables import slices, stored
 COUNTERS = 1 << 16
 #: What one comparison within an inverted list costs, against one more key for a set.
 COMPARISON_COST = 0.02
-BITS = 2048
+#: Parity bits of a set, and of one with at most SHORT shingles, for which fewer tell as much.
+BITS, SHORT_BITS, SHORT = 2048, 512, 700
 #: Sets of at least so many shingles also carry how many of them fall into each of COUNTS classes, as their bits are too few.
 LONG, COUNTS = 3000, 1024
 MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -101,22 +102,38 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
-    """How common each counter's shingles are (0: not), and the mean length of the other inverted lists.
+def identified(docs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, n_shingles, set_id, counts) for each row; set_id is a hash of the whole set, null if it is empty.
 
-    Every shingle of every document is counted.  A counter that stands out from
-    the rest holds a shingle that many documents share.
+    Each task adds one row with nothing but `counts`: how many of its shingles fall on each counter.
     """
 
-    def count(batches):
+    def run(batches):
         shingle, counts = Shingler(words), np.zeros(COUNTERS, np.int64)
+        kinds = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "counts": pa.list_(pa.int64())}
+        rows = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                found = np.concatenate(shingle(texts(part))) & np.uint64(COUNTERS - 1)
+                sets = shingle(texts(part))
+                found = np.concatenate(sets) & np.uint64(COUNTERS - 1)
                 counts += np.bincount(found.astype(np.int64), minlength=COUNTERS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS)), pa.array(counts)], ["counter", "n"])
+                yield rows(part.column("doc_id"), [len(s) for s in sets], list(map(set_id, sets)), [None] * len(sets))
+        yield rows([None], [None], [None], [counts])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, set_id bigint, counts array<bigint>")
+
+
+def set_id(shingles: np.ndarray) -> int | None:
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
 
-    rows = docs.select("text").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+
+def common_shingles(counts: DataFrame) -> tuple[np.ndarray, float]:
+    """How common each counter's shingles are (0: not), and the mean length of the other inverted lists.
+
+    Every shingle of every document is counted.  A counter that stands out from
+    the rest holds a shingle that many documents share.
+    """
+    rows = counts.select(F.posexplode("counts").alias("counter", "n")).groupBy("counter").agg(F.sum("n").alias("n"))
     rows = rows.toPandas()  # one row per counter
     counts = np.zeros(COUNTERS)
     counts[rows["counter"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
@@ -164,23 +181,27 @@ def small_sizes(similarity: Fraction, list_length: float) -> int:
         n += 1
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    n = SHORT_BITS if len(shingles) <= SHORT else BITS
+    odd = np.bincount((shingles >> np.uint64(16)).astype(np.int64) & (n - 1), minlength=n) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def described(docs: DataFrame, words: int, keys: Keys) -> DataFrame:
-    """(doc_id, n_shingles, set_id, bits, classes, keys) for each row; set_id is a hash of the whole set, null if it is empty."""
+    """(doc_id, n_shingles, set_id, bits, classes, keys) for each row."""
 
     def run(batches):
         shingle = Shingler(words)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 sets = shingle(texts(part))
-                parity = [np.bincount((s >> np.uint64(16)).astype(np.int64) & (BITS - 1), minlength=BITS) & 1 for s in sets]
-                bits = np.packbits(np.array(parity, np.uint8), axis=1).view(np.int64)
                 classes = [np.bincount((s >> np.uint64(40)).astype(np.int64) & (COUNTS - 1), minlength=COUNTS) if len(s) >= LONG else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets], pa.int64()),
-                        pa.array(list(bits), pa.list_(pa.int64())),
+                        pa.array(list(map(set_id, sets)), pa.int64()),
+                        pa.array(list(map(parity_bits, sets)), pa.list_(pa.int64())),
                         pa.array(classes, pa.list_(pa.int32())),
                         pa.array([keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
                     ],
@@ -197,11 +218,13 @@ def may_link(a: str, b: str, similarity: Fraction) -> Column:
     p, q = similarity.numerator, similarity.denominator
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     few = lambda differ: differ * (q + p) <= (n + m) * (q - p)  # the most shingles in which linked sets can differ
-    odd = [F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BITS // 64)]
+    # Short sets have fewer bits, which can't be compared with those of others.
+    alike = F.size(f"{a}.bits") == F.size(f"{b}.bits")
+    odd = [F.coalesce(F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i)))), F.lit(0)) for i in range(BITS // 64)]
     apart = F.aggregate(
         F.zip_with(f"{a}.classes", f"{b}.classes", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x
     )
-    return (F.least(n, m) * q >= F.greatest(n, m) * p) & few(reduce(add, odd)) & F.coalesce(few(apart), F.lit(True))
+    return (F.least(n, m) * q >= F.greatest(n, m) * p) & (~alike | few(reduce(add, odd))) & F.coalesce(few(apart), F.lit(True))
 
 
 def if_small(df: DataFrame) -> DataFrame:
@@ -249,7 +272,7 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 sets = shingle(texts(part))
-                ids = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
+                ids = list(map(set_id, sets))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("set_id"), pa.array(ids, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                     ["set_id", "found", "shingles"],
@@ -289,16 +312,16 @@ def link_documents(
     subsets; by default, a cost estimate does.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    common, list_length = common_shingles(docs, words)
+    found = stored(identified(docs, words), "shingled")
+    rows = found.where("counts is null").select("doc_id", "n_shingles", "set_id")
+    common, list_length = common_shingles(found.where("counts is not null"))
     keys = Keys(similarity, common, small_sizes(similarity, list_length) if small is None else small)
-    rows = stored(described(docs, words, keys), "shingled")
-    sets = stored(rows.where("set_id is not null and doc_id is not null").dropDuplicates(["set_id"]), "distinct-sets")
+    sets = stored(described(docs, words, keys).where("set_id is not null and doc_id is not null").dropDuplicates(["set_id"]), "distinct-sets")
     components = connected_components(similar_pairs(docs, sets, words, similarity)).withColumnRenamed("id", "set_id")
-    slim = rows.select("doc_id", "n_shingles", "set_id")
-    smallest = slim.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
+    smallest = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
     smallest = smallest.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     of_component = smallest.groupBy("component").agg(F.min("smallest").alias("component_id"))
     labels = smallest.join(of_component, "component").select("set_id", "component_id")
-    return slim.join(labels, "set_id", "left").select(
+    return rows.join(labels, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
