@@ -154,6 +154,23 @@ def test_shingle_join_equals_comparing_all_pairs(docs, words, similarity, small)
     assert len(linked) == len(made_up_documents())
 
 
+def test_shingle_join_by_hubs_equals_comparing_all_pairs(docs, monkeypatch):
+    monkeypatch.setattr(shingle_join, "FEW", 1)
+    test_shingle_join_equals_comparing_all_pairs(docs, 1, Fraction(3, 5), 30)
+
+
+def test_unrelated_sets_with_different_numbers_of_bits_are_no_candidates(spark):
+    sizes = [shingle_join.SHORT - 20, shingle_join.SHORT + 20, 2 * shingle_join.SHORT - 20, 2 * shingle_join.SHORT + 20]
+    rows = [(i, " ".join(f"{word}{j}" for j in range(n))) for i, (n, word) in enumerate((n, word) for n in sizes for word in "ab")]
+    keys = shingle_join.Keys(Fraction(4, 5), np.zeros(shingle_join.COUNTERS, np.uint8), 30)
+    sets = shingle_join.described(spark.createDataFrame(rows, "doc_id bigint, text string"), 1, keys)
+    sets = shingle_join.stored(sets, "sets")
+    pairs = sets.alias("a").join(sets.alias("b"), shingle_join.may_link("a", "b", Fraction(4, 5)))
+    found = {(r[0], r[1]) for r in pairs.select("a.doc_id", "b.doc_id").collect()}
+    near = lambda i, j: i % 2 == j % 2 and i // 4 == j // 4  # the same words, but for 40
+    assert found == {(i, j) for i in range(8) for j in range(8) if near(i, j)}
+
+
 def test_copies_link_across_the_size_at_which_sets_carry_more_bits(spark):
     words = [f"w{i}" for i in range(shingle_join.SHORT + 20)]
     other = [f"v{i}" for i in range(shingle_join.SHORT + 20)]

@@ -10,36 +10,37 @@ link when their sets' Jaccard similarity reaches the threshold.
   sets by scanning the inverted list of each one; a cost estimate for these
   data says which sets are small.  Passages that many documents contain are at
   the end of the order and bring nothing together.
-* Sets that meet under a key are compared with one of them, the hub, first.
-  Those that link to it need no comparison with each other; only the loose
-  rest is compared with all, after a filter by size and by parity bits,
-  which bounds the difference of two sets from below.
+* Where a few sets meet under a key, each pair is a candidate.  Where many do,
+  they are compared with one of them, the hub, first.  Those that link to it
+  need no comparison with each other; only the loose rest is compared with all.
+* Sizes and parity bits, which bound the difference of two sets from below,
+  rule out most candidates before whole sets are compared.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.graph import connected_components
 from tidemark.llm.tables import slices, stored
 
 #: Counters of the sketch that tells common shingles from others; its size doesn't depend on the corpus.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 20
+#: Counters that are added up at once.
+BLOCK = 1 << 14
 #: What one comparison within an inverted list costs, against one more key for a set.
 COMPARISON_COST = 0.02
-#: Parity bits of a set, and of one with at most SHORT shingles, for which fewer tell as much.
-BITS, SHORT_BITS, SHORT = 2048, 512, 700
-#: Sets of at least so many shingles also carry how many of them fall into each of COUNTS classes, as their bits are too few.
-LONG, COUNTS = 3000, 1024
+#: Parity bits of a set with SHORT shingles; larger and smaller sets have more and fewer, always a power of two.
+SHORT_BITS, SHORT = 512, 700
+#: Sets under one key up to which every pair of them is a candidate.
+FEW = 50
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 #: Text that is hashed at once.
 SLICE_BYTES = 500_000
@@ -103,24 +104,29 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
 
 
 def identified(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, counts) for each row; set_id is a hash of the whole set, null if it is empty.
+    """(doc_id, n_shingles, set_id) for each row; set_id is a hash of the whole set, null if it is empty.
 
-    Each task adds one row with nothing but `counts`: how many of its shingles fall on each counter.
+    Each task adds rows with nothing but `block` and `counts`: how many of its shingles fall on each counter of a block.
     """
 
     def run(batches):
         shingle, counts = Shingler(words), np.zeros(COUNTERS, np.int64)
-        kinds = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "counts": pa.list_(pa.int64())}
+        kinds = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "block": pa.int64(), "counts": pa.list_(pa.int64())}
         rows = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 sets = shingle(texts(part))
                 found = np.concatenate(sets) & np.uint64(COUNTERS - 1)
                 counts += np.bincount(found.astype(np.int64), minlength=COUNTERS)
-                yield rows(part.column("doc_id"), [len(s) for s in sets], list(map(set_id, sets)), [None] * len(sets))
-        yield rows([None], [None], [None], [counts])
+                none = [None] * len(sets)
+                yield rows(part.column("doc_id"), [len(s) for s in sets], list(map(set_id, sets)), none, none)
+        blocks = counts.reshape(-1, BLOCK)
+        none = [None] * len(blocks)
+        yield rows(none, none, none, range(len(blocks)), list(blocks))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, set_id bigint, counts array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id bigint, n_shingles bigint, set_id bigint, block bigint, counts array<bigint>"
+    )
 
 
 def set_id(shingles: np.ndarray) -> int | None:
@@ -133,10 +139,16 @@ def common_shingles(counts: DataFrame) -> tuple[np.ndarray, float]:
     Every shingle of every document is counted.  A counter that stands out from
     the rest holds a shingle that many documents share.
     """
-    rows = counts.select(F.posexplode("counts").alias("counter", "n")).groupBy("counter").agg(F.sum("n").alias("n"))
-    rows = rows.toPandas()  # one row per counter
-    counts = np.zeros(COUNTERS)
-    counts[rows["counter"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(row.values.to_numpy() for row in table.column("counts"))
+        return pa.table({"block": table.column("block")[:1], "counts": pa.array([total], pa.list_(pa.int64()))})
+
+    blocks = counts.select("block", "counts").groupBy("block").applyInArrow(add, "block bigint, counts array<bigint>").toPandas()
+    counts = np.zeros((COUNTERS // BLOCK, BLOCK))
+    for block, total in zip(blocks["block"], blocks["counts"]):
+        counts[block] = total
+    counts = counts.ravel()
     usual = np.median(counts)
     above = counts - usual - 6 * math.sqrt(usual + 1)
     common = np.where(above > 0, 1 + np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
@@ -182,49 +194,55 @@ def small_sizes(similarity: Fraction, list_length: float) -> int:
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    n = SHORT_BITS if len(shingles) <= SHORT else BITS
+    n = 128
+    while n * SHORT < SHORT_BITS * len(shingles):
+        n *= 2
     odd = np.bincount((shingles >> np.uint64(16)).astype(np.int64) & (n - 1), minlength=n) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def described(docs: DataFrame, words: int, keys: Keys) -> DataFrame:
-    """(doc_id, n_shingles, set_id, bits, classes, keys) for each row."""
+    """(doc_id, n_shingles, set_id, bits, keys) for each row."""
 
     def run(batches):
         shingle = Shingler(words)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 sets = shingle(texts(part))
-                classes = [np.bincount((s >> np.uint64(40)).astype(np.int64) & (COUNTS - 1), minlength=COUNTS) if len(s) >= LONG else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(list(map(set_id, sets)), pa.int64()),
                         pa.array(list(map(parity_bits, sets)), pa.list_(pa.int64())),
-                        pa.array(classes, pa.list_(pa.int32())),
                         pa.array([keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "bits", "classes", "keys"],
+                    ["doc_id", "n_shingles", "set_id", "bits", "keys"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, set_id bigint, bits array<bigint>, classes array<int>, keys array<bigint>"
+        run, "doc_id bigint, n_shingles bigint, set_id bigint, bits array<bigint>, keys array<bigint>"
     )
 
 
+def sizes_fit(a: str, b: str, similarity: Fraction) -> Column:
+    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return F.least(n, m) * similarity.denominator >= F.greatest(n, m) * similarity.numerator
+
+
 def may_link(a: str, b: str, similarity: Fraction) -> Column:
-    """False only for pairs whose sizes, parity bits or class counts rule a link out."""
+    """False only for pairs whose sizes or parity bits rule a link out."""
     p, q = similarity.numerator, similarity.denominator
-    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    few = lambda differ: differ * (q + p) <= (n + m) * (q - p)  # the most shingles in which linked sets can differ
-    # Short sets have fewer bits, which can't be compared with those of others.
-    alike = F.size(f"{a}.bits") == F.size(f"{b}.bits")
-    odd = [F.coalesce(F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i)))), F.lit(0)) for i in range(BITS // 64)]
-    apart = F.aggregate(
-        F.zip_with(f"{a}.classes", f"{b}.classes", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x
-    )
-    return (F.least(n, m) * q >= F.greatest(n, m) * p) & (~alike | few(reduce(add, odd))) & F.coalesce(few(apart), F.lit(True))
+    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    x, y = F.col(f"{a}.bits"), F.col(f"{b}.bits")
+    n = F.least(F.size(x), F.size(y))
+    xor = lambda u, v: u.bitwiseXOR(v)
+    # The halves of twice as many bits add up to the bits that a smaller set has.
+    folded = lambda bits: F.when(F.size(bits) == n, bits).otherwise(F.zip_with(F.slice(bits, 1, n), F.slice(bits, n + 1, n), xor))
+    odd = F.aggregate(F.zip_with(folded(x), folded(y), xor), F.lit(0), lambda found, word: found + F.bit_count(word))
+    comparable = F.greatest(F.size(x), F.size(y)) <= 2 * n
+    # Linked sets differ in (n + m) * (q - p) / (q + p) shingles at most.
+    return sizes_fit(a, b, similarity) & (~comparable | (odd * (q + p) <= total * (q - p)))
 
 
 def if_small(df: DataFrame) -> DataFrame:
@@ -232,26 +250,51 @@ def if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SMALL_ROWS else df
 
 
-def similar_pairs(docs: DataFrame, sets: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+def in_order(a: Column | str, b: Column | str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def pairs_of_few(met: DataFrame, slim: DataFrame, similarity: Fraction) -> DataFrame:
+    """Candidates (a, b) that meet under a key of at most FEW sets.
+
+    `reach` is how many shingles a set can share if the key is the first that
+    it shares; linked sets share enough of them under their first key.
+    """
+    few = met.where(F.col("members") <= FEW)
+    x, y = few.alias("x"), few.alias("y")
+    p, q = similarity.numerator, similarity.denominator
+    enough = F.least("x.reach", "y.reach") * (p + q) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * p
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.set_id") < F.col("y.set_id")) & sizes_fit("x", "y", similarity) & enough)
+    pairs = pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct().alias("pair")
+    both = pairs.join(slim.alias("x"), F.col("pair.a") == F.col("x.set_id")).join(slim.alias("y"), F.col("pair.b") == F.col("y.set_id"))
+    return both.where(may_link("x", "y", similarity)).select("pair.a", "pair.b")
+
+
+def similar_pairs(docs: DataFrame, sets: DataFrame, words: int, keys: Keys) -> DataFrame:
     """Links (a, b) between different sets; enough of them to connect all that are connected.
 
     `sets` has one row (set_id, n_shingles, bits, keys, doc_id) for each distinct set.
     """
-    listed = sets.select("set_id", F.explode("keys").alias("key"))
-    shared = stored(listed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "shared-keys")
-    met = stored(listed.join(if_small(shared), "key"), "met")
+    similarity, size = keys.similarity, F.col("n_shingles")
+    slim = sets.select("set_id", "n_shingles", "bits")
+    listed = sets.select("set_id", "n_shingles", F.posexplode("keys").alias("at", "key"))
+    # The keys of large sets are their first shingles in the common order.
+    listed = listed.select("key", "set_id", "n_shingles", F.when(size > keys.small, size - F.col("at")).otherwise(size).alias("reach"))
+    members = F.count("*").over(Window.partitionBy("key")).alias("members")
+    met = stored(listed.select("*", members).where("members > 1"), "met")
+
+    crowded = met.where(F.col("members") > FEW).select("key", "set_id", "members")
     # The hub of a key is the member that meets most others: of edited copies, the original.
-    weight = met.groupBy("set_id").agg(F.sum("members").alias("weight"))
-    hubs = met.join(weight, "set_id").groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("hub"))
-    groups = met.join(hubs, "key").select(F.col("hub.set_id").alias("hub"), "set_id").where("hub <> set_id").distinct()
-    slim = sets.select("set_id", "n_shingles", "bits", "classes")
+    weight = crowded.groupBy("set_id").agg(F.sum("members").alias("weight"))
+    hubs = crowded.join(weight, "set_id").groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("hub"))
+    groups = crowded.join(hubs, "key").select(F.col("hub.set_id").alias("hub"), "set_id").where("hub <> set_id").distinct()
     groups = stored(groups.join(slim, "set_id"), "groups")
 
     to_hub = groups.alias("a").join(slim.alias("b"), F.col("a.hub") == F.col("b.set_id"))
-    to_hub = to_hub.where(may_link("a", "b", similarity)).select(F.col("a.set_id").alias("a"), F.col("a.hub").alias("b"))
-    linked = verified(to_hub, docs, sets, words, similarity)
+    to_hub = to_hub.where(may_link("a", "b", similarity)).select(*in_order("a.set_id", "a.hub"))
+    linked = verified(to_hub.union(pairs_of_few(met, slim, similarity)).distinct(), docs, sets, words, similarity)
 
-    known = linked.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.lit(True).alias("linked"))
+    known = linked.union(linked.select("b", "a")).select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.lit(True).alias("linked"))
     members = groups.join(known, ["hub", "set_id"], "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
     members = stored(members, "members")
     a, b = members.where("not linked").alias("a"), members.alias("b")
@@ -260,7 +303,7 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, words: int, similarity: Frac
         (F.col("a.hub") == F.col("b.hub"))
         & (F.col("b.linked") | (F.col("a.set_id") < F.col("b.set_id")))
         & may_link("a", "b", similarity),
-    ).select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
+    ).select(*in_order("a.set_id", "b.set_id"))
     return linked.union(verified(rest.distinct(), docs, sets, words, similarity))
 
 
@@ -317,7 +360,7 @@ def link_documents(
     common, list_length = common_shingles(found.where("counts is not null"))
     keys = Keys(similarity, common, small_sizes(similarity, list_length) if small is None else small)
     sets = stored(described(docs, words, keys).where("set_id is not null and doc_id is not null").dropDuplicates(["set_id"]), "distinct-sets")
-    components = connected_components(similar_pairs(docs, sets, words, similarity)).withColumnRenamed("id", "set_id")
+    components = connected_components(similar_pairs(docs, sets, words, keys)).withColumnRenamed("id", "set_id")
     smallest = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
     smallest = smallest.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     of_component = smallest.groupBy("component").agg(F.min("smallest").alias("component_id"))
