@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import sys
 from collections import Counter, defaultdict
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from tests.conftest import data_root
-from tidemark.llm import language_id, mixing, packing, pseudonyms, shingle_join, token_counts, toxicity
+from tidemark.llm import language_id, mixing, packing, pseudonyms, shingle_join, token_counts, toxicity, words
 from tidemark.llm.queries import word_tokenizer
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size string"
@@ -66,6 +69,22 @@ def test_packing_keeps_every_token_once(docs, tokenizer):
         assert end <= 256 and end & (end - 1) == 0
 
 
+@pytest.mark.skipif(sys.platform != "linux", reason="memory is read from /proc")
+def test_encoded_words_leave_no_memory_behind():
+    """The next stage in the same process needs the memory for itself."""
+    held_mb = lambda: int(re.search(r"Pss_Anon:\s+(\d+)", Path("/proc/self/smaps_rollup").read_text())[1]) / 1024
+    made_up = random.Random(3)
+    texts = [" ".join(f"{made_up.getrandbits(40):x}" for _ in range(1000)) for _ in range(300)]
+    words.load_tokenizer(word_tokenizer())
+    words.forget_words()
+    before = held_mb()
+    ids = words.word_encoder(word_tokenizer()).encode(texts)
+    most = held_mb()
+    words.forget_words()
+    assert len(ids) == 300 and most - before > 50
+    assert held_mb() - before < 0.35 * (most - before)
+
+
 def test_neighbours_are_the_best_by_all_tokens():
     rng = np.random.default_rng(2)
     ids = [np.minimum(rng.zipf(1.3, rng.integers(20, 300)), 999).astype("<u4") for _ in range(300)]

@@ -15,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import map_batches, slices, stored
-from tidemark.llm.words import load_tokenizer, word_encoder
+from tidemark.llm.tables import map_batches, release_memory, slices, stored
+from tidemark.llm.words import forget_words, load_tokenizer, word_encoder
 
 #: Tokens that one inverted index covers.  A task builds one index after the
 #: other, so its memory doesn't depend on how many rows its partition has.
 SHARD_TOKENS = 4_000_000
 #: Tokens in more than this share of a shard's documents have a weight for each document instead of a list.
 COMMON = 1 / 16
+#: Text that is cut into words at once.
+SLICE_BYTES = 1_000_000
 #: Neighbours that one look-up returns; the next look-up returns the next ones.
 AT_ONCE = 32
 #: BM25's saturation of repeated tokens and its length correction.
@@ -36,9 +38,10 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
+        release_memory()
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids = [x + end for x in encoder.encode(part.column("text").to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -55,7 +58,7 @@ def document_frequencies(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray
     """
 
     def count(batches):
-        word_encoder.cache_clear()  # a worker process that encoded texts before still holds their words
+        forget_words()  # a worker process that encoded texts before still holds them
         seen = np.zeros(vocabulary + 1, np.int64)  # the last entry counts documents
         for batch in batches:
             for ids in batch.column("ids"):
@@ -231,7 +234,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     def pack(batches):
         from pyspark import TaskContext
 
-        word_encoder.cache_clear()
+        forget_words()
         packer = Packer(window, idf, TaskContext.get().partitionId() << 40)
         docs, held = [], 0
         for batch in batches:

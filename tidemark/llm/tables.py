@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.session import new_workspace
 from tidemark.sources.tables import read_table
 
-__all__ = ["map_batches", "read_table", "slices", "stored"]
+__all__ = ["map_batches", "read_table", "release_memory", "slices", "stored"]
 
 
 def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
@@ -39,6 +41,19 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give memory that this process no longer uses back to the machine.
+
+    Spark keeps a Python worker for the tasks of later stages.  What its
+    allocators keep of an earlier stage would add to what the next one needs.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+        if trim:
+            trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows that hold about `limit_bytes` of `column` each.
 

@@ -17,6 +17,8 @@ from types import MappingProxyType
 
 import numpy as np
 
+from tidemark.llm.tables import release_memory
+
 #: Distinct pieces in each half of what a worker process remembers, and the longest that it does.
 REMEMBERED_PIECES, REMEMBERED_CHARS = 400_000, 48
 
@@ -144,5 +146,11 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this worker process; `word_encoder.cache_clear()` frees its memory."""
+    """The encoder of this worker process; `forget_words()` frees its memory."""
     return WordEncoder(path)
+
+
+def forget_words() -> None:
+    """Free what this worker process remembers of texts that it encoded."""
+    word_encoder.cache_clear()
+    release_memory()
