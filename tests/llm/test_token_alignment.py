@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import token_alignment
@@ -65,6 +67,23 @@ def test_alignment_equals_comparing_all_tokens(spark, monkeypatch, frequent):
     assert wanted[8][0] == 0 < wanted[7][0]
 
 
+def test_counting_links_takes_little_memory_whatever_a_batch_holds():
+    """Made-up links: 500 documents with 16,000 each, 64 MB in one batch."""
+    links = [(np.arange(16_000) * 7 + i).astype("<i8") % 50_000 for i in range(500)]
+    batch = pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in links], pa.binary())], ["links"])
+    pairs, n = np.unique(np.concatenate(links), return_counts=True)
+    tracemalloc.start()
+    found = list(token_alignment.counted_links([batch]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    counts = Counter()
+    for part in found:
+        for pair, times in zip(*(c.to_pylist() for c in part.columns)):
+            counts[pair] += times
+    assert counts == dict(zip(pairs.tolist(), n.tolist()))
+    assert most < 64e6
+
+
 def test_empty_table_and_other_tokenizers(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert token_alignment.align_tokens(empty, byte_tokenizer(), piece_tokenizer()).count() == 0

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import slices, stored
+from tidemark.llm.tables import release_memory, slices, stored
 from tidemark.llm.words import BYTES
 
 #: A space between two characters that are certainly no white space for either tokenizer.
@@ -34,6 +35,8 @@ BEFORE_WORD = re.compile(r"(?<=[\w!-/:-@\[-`{-~]) (?=[\w!-/:-@\[-`{-~])")
 REMEMBERED, REMEMBERED_CHARS = 150_000, 48
 #: Pairs of tokens whose counts every task gets, and distinct pairs that a task counts before it passes them on.
 FREQUENT, COUNTED = 1 << 19, 1 << 20
+#: Links that are sorted at once to count them.
+LINKS_AT_ONCE = 1 << 20
 
 
 #: The tokens of a word: its groups as text, codes of its links as 64-bit numbers, and the number of A's tokens.
@@ -160,12 +163,19 @@ def aligner(a: str, b: str) -> Aligner:
     return Aligner(a, b)
 
 
+def forget_words() -> None:
+    """Free what this worker process remembers of words that it aligned."""
+    aligner.cache_clear()
+    release_memory()
+
+
 def aligned_documents(docs: DataFrame, a: str, b: str) -> DataFrame:
     """(row, doc_id, n_a, n_b, n_groups, n_links, groups_sha256, links) for each document; `row` tells repeated rows apart."""
 
     def run(batches):
         from pyspark import TaskContext
 
+        release_memory()
         row, known = TaskContext.get().partitionId() << 40, aligner(a, b)
         for batch in batches:
             for part in slices(batch, "text", 1_000_000):
@@ -189,20 +199,19 @@ def aligned_documents(docs: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def pair_counts(aligned: DataFrame) -> DataFrame:
-    """(pair, n): how many links of the corpus join each pair of tokens."""
+def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    pairs, at = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
+    return pairs, np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
 
-    def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        pairs, at = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
-        return pairs, np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
 
-    def count(batches):
-        aligner.cache_clear()  # a worker process that aligned texts before still holds their words
-        held, size = [], 0
-        for batch in batches:
-            links = np.frombuffer(b"".join(batch.column("links").to_pylist()), "<i8")
-            for i in range(0, len(links), 4 * COUNTED):
-                held.append(np.unique(links[i : i + 4 * COUNTED], return_counts=True))
+def counted_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(pair, n) for the links of many documents, of which LINKS_AT_ONCE are looked at together; a pair can come again."""
+    held, size = [], 0
+    for batch in batches:
+        for part in slices(batch, "links", 8 * LINKS_AT_ONCE):
+            links = np.frombuffer(b"".join(part.column("links").to_pylist()), "<i8")
+            for i in range(0, len(links), LINKS_AT_ONCE):
+                held.append(np.unique(links[i : i + LINKS_AT_ONCE], return_counts=True))
                 size += len(held[-1][0])
                 if size > 2 * COUNTED:
                     held = [summed(held)]
@@ -210,8 +219,16 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
                     if size > COUNTED:
                         yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], ["pair", "n"])
                         held, size = [], 0
-        if size:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in summed(held)], ["pair", "n"])
+    if size:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in summed(held)], ["pair", "n"])
+
+
+def pair_counts(aligned: DataFrame) -> DataFrame:
+    """(pair, n): how many links of the corpus join each pair of tokens."""
+
+    def count(batches):
+        forget_words()  # a worker process that aligned texts before still holds them
+        yield from counted_links(batches)
 
     return aligned.select("links").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
 
@@ -250,7 +267,7 @@ def align_tokens(docs: DataFrame, a: str, b: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((*frequent_pairs(counts), best))
 
     def score(batches):
-        aligner.cache_clear()
+        forget_words()
         pairs, n, best = shared.value
         for batch in batches:
             columns = [[], [], [], []]
