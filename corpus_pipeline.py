@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import mixing, packing, pseudonyms, shingle_join, toxicity
 from tidemark.llm.queries import word_tokenizer
-from tidemark.llm.tables import read_table, stored
+from tidemark.llm.tables import if_small, one_each, read_table, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -30,12 +30,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document of each group with a similarity of 0.8 or more over runs of five words.
 
     Rows are told apart by a key of their doc_id and text, as a doc_id can be
-    missing or stand for several texts.
+    missing or stand for several texts.  Only rows that occur more than once are
+    shuffled with their texts, unless very many documents are copies.
     """
     keyed = docs.select(*COLUMNS, F.xxhash64("doc_id", F.lit("|"), "text").alias("key"))
     groups = shingle_join.link_documents(keyed.select(F.col("key").alias("doc_id"), "text"), words=5, similarity=Fraction(4, 5))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
-    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
+    counted = groups.groupBy(F.col("doc_id").alias("key"), (F.col("doc_id") == F.col("component_id")).alias("first")).count()
+    copies = stored(counted.where("not first or count > 1"), "copies")
+    kept = keyed.join(if_small(copies.where("not first")), "key", "left_anti")
+    return one_each(kept, "key", copies.where("first").select("key")).select(*COLUMNS)
 
 
 def exchange_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -199,6 +199,15 @@ def test_copies_link_across_the_size_at_which_sets_carry_more_bits(spark):
     assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4, 5: 4, 6: 6}
 
 
+def test_whole_sets_are_compared_once_for_each_near_copy_not_for_each_pair(spark, monkeypatch):
+    compared, verified = [], shingle_join.verified
+    monkeypatch.setattr(shingle_join, "verified", lambda pairs, *rest: compared.append(pairs.distinct().count()) or verified(pairs, *rest))
+    text = lambda i: " ".join(f"w{j}" if j != 9 * i else "other" for j in range(400))
+    docs = spark.createDataFrame([(i, text(i)) for i in range(20)], "doc_id bigint, text string")
+    assert {r.component_id for r in shingle_join.link_documents(docs).collect()} == {0}
+    assert sum(compared) <= 20  # there are 190 pairs
+
+
 def test_near_copies_are_told_apart_by_text(spark):
     text = lambda word: " ".join(f"{word}{i}" for i in range(30))
     rows = [(1, text("a")), (1, text("b")), (2, text("a")), (None, text("c")), (None, text("c")), (3, None), (4, "")]

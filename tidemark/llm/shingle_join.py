@@ -10,9 +10,12 @@ link when their sets' Jaccard similarity reaches the threshold.
   sets by scanning the inverted list of each one; a cost estimate for these
   data says which sets are small.  Passages that many documents contain are at
   the end of the order and bring nothing together.
-* Where a few sets meet under a key, each pair is a candidate.  Where many do,
-  they are compared with one of them, the hub, first.  Those that link to it
-  need no comparison with each other; only the loose rest is compared with all.
+* Where a few sets meet under a key, each pair is a candidate.  Each set is
+  compared with one partner first; pairs that this connects need no comparison,
+  so what is sent between machines follows the number of sets, not of pairs.
+* Where many sets meet, they are compared with one of them, the hub, first.
+  Those that link to it need no comparison with each other; only the loose rest
+  is compared with all.
 * Sizes and parity bits, which bound the difference of two sets from below,
   rule out most candidates before whole sets are compared.
 """
@@ -29,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.graph import connected_components
-from tidemark.llm.tables import slices, stored
+from tidemark.llm.tables import if_small, slices, stored
 
 #: Counters of the sketch that tells common shingles from others; its size doesn't depend on the corpus.
 COUNTERS = 1 << 20
@@ -44,9 +47,6 @@ FEW = 50
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 #: Text that is hashed at once.
 SLICE_BYTES = 500_000
-#: Rows of two numbers up to which a table is sent to every task instead of shuffling the other side of its join.
-SMALL_ROWS = 1_000_000
-
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: An odd factor for polynomial hashes, and its inverse modulo 2^64.
@@ -245,11 +245,6 @@ def may_link(a: str, b: str, similarity: Fraction) -> Column:
     return sizes_fit(a, b, similarity) & (~comparable | (odd * (q + p) <= total * (q - p)))
 
 
-def if_small(df: DataFrame) -> DataFrame:
-    """Mark a written table of a few numbers a row for broadcast if its row count allows it."""
-    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
-
-
 def in_order(a: Column | str, b: Column | str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -270,6 +265,22 @@ def pairs_of_few(met: DataFrame, slim: DataFrame, similarity: Fraction) -> DataF
     return both.where(may_link("x", "y", similarity)).select("pair.a", "pair.b")
 
 
+def partners(pairs: DataFrame) -> DataFrame:
+    """(set_id, partner): for every set of the pairs (a, b), the one with most pairs among those that it is paired with."""
+    both = pairs.union(pairs.select("b", "a"))
+    weight = both.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("weight"))
+    best = both.join(weight, "b").groupBy("a").agg(F.max(F.struct("weight", "b")).alias("best"))
+    return best.select(F.col("a").alias("set_id"), F.col("best.b").alias("partner"))
+
+
+def unconnected(pairs: DataFrame, chosen: DataFrame, known: DataFrame) -> DataFrame:
+    """Those pairs (a, b) that links to partners don't connect; `known` has each link (set_id, hub) in both directions."""
+    to = chosen.join(known.select("set_id", F.col("hub").alias("partner")), ["set_id", "partner"], "left_semi")
+    a, b = to.toDF("a", "of_a"), to.toDF("b", "of_b")
+    connected = (F.col("of_a") == F.col("of_b")) | (F.col("of_a") == F.col("b")) | (F.col("of_b") == F.col("a"))
+    return pairs.join(a, "a", "left").join(b, "b", "left").where(~F.coalesce(connected, F.lit(False))).select("a", "b")
+
+
 def similar_pairs(docs: DataFrame, sets: DataFrame, words: int, keys: Keys) -> DataFrame:
     """Links (a, b) between different sets; enough of them to connect all that are connected.
 
@@ -292,7 +303,11 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, words: int, keys: Keys) -> D
 
     to_hub = groups.alias("a").join(slim.alias("b"), F.col("a.hub") == F.col("b.set_id"))
     to_hub = to_hub.where(may_link("a", "b", similarity)).select(*in_order("a.set_id", "a.hub"))
-    linked = verified(to_hub.union(pairs_of_few(met, slim, similarity)).distinct(), docs, sets, words, similarity)
+    few = stored(pairs_of_few(met, slim, similarity), "few")
+    chosen = stored(partners(few), "partners")
+    first = to_hub.union(chosen.select(*in_order("set_id", "partner")))
+    first = stored(first.distinct(), "candidates")
+    linked = verified(first, docs, sets, words, similarity)
 
     known = linked.union(linked.select("b", "a")).select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.lit(True).alias("linked"))
     members = groups.join(known, ["hub", "set_id"], "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
@@ -304,7 +319,8 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, words: int, keys: Keys) -> D
         & (F.col("b.linked") | (F.col("a.set_id") < F.col("b.set_id")))
         & may_link("a", "b", similarity),
     ).select(*in_order("a.set_id", "b.set_id"))
-    return linked.union(verified(rest.distinct(), docs, sets, words, similarity))
+    rest = rest.union(unconnected(few, chosen, known)).distinct().join(first, ["a", "b"], "left_anti")
+    return linked.union(verified(stored(rest, "candidates"), docs, sets, words, similarity))
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -329,8 +345,7 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """Those pairs (a, b) whose whole sets reach the similarity."""
-    pairs = stored(pairs, "candidates")
+    """Those of some written pairs (a, b) whose whole sets reach the similarity."""
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     wanted = stored(wanted.join(sets.select("set_id", "doc_id"), "set_id"), "wanted")
     whole = stored(whole_sets(docs, wanted, words), "sets")

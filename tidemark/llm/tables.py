@@ -9,11 +9,15 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import new_workspace
 from tidemark.sources.tables import read_table
 
-__all__ = ["map_batches", "read_table", "release_memory", "slices", "stored"]
+__all__ = ["if_small", "map_batches", "one_each", "read_table", "release_memory", "slices", "stored"]
+
+#: Rows of two numbers up to which a table is sent to every task instead of shuffling the other side of its join.
+SMALL_ROWS = 1_000_000
 
 
 def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
@@ -29,6 +33,22 @@ def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFra
     return spark.read.schema(df.schema).parquet(path)
 
 
+def if_small(df: DataFrame) -> DataFrame:
+    """Mark a written table of a few numbers a row for broadcast if its row count allows it."""
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
+
+def one_each(df: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """One row of `df` for each key; `repeated` is a written table of all keys that may occur more than once.
+
+    If they are few, only their rows are shuffled.
+    """
+    if repeated.count() > SMALL_ROWS:
+        return df.dropDuplicates([key])
+    repeated = F.broadcast(repeated)
+    return df.join(repeated, key, "left_anti").union(df.join(repeated, key, "left_semi").dropDuplicates([key]))
+
+
 def map_batches(
     df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
