@@ -119,6 +119,19 @@ def test_prefix_counts_equal_encoding_each_prefix(spark, docs, tokenizer):
         assert r.cut == max([i for i in range(len(text) + 1) if n(text[:i]) <= 7], default=0)
 
 
+def test_words_that_come_again_are_counted_once(monkeypatch):
+    monkeypatch.setattr(token_counts, "REMEMBERED_PIECES", 100)
+    counter, learned = token_counts.PrefixTokens(word_tokenizer()), Counter()
+    learn = counter.learn
+    monkeypatch.setattr(counter, "learn", lambda new: learned.update(new := list(new)) or learn(new))
+    usual = [f"usual{a}{b}" for a in "abcdef" for b in "abcdef"]
+    for i in range(12):
+        rare = [f"rare{chr(97 + i)}{a}{b}" for a in "abcdef" for b in "abcdef"]
+        found = counter.of_texts([" ".join(usual + rare), "", " "])
+        assert [len(x) for x in found] == [len(" ".join(usual + rare)), 0, 1]
+    assert {learned[w] for w in usual} == {1}
+
+
 def test_mixing_reaches_the_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     words = lambda t: len((t or "").encode().split())

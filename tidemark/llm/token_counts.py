@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tidemark.llm.tables import slices
-from tidemark.llm.words import REMEMBERED_CHARS, byte_level, latin_word, load_tokenizer, pieces
+from tidemark.llm.words import Remembered, byte_level, distinct, latin_word, load_tokenizer, pieces, put_together
 
-#: Distinct words that one task remembers.
+#: Distinct words in each half of what a worker process remembers.
 REMEMBERED_PIECES = 300_000
 NEVER = 1 << 40
 #: The counts of an empty word: only that for the space behind it.
@@ -69,7 +69,7 @@ class PrefixTokens:
         self.edges: dict[str, tuple[list, list]] = {}
         self.known_followers: dict[str, Followers] = {}
         self.before, self.last, self.count, self.closed, self.begins = "", [Followers(self, None)], [0], [], [0]
-        self.known: dict[str, bytes] = {"": NOTHING}
+        self.known = Remembered(REMEMBERED_PIECES)
 
     def followers(self, token: str) -> Followers:
         if (found := self.known_followers.get(token)) is None:
@@ -209,16 +209,16 @@ class PrefixTokens:
 
     def learn(self, words: Iterable[str]) -> dict[str, bytes]:
         """Counts for new words, and for new parts of them."""
-        out, joined, others = {}, [], []
+        out, joined, others = {"": NOTHING}, [], []
         for word in words:
             if parts := latin_word(word):
                 joined.append((*parts, word))
-            else:
+            elif word:
                 others.append(word)
         model = self.tokenizer.model
 
         def part(text: str) -> bytes:
-            counts = self.known.get(text) or out.get(text)
+            counts = out.get(text) or self.known.get(text)
             if counts is None:
                 expected = len(model.tokenize(byte_level(text)))
                 counts = out[text] = self.checked(text, self.of_letters(text), expected)
@@ -237,22 +237,16 @@ class PrefixTokens:
 
     def of_texts(self, texts: list[str]) -> list[np.ndarray]:
         """For each text, the counts after 1, 2, ... characters; the last is the text's token count."""
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known = {"": NOTHING}
+        if self.known.full():
             self.known_followers = {}
-        split, out = [pieces(t) for t in texts], []
-        new = self.learn(set().union(*split).difference(self.known))
-        self.known.update(new)
-        for words in split:
-            parts = list(map(self.known.__getitem__, words))
-            joined = np.frombuffer(b"".join(parts), "<u4")
-            lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-            totals = joined[np.cumsum(lengths) - 1]
-            out.append((joined + np.repeat(np.cumsum(totals) - totals, lengths))[:-1].astype("<u4"))
-        for word in new:
-            if len(word) > REMEMBERED_CHARS:
-                del self.known[word]
-        return out
+        words, at, texts_at = distinct(pieces(texts))
+        joined, ends = put_together(pa.array(self.known.look_up(words, self.learn), pa.large_binary()), at)
+        joined, ends = np.frombuffer(joined, "<u4"), ends // 4
+        before = np.append(0, np.cumsum(joined[ends[1:] - 1], dtype=np.int64))  # tokens of all words before each
+        before = before[:-1] - np.repeat(before[texts_at[:-1]], np.diff(texts_at))
+        counts = joined + np.repeat(before.astype("<u4"), np.diff(ends))
+        cuts = ends[texts_at].tolist()
+        return [counts[i : j - 1] for i, j in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -271,7 +265,7 @@ def count_prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches):
         counter = prefix_tokens(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text", 1_000_000):
+            for part in slices(batch, "text"):
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 counts = counter.of_texts(texts)
                 yield pa.RecordBatch.from_arrays(

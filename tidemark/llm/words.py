@@ -2,20 +2,21 @@
 
 The tokenizers handled here drop white space and never join symbols across
 it, so a text's ids are the ids of its space-separated pieces in order.  Most
-pieces repeat, so a worker process encodes them once for all its tasks.
+pieces repeat, so many texts are cut together, each distinct piece is looked at
+once, and a worker process remembers what it found for all its tasks.
 """
 
 from __future__ import annotations
 
 import os
 import string
-from collections import ChainMap
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from struct import pack
-from types import MappingProxyType
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tidemark.llm.tables import release_memory
 
@@ -34,14 +35,57 @@ def is_latin(text: str) -> bool:
     return True
 
 
-def pieces(text: str) -> list[str]:
-    """The text cut at every space, line feed and tab; empty strings stand for repeated ones.
+def pieces(texts: Iterable[str]) -> pa.ListArray:
+    """Each text cut at every space, line feed and tab; empty strings stand for repeated ones.
 
     Latin letters are lower-cased at once, as the tokenizers do later, so that fewer pieces differ.
     """
-    if is_latin(text) and "<|" not in text:
-        text = text.lower()
-    return text.replace("\n", " ").replace("\t", " ").split(" ")
+    lower = (t.lower() if is_latin(t) and "<|" not in t else t for t in texts)
+    return pc.split_pattern(pa.array([t.replace("\n", " ").replace("\t", " ") for t in lower], pa.large_string()), " ")
+
+
+def distinct(cut: pa.ListArray) -> tuple[list[str], pa.Array, np.ndarray]:
+    """The distinct words of texts that are cut into words, which of them stands at each place, and where each text begins and ends."""
+    coded = cut.flatten().dictionary_encode()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices, cut.offsets.to_numpy()
+
+
+def put_together(values: pa.LargeBinaryArray, at: pa.Array) -> tuple[memoryview, np.ndarray]:
+    """The value for each place, all in one, and where each begins and ends."""
+    joined = values.take(at)
+    _, ends, data = joined.buffers()
+    return memoryview(data or b""), np.frombuffer(ends, np.int64)[: len(joined) + 1] if len(joined) else np.zeros(1, np.int64)
+
+
+class Remembered:
+    """What was found out about the words that came lately.
+
+    When `recent` is full, it replaces `older`; words that come again in time
+    move back to `recent`, so only rare ones are forgotten.
+    """
+
+    def __init__(self, most: int):
+        self.most, self.recent, self.older = most, {}, {}
+
+    def full(self) -> bool:
+        return len(self.recent) > self.most
+
+    def get(self, word: str):
+        found = self.recent.get(word)
+        return self.older.get(word) if found is None else found
+
+    def look_up(self, words: list[str], learn: Callable[[list[str]], dict]) -> list:
+        """What is known about each of these distinct words; `learn` finds it out for new ones, and may add others."""
+        if self.full():
+            self.recent, self.older = {}, self.recent
+        found = list(map(self.recent.get, words))
+        missing = [w for w, x in zip(words, found) if x is None]
+        if not missing:
+            return found
+        again = {w: x for w, x in zip(missing, map(self.older.get, missing)) if x is not None}
+        new = again | learn([w for w in missing if w not in again])
+        self.recent.update((w, x) for w, x in new.items() if len(w) <= REMEMBERED_CHARS)
+        return [new[w] if x is None else x for w, x in zip(words, found)]
 
 
 @lru_cache(maxsize=2)
@@ -90,19 +134,19 @@ def byte_level(text: str) -> str:
     return text if text.isascii() else "".join(map(BYTES.__getitem__, text.encode()))
 
 
-def encode_words(tokenizer, words: Iterable[str], known: Mapping[str, bytes] = MappingProxyType({})) -> dict[str, bytes]:
+def encode_words(tokenizer, words: Iterable[str], known: Remembered | None = None) -> dict[str, bytes]:
     """Little-endian 32-bit ids of each word, as the tokenizer gives them.
 
     Most words are Latin letters, whose normal form is plain, and marks behind
     them; the tokenizer's model takes those directly, which is a third of the
     work.  Parts in `known` aren't encoded again; new ones are in the result too.
     """
-    model, out, others = tokenizer.model, {}, []
+    tokenize, out, others = tokenizer.model.tokenize, {}, []
 
     def part(text: str) -> bytes:
-        ids = known.get(text) or out.get(text)
+        ids = out.get(text) or (known and known.get(text))
         if ids is None:
-            found = [t.id for t in model.tokenize(byte_level(text))]
+            found = [t.id for t in tokenize(byte_level(text))]
             ids = out[text] = pack(f"<{len(found)}I", *found)
         return ids
 
@@ -117,31 +161,18 @@ def encode_words(tokenizer, words: Iterable[str], known: Mapping[str, bytes] = M
 
 
 class WordEncoder:
-    """Encodes texts to little-endian 32-bit ids, as bytes.
-
-    When `recent` is full, it replaces `older`; pieces that come again in time
-    move back to `recent`, so only rare ones are forgotten.
-    """
+    """Encodes texts to little-endian 32-bit ids, as bytes."""
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.recent: dict[str, bytes] = {"": b""}
-        self.older: dict[str, bytes] = {}
+        self.known = Remembered(REMEMBERED_PIECES)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.recent) > REMEMBERED_PIECES:
-            self.recent, self.older = {"": b""}, self.recent
-        split = [pieces(t or "") for t in texts]
-        ids = [list(map(self.recent.get, words)) for words in split]
-        new = {w for words, found in zip(split, ids) if None in found for w, x in zip(words, found) if x is None}
-        again = {w: self.older[w] for w in new if w in self.older}
-        encoded = again | encode_words(self.tokenizer, new.difference(again), ChainMap(self.recent, self.older))
-        out = [
-            b"".join([encoded[w] if x is None else x for w, x in zip(words, found)] if None in found else found)
-            for words, found in zip(split, ids)
-        ]
-        self.recent.update((w, x) for w, x in encoded.items() if len(w) <= REMEMBERED_CHARS)
-        return out
+        words, at, texts_at = distinct(pieces(t or "" for t in texts))
+        ids = self.known.look_up(words, lambda new: encode_words(self.tokenizer, new, self.known))
+        joined, ends = put_together(pa.array(ids, pa.large_binary()), at)
+        cuts = ends[texts_at].tolist()
+        return [bytes(joined[i:j]) for i, j in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
