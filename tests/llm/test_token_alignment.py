@@ -67,6 +67,18 @@ def test_alignment_equals_comparing_all_tokens(spark, monkeypatch, frequent):
     assert wanted[8][0] == 0 < wanted[7][0]
 
 
+def test_words_that_come_again_are_aligned_once(monkeypatch):
+    monkeypatch.setattr(token_alignment, "REMEMBERED", 100)
+    aligner, aligned = token_alignment.Aligner(byte_tokenizer(), piece_tokenizer()), Counter()
+    align = aligner.align
+    monkeypatch.setattr(aligner, "align", lambda new: aligned.update(new) or align(new))
+    usual = [f"usual{i}" for i in range(40)]
+    for i in range(24):
+        rare = [f"rare{i}x{j}" for j in range(30)]
+        aligner.of_texts([" ".join(usual[i % 2 :: 2] + rare)])  # half of the usual words are missing each time
+    assert {aligned[w] for w in usual} == {1}
+
+
 def test_counting_links_takes_little_memory_whatever_a_batch_holds():
     """Made-up links: 500 documents with 16,000 each, 64 MB in one batch."""
     links = [(np.arange(16_000) * 7 + i).astype("<i8") % 50_000 for i in range(500)]

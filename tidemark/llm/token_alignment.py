@@ -27,12 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import release_memory, slices, stored
-from tidemark.llm.words import BYTES
+from tidemark.llm.words import BYTES, Remembered, distinct, put_together
 
 #: A space between two characters that are certainly no white space for either tokenizer.
 BEFORE_WORD = re.compile(r"(?<=[\w!-/:-@\[-`{-~]) (?=[\w!-/:-@\[-`{-~])")
-#: Distinct words that a task remembers, and the longest that it does.
-REMEMBERED, REMEMBERED_CHARS = 150_000, 48
+#: Distinct words in each half of what a worker process remembers.
+REMEMBERED = 150_000
+#: Text that is cut into words at once.
+SLICE_BYTES = 1_000_000
 #: Pairs of tokens whose counts every task gets, and distinct pairs that a task counts before it passes them on.
 FREQUENT, COUNTED = 1 << 19, 1 << 20
 #: Links that are sorted at once to count them.
@@ -40,7 +42,9 @@ LINKS_AT_ONCE = 1 << 20
 
 
 #: The tokens of a word: its groups as text, codes of its links as 64-bit numbers, and the number of A's tokens.
-Aligned = tuple[str, bytes, int]
+Aligned = tuple[bytes, bytes, int]
+#: Stands for a word that the tokens of either side don't spell.
+UNSPELLED: Aligned = (b"", b"", -1)
 
 
 def tables_of(path: str):
@@ -76,8 +80,10 @@ class Aligner:
     def __init__(self, a: str, b: str):
         (self.encode_a, self.bytes_a), (self.encode_b, self.bytes_b) = tables_of(a), tables_of(b)
         self.length_a, self.length_b = (np.array([len(x) for x in own]) for own in (self.bytes_a, self.bytes_b))
-        self.text_a, self.text_b = (list(map(str, range(len(own)))) for own in (self.bytes_a, self.bytes_b))
-        self.known: dict[str, Aligned | None] = {}
+        # Each token as text, with the mark that stands before it: one at the begin of its side of a group, another inside.
+        sides = ((";", self.bytes_a), (",", self.bytes_a), ("|", self.bytes_b), (",", self.bytes_b))
+        self.marked = pa.array([f"{mark}{i}" for mark, own in sides for i in range(len(own))], pa.large_binary())
+        self.known = Remembered(REMEMBERED)
 
     def spelled(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> list[bool]:
         """Whether the tokens of both sides spell a space and the word; nearly always they all do, which one look tells."""
@@ -94,9 +100,8 @@ class Aligner:
         spell = lambda own, ids: b"".join([own[i] for i in ids])
         return [spell(self.bytes_a, x) == w == spell(self.bytes_b, y) for w, x, y in zip(whole, a, b)]
 
-    def align(self, words: list[str]) -> dict[str, Aligned | None]:
-        """None for words that the tokens of either side don't spell."""
-        out: dict[str, Aligned | None] = dict.fromkeys(words)
+    def align(self, words: list[str]) -> dict[str, Aligned]:
+        out = dict.fromkeys(words, UNSPELLED)
         a, b = self.encode_a(words), self.encode_b(words)
         fits = self.spelled(words, a, b)
         if not all(fits):
@@ -122,40 +127,33 @@ class Aligner:
         of_b = np.arange(len(of_a)) - np.repeat(np.cumsum(n) - n - first, n)
         links = (ids_a[of_a] * len(self.bytes_b) + ids_b[of_b]).tobytes()
 
-        # Groups as text: each token with the mark that stands before it.
-        text_a, text_b = self.text_a, self.text_b
-        marks_a = np.where(np.diff(group_a, prepend=-1), ";", ",").tolist()
-        marks_b = np.where(np.diff(group_b, prepend=-1), "|", ",").tolist()
-        texts = [m + text_a[i] for m, i in zip(marks_a, ids_a.tolist())] + [m + text_b[i] for m, i in zip(marks_b, ids_b.tolist())]
-        by_group = np.argsort(group, kind="stable").tolist()
-        texts = [texts[i] for i in by_group]
+        # Groups as text.
+        inside_a, inside_b = np.diff(group_a, prepend=-1) == 0, np.diff(group_b, prepend=-1) == 0
+        size_a, size_b = len(self.bytes_a), len(self.bytes_b)
+        marked = np.concatenate([ids_a + size_a * inside_a, ids_b + 2 * size_a + size_b * inside_b])
+        texts, ends = put_together(self.marked, pa.array(marked[np.argsort(group, kind="stable")]))
         counts_a, counts = np.array([len(x) for x in a]), np.array([len(x) + len(y) for x, y in zip(a, b)])
         links_at = (8 * np.append(0, np.cumsum(n))[np.append(0, np.cumsum(counts_a))]).tolist()
-        texts_at = np.append(0, np.cumsum(counts)).tolist()
+        texts_at = ends[np.append(0, np.cumsum(counts))].tolist()
         for word, i, j, k, m, n_a in zip(words, texts_at, texts_at[1:], links_at, links_at[1:], counts_a.tolist()):
-            out[word] = ("".join(texts[i:j]), links[k:m], n_a)
+            out[word] = (bytes(texts[i:j]), links[k:m], n_a)
         return out
 
     def of_texts(self, texts: list[str]) -> list[Aligned | None]:
         """The alignment of each whole text; None if it is empty or not spelled by the tokens."""
-        split = [BEFORE_WORD.split(t) if t else [] for t in texts]
-        words = set().union(*split)
-        if len(self.known) > REMEMBERED:  # words that come again are likely to do so later
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        new = self.align(list(words.difference(self.known)))
-        self.known.update(new)
-        out = []
-        for words in split:
-            parts = list(map(self.known.__getitem__, words))
-            if not parts or None in parts:
-                out.append(None)
-                continue
-            groups, links, n_a = zip(*parts)
-            out.append(("".join(groups)[1:], b"".join(links), sum(n_a)))
-        for word in new:
-            if len(word) > REMEMBERED_CHARS:
-                del self.known[word]
-        return out
+        words, at, texts_at = distinct(pa.array([BEFORE_WORD.split(t) if t else [] for t in texts], pa.list_(pa.large_string())))
+        if not words:
+            return [None] * len(texts)
+        *parts, n_a = zip(*self.known.look_up(words, self.align))
+        (groups, groups_at), (links, links_at) = (put_together(pa.array(x, pa.large_binary()), at) for x in parts)
+        n_a = np.array(n_a)[at.to_numpy()]
+        tokens, unspelled = (np.append(0, np.cumsum(x))[texts_at] for x in (n_a, n_a < 0))
+        usable = (np.diff(texts_at) > 0) & (np.diff(unspelled) == 0)
+        groups_at, links_at = groups_at[texts_at].tolist(), links_at[texts_at].tolist()
+        return [
+            (bytes(groups[i + 1 : j]), bytes(links[k:m]), n) if use else None
+            for use, i, j, k, m, n in zip(usable, groups_at, groups_at[1:], links_at, links_at[1:], np.diff(tokens).tolist())
+        ]
 
 
 @lru_cache(maxsize=1)
@@ -178,16 +176,16 @@ def aligned_documents(docs: DataFrame, a: str, b: str) -> DataFrame:
         release_memory()
         row, known = TaskContext.get().partitionId() << 40, aligner(a, b)
         for batch in batches:
-            for part in slices(batch, "text", 1_000_000):
+            for part in slices(batch, "text", SLICE_BYTES):
                 found = known.of_texts([t or "" for t in part.column("text").to_pylist()])
-                groups, links, n_a = zip(*(x or ("", b"", 0) for x in found))
-                n_groups = [g.count("|") for g in groups]
-                n_b = [g.count(",") + 2 * n - a for g, n, a in zip(groups, n_groups, n_a)]
+                groups, links, n_a = zip(*(x or (b"", b"", 0) for x in found))
+                n_groups = [g.count(b"|") for g in groups]
+                n_b = [g.count(b",") + 2 * n - a for g, n, a in zip(groups, n_groups, n_a)]
                 columns = {
                     "row": pa.array(np.arange(row, row + len(found))), "doc_id": part.column("doc_id"),
                     "n_a": pa.array(n_a, pa.int64()), "n_b": pa.array(n_b, pa.int64()), "n_groups": pa.array(n_groups, pa.int64()),
                     "n_links": pa.array([len(x) // 8 for x in links], pa.int64()),
-                    "groups_sha256": pa.array([sha256(g.encode()).hexdigest() if g else "" for g in groups], pa.string()),
+                    "groups_sha256": pa.array([sha256(g).hexdigest() if g else "" for g in groups], pa.string()),
                     "links": pa.array(links, pa.binary()),
                 }
                 row += len(found)
