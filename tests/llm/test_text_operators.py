@@ -6,6 +6,7 @@ import os
 import random
 import re
 import sys
+import tracemalloc
 from collections import Counter, defaultdict
 from fractions import Fraction
 from pathlib import Path
@@ -85,6 +86,19 @@ def test_encoded_words_leave_no_memory_behind():
     assert held_mb() - before < 0.35 * (most - before)
 
 
+def test_encoding_holds_each_distinct_word_once(tokenizer):
+    encoder = words.WordEncoder(word_tokenizer())
+    text = "some words come again, " * 250_000
+    encoder.encode(["warm up"])
+    tracemalloc.start()
+    ids = encoder.encode([text, None, "Again"])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    wanted = [tokenizer.encode(t, add_special_tokens=False).ids for t in ("some words come again,", "", "Again")]
+    assert [np.frombuffer(x, "<u4").tolist() for x in ids] == [wanted[0] * 250_000, *wanted[1:]]
+    assert most < 6 * len(text)
+
+
 def test_neighbours_are_the_best_by_all_tokens():
     rng = np.random.default_rng(2)
     ids = [np.minimum(rng.zipf(1.3, rng.integers(20, 300)), 999).astype("<u4") for _ in range(300)]

@@ -22,9 +22,7 @@ from tidemark.llm.words import forget_words, load_tokenizer, word_encoder
 #: other, so its memory doesn't depend on how many rows its partition has.
 SHARD_TOKENS = 4_000_000
 #: Tokens in more than this share of a shard's documents have a weight for each document instead of a list.
-COMMON = 1 / 16
-#: Text that is cut into words at once.
-SLICE_BYTES = 1_000_000
+COMMON = 1 / 8
 #: Neighbours that one look-up returns; the next look-up returns the next ones.
 AT_ONCE = 32
 #: BM25's saturation of repeated tokens and its length correction.
@@ -41,7 +39,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         release_memory()
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
+            for part in slices(batch, "text"):
                 ids = [x + end for x in encoder.encode(part.column("text").to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -60,9 +58,13 @@ def document_frequencies(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray
     def count(batches):
         forget_words()  # a worker process that encoded texts before still holds them
         seen = np.zeros(vocabulary + 1, np.int64)  # the last entry counts documents
+        last = np.zeros(vocabulary, np.int64)  # where each token was seen last in its document
         for batch in batches:
             for ids in batch.column("ids"):
-                seen[np.unique(np.frombuffer(ids.as_buffer(), "<u4"))] += 1
+                x = np.frombuffer(ids.as_buffer(), "<u4")
+                at = np.arange(len(x))
+                last[x] = at
+                seen[x[last[x] == at]] += 1  # each distinct token once, without sorting
             seen[-1] += batch.num_rows
         found = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["token", "n"])
